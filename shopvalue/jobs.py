@@ -109,3 +109,201 @@ def rfm_midnight(spark: SparkSession, data_dir: str) -> DataFrame:
 def modelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM rows with a recency, kept in memory for the several passes scoring needs."""
     return rfm_ops.modelled_customers(rfm(spark, data_dir)).persist()
+
+
+# -- scoring and segments ---------------------------------------------------
+
+def recency_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.recency_score(modelled_customers(spark, data_dir)).select("CustomerID", "Recency", "R_score")
+
+
+def frequency_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.frequency_score(modelled_customers(spark, data_dir)).select("CustomerID", "Frequency", "F_score")
+
+
+def monetary_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.monetary_score(modelled_customers(spark, data_dir)).select("CustomerID", "Monetary", "M_score")
+
+
+def ordinal_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.ordinal_ranks(modelled_customers(spark, data_dir))
+
+
+SEGMENTED_COLUMNS = ["CustomerID", "Recency", "Frequency", "Monetary", "R_score", "F_score", "M_score", "RFM_Score", "Segment"]
+
+
+def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.segment_customers(modelled_customers(spark, data_dir)).select(*SEGMENTED_COLUMNS)
+
+
+def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.charts import segment_share as share
+    return share(scoring.segment_customers(modelled_customers(spark, data_dir)))
+
+
+def monthly_revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.charts import monthly_revenue_by_segment as by_segment
+    segments = scoring.segment_customers(modelled_customers(spark, data_dir))
+    return by_segment(clean_lines(spark, data_dir), segments)
+
+
+def assign_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.assign_segment(tables.segment_export(spark, data_dir))
+
+
+# -- modelling --------------------------------------------------------------
+
+def log_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_ops.log_target(rfm(spark, data_dir)).select(
+        "CustomerID", F.col("Monetary").cast("double").alias("Monetary"), "CLV_actual"
+    )
+
+
+def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    customers = modelled_customers(spark, data_dir)
+    scaler = model_ops.MinMaxScaler.fit(customers, ["Recency", "Frequency"])
+    (rmin, rmax), (fmin, fmax) = scaler.bounds["Recency"], scaler.bounds["Frequency"]
+    return scaler.transform(customers).select(
+        "CustomerID",
+        "Recency_scaled",
+        "Frequency_scaled",
+        F.lit(rmin).cast("long").alias("recency_min"),
+        F.lit(rmax).cast("long").alias("recency_max"),
+        F.lit(fmin).cast("long").alias("frequency_min"),
+        F.lit(fmax).cast("long").alias("frequency_max"),
+    )
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_ops.add_test_flag(modelled_customers(spark, data_dir)).select("CustomerID", "is_test")
+
+
+def clv_training(spark: SparkSession, data_dir: str) -> model_ops.ClvTraining:
+    """The modelling stage over the stored invoice lines."""
+    return model_ops.train_clv_model(modelled_customers(spark, data_dir))
+
+
+def fit_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clv_training(spark, data_dir).model_frame(spark)
+
+
+def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clv_training(spark, data_dir).holdout
+
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clv_training(spark, data_dir).metrics
+
+
+def predict_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clv_training(spark, data_dir).customers.select("CustomerID", "CLV_predicted_log", "CLV_predicted")
+
+
+MODELLED_COLUMNS = ["CustomerID", "Recency", "Frequency", "Monetary", "CLV_actual", "CLV_predicted_log", "CLV_predicted"]
+
+
+def train_clv_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clv_training(spark, data_dir).customers.select(*MODELLED_COLUMNS)
+
+
+def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.charts import actual_vs_predicted as avp
+    return avp(clv_training(spark, data_dir).holdout)
+
+
+def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modelled customers with predictions, scores and segments (12 columns)."""
+    from shopvalue.schemas import SCORED_COLUMNS
+    training = clv_training(spark, data_dir)
+    return scoring.segment_customers(training.customers).select(*SCORED_COLUMNS)
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.statistics import correlation_matrix as corr
+    return corr(scored_customers(spark, data_dir))
+
+
+def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.charts import top_customers as top
+    return top(scored_customers(spark, data_dir))
+
+
+# -- distributions ----------------------------------------------------------
+
+def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.statistics import rfm_summary as summary
+    return summary(rfm(spark, data_dir).persist())
+
+
+def approx_rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.statistics import approx_rfm_summary as summary
+    return summary(rfm(spark, data_dir))
+
+
+def cap_at_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.statistics import cap_at_quantile as cap
+    return cap(rfm(spark, data_dir).persist())
+
+
+def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.statistics import rfm_histograms as hist
+    return hist(modelled_customers(spark, data_dir))
+
+
+# -- the stored segments table ------------------------------------------------
+
+def stored_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """customer_segments as loaded from the delivered export (not written)."""
+    from shopvalue.sources.segments import load_segments as load
+    return load(tables.segment_export(spark, data_dir)).stored
+
+
+def portfolio_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.kpis import kpi
+    return kpi(stored_segments(spark, data_dir), "total_portfolio_clv")
+
+
+def average_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.kpis import kpi
+    return kpi(stored_segments(spark, data_dir), "avg_clv_per_customer")
+
+
+def vip_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.kpis import kpi
+    return kpi(stored_segments(spark, data_dir), "vip_count")
+
+
+def at_risk_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.kpis import kpi
+    return kpi(stored_segments(spark, data_dir), "at_risk_count")
+
+
+def bi_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.kpis import bi_kpi_report as report
+    return report(stored_segments(spark, data_dir))
+
+
+def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.kpis import segment_distribution as dist
+    return dist(stored_segments(spark, data_dir))
+
+
+def rfm_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.kpis import rfm_score_distribution as dist
+    return dist(stored_segments(spark, data_dir))
+
+
+def top_customers_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.kpis import top_customers_report as report
+    return report(stored_segments(spark, data_dir))
+
+
+def validate_segment_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.kpis import validate_segment_export as validate
+    return validate(tables.segment_export(spark, data_dir))
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.kpis import segment_migration as migration
+    new = scoring.segment_customers(modelled_customers(spark, data_dir))
+    return migration(stored_segments(spark, data_dir), new)

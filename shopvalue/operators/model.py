@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopvalue.operators.rfm import RFM_CTES_SQL
 from shopvalue.operators.ranking import kth_smallest_key
 
 
@@ -235,3 +236,40 @@ pred AS (
   SELECT f.*, model.intercept + model.coef_recency * f.x1 + model.coef_frequency * f.x2 AS CLV_predicted_log
   FROM feat f CROSS JOIN model
 )"""
+
+
+def _model_sql(select: str) -> str:
+    return "WITH " + RFM_CTES_SQL + ",\n" + MODEL_CTE_SQL + "\n" + select
+
+
+LOG_TARGET_SQL = (
+    "WITH " + RFM_CTES_SQL
+    + "\nSELECT CustomerID, CAST(Monetary AS DOUBLE) AS Monetary, ln(1 + CAST(Monetary AS DOUBLE)) AS CLV_actual FROM rfm"
+)
+MINMAX_SCALE_SQL = _model_sql(
+    "SELECT CustomerID, x1 AS Recency_scaled, x2 AS Frequency_scaled, rmin AS recency_min, rmax AS recency_max, "
+    "fmin AS frequency_min, fmax AS frequency_max FROM feat"
+)
+TRAIN_TEST_SPLIT_SQL = _model_sql("SELECT CustomerID, is_test FROM feat")
+FIT_LINEAR_MODEL_SQL = _model_sql(
+    "SELECT intercept, coef_recency, coef_frequency, n_train, b.rmin AS recency_min, b.rmax AS recency_max, "
+    "b.fmin AS frequency_min, b.fmax AS frequency_max FROM model CROSS JOIN bounds b"
+)
+PREDICT_HOLDOUT_SQL = _model_sql("SELECT CustomerID, CLV_actual, CLV_predicted_log FROM pred WHERE is_test")
+REGRESSION_METRICS_SQL = _model_sql(
+    "SELECT round_even(avg(abs(CLV_actual - CLV_predicted_log)), 4) AS mae, "
+    "round_even(avg((CLV_actual - CLV_predicted_log) ^ 2), 4) AS mse, "
+    "round_even(1 - sum((CLV_actual - CLV_predicted_log) ^ 2) / nullif(var_pop(CLV_actual) * count(*), 0), 4) AS r2 "
+    "FROM pred WHERE is_test"
+)
+PREDICT_CLV_SQL = _model_sql(
+    "SELECT CustomerID, CLV_predicted_log, greatest(exp(CLV_predicted_log) - 1, 0.0) AS CLV_predicted FROM pred"
+)
+TRAIN_CLV_MODEL_SQL = _model_sql(
+    "SELECT CustomerID, Recency, Frequency, Monetary, CLV_actual, CLV_predicted_log, "
+    "greatest(exp(CLV_predicted_log) - 1, 0.0) AS CLV_predicted FROM pred"
+)
+ACTUAL_VS_PREDICTED_SQL = _model_sql(
+    "SELECT row_number() OVER (ORDER BY CLV_actual, CustomerID) - 1 AS idx, CustomerID, CLV_actual AS actual, "
+    "CLV_predicted_log AS predicted, CLV_actual - CLV_predicted_log AS residual FROM pred WHERE is_test"
+)

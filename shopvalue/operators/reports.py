@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopvalue.operators.cleaning import CLEAN_LINES_SQL
+
 from shopvalue.functions.numeric import round_money
 from shopvalue.operators.ranking import global_rank
 from shopvalue.schemas import CLEAN_COLUMNS
@@ -159,3 +161,13 @@ SELECT row_number() OVER (ORDER BY InvoiceNo NULLS FIRST, StockCode NULLS FIRST,
        *
 FROM clean
 """
+
+# The reference queries above, with the cleaning rules filled in.
+TOTAL_TRANSACTIONS_SQL = TOTAL_TRANSACTIONS_SQL.format(clean=CLEAN_LINES_SQL)
+UNIQUE_CUSTOMERS_SQL = UNIQUE_CUSTOMERS_SQL.format(clean=CLEAN_LINES_SQL)
+DATE_RANGE_SQL = DATE_RANGE_SQL.format(clean=CLEAN_LINES_SQL)
+EXPLORATION_REPORT_SQL = EXPLORATION_REPORT_SQL.format(clean=CLEAN_LINES_SQL)
+TOP_COUNTRIES_SQL = TOP_COUNTRIES_SQL.format(clean=CLEAN_LINES_SQL)
+MONTHLY_REVENUE_SQL = MONTHLY_REVENUE_SQL.format(clean=CLEAN_LINES_SQL)
+MONTHLY_ACTIVE_CUSTOMERS_SQL = MONTHLY_ACTIVE_CUSTOMERS_SQL.format(clean=CLEAN_LINES_SQL)
+TRANSACTION_IDS_SQL = TRANSACTION_IDS_SQL.format(clean=CLEAN_LINES_SQL)

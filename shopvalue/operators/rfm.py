@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopvalue.operators.cleaning import CLEAN_LINES_SQL
+
 from shopvalue.schemas import MONETARY_TYPE
 
 RECENCY_MODES = ("elapsed", "calendar", "midnight")
@@ -123,3 +125,21 @@ FROM clean
 GROUP BY CustomerID
 ORDER BY Monetary DESC, CustomerID
 """
+
+# The reference queries above, with the cleaning rules filled in.
+RFM_SQL = RFM_SQL.format(clean=CLEAN_LINES_SQL)
+REFERENCE_DATE_SQL = REFERENCE_DATE_SQL.format(clean=CLEAN_LINES_SQL)
+RFM_CALENDAR_SQL = RFM_CALENDAR_SQL.format(clean=CLEAN_LINES_SQL)
+RFM_MIDNIGHT_SQL = RFM_MIDNIGHT_SQL.format(clean=CLEAN_LINES_SQL)
+
+# Common table expressions ``clean``, ``g`` and ``rfm`` for reference queries
+# that start from the customer table.
+RFM_CTES_SQL = (
+    "clean AS (" + CLEAN_LINES_SQL + "),\n"
+    "g AS (SELECT max(InvoiceDate) AS g FROM clean),\n"
+    "rfm AS (SELECT CustomerID,\n"
+    "  CAST(floor((epoch((SELECT g FROM g)) - epoch(max(InvoiceDate))) / 86400) + 1 AS BIGINT) AS Recency,\n"
+    "  CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS Frequency,\n"
+    "  CAST(sum(TotalPrice) AS DECIMAL(38,4)) AS Monetary\n"
+    "  FROM clean GROUP BY CustomerID)"
+)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopvalue.functions.scoring import rank_quintile_score, segment_rule
+from shopvalue.operators.rfm import RFM_CTES_SQL
 from shopvalue.operators.ranking import global_rank
 
 QUINTILE_EDGES = [0.2, 0.4, 0.6, 0.8]
@@ -160,3 +161,20 @@ segmented AS (
          """ + SEGMENT_RULE_SQL + """ AS Segment
   FROM scored
 )"""
+
+
+def _scores_sql(select: str) -> str:
+    return "WITH " + RFM_CTES_SQL + ",\n" + SCORES_CTE_SQL + "\n" + select
+
+
+RECENCY_SCORE_SQL = _scores_sql("SELECT CustomerID, Recency, R_score FROM segmented")
+FREQUENCY_SCORE_SQL = _scores_sql("SELECT CustomerID, Frequency, F_score FROM segmented")
+MONETARY_SCORE_SQL = _scores_sql("SELECT CustomerID, Monetary, M_score FROM segmented")
+ORDINAL_RANK_SQL = _scores_sql("SELECT CustomerID, kf AS frequency_rank, km AS monetary_rank FROM ranked")
+SEGMENT_CUSTOMERS_SQL = _scores_sql(
+    "SELECT CustomerID, Recency, Frequency, Monetary, R_score, F_score, M_score, RFM_Score, Segment FROM segmented"
+)
+SEGMENT_SHARE_SQL = _scores_sql(
+    "SELECT Segment, count(*) AS n, CAST(round(100.0 * count(*) / (SELECT count(*) FROM segmented), 1) AS DOUBLE) AS pct "
+    "FROM segmented GROUP BY Segment ORDER BY n DESC, Segment"
+)
