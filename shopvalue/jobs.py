@@ -307,3 +307,63 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     from shopvalue.operators.kpis import segment_migration as migration
     new = scoring.segment_customers(modelled_customers(spark, data_dir))
     return migration(stored_segments(spark, data_dir), new)
+
+
+# -- stored tables, exports and the batch run ---------------------------------
+
+def output_dir(spark: SparkSession) -> str:
+    """Where file outputs go: a folder of the session's (shared) warehouse."""
+    from shopvalue.session import warehouse_dir
+    return f"{warehouse_dir(spark)}/shopvalue"
+
+
+def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the stored invoice lines, report the funnel and replace table ``transactions``."""
+    from shopvalue.plans.storage import clean_and_store
+    return clean_and_store(tables.invoice_lines(spark, data_dir))
+
+
+def store_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.plans.storage import store_transactions as store
+    return store(clean_lines(spark, data_dir))
+
+
+def load_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace ``customer_segments`` from the delivered export; quarantine repeated ids."""
+    from shopvalue.plans.storage import store_segments
+    return store_segments(tables.segment_export(spark, data_dir)).stored
+
+
+def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.plans.storage import export_csv as export
+    from shopvalue.schemas import CLEAN_COLUMNS
+    tx = clean_lines(spark, data_dir)
+    customers = rfm(spark, data_dir).persist()
+    scored = scored_customers(spark, data_dir)
+    return export(
+        {"cleaned_data": tx.select(*CLEAN_COLUMNS), "rfm_table": customers, "customer_segments": scored},
+        f"{output_dir(spark)}/exports",
+    )
+
+
+def clv_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole batch run; returns the scored customers it exported."""
+    from shopvalue.plans.batch import clv_batch_run as run
+    return run(tables.invoice_lines(spark, data_dir), output_dir(spark)).scored
+
+
+def chart_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five chart tables; returns one row per table with its row count."""
+    from shopvalue.plans.batch import chart_data, score_customers, write_chart_data
+    training, scored = score_customers(modelled_customers(spark, data_dir))
+    written = write_chart_data(chart_data(scored, training), output_dir(spark))
+    return spark.createDataFrame([(name, df.count()) for name, df in written.items()], "chart string, n_rows bigint")
+
+
+def refresh_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert a fresh scoring run into ``customer_segments`` (loaded from the export)."""
+    from shopvalue.plans.batch import refresh_customer_segments as refresh
+    from shopvalue.plans.storage import replace_table, snapshot, store_segments
+    stored = store_segments(tables.segment_export(spark, data_dir)).stored
+    merged = snapshot(refresh(stored, scored_customers(spark, data_dir)))
+    return replace_table(merged, "customer_segments")
