@@ -367,3 +367,33 @@ def refresh_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = store_segments(tables.segment_export(spark, data_dir)).stored
     merged = snapshot(refresh(stored, scored_customers(spark, data_dir)))
     return replace_table(merged, "customer_segments")
+
+
+# -- delivered files ----------------------------------------------------------
+
+def read_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.sources.files import read_invoice_csv as read
+    return read(tables.invoice_files(spark, data_dir))
+
+
+def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivered file (reader chosen by suffix); report rows and columns."""
+    import logging
+    from shopvalue.sources.files import load_summary, load_transactions as load
+    summary = load_summary(load(tables.invoice_files(spark, data_dir)))
+    row = summary.first()
+    logging.getLogger("shopvalue").info("raw rows %d, columns %s", row["raw_rows"], row["column_names"])
+    return summary
+
+
+def full_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheet lines plus the lines of the delivered CSV exports, as raw rows."""
+    from shopvalue.sources.files import load_transactions as load
+    from shopvalue.operators.cleaning import conform_raw
+    return conform_raw(tables.invoice_lines(spark, data_dir)).unionByName(
+        load(tables.invoice_files(spark, data_dir))
+    )
+
+
+def rfm_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm_ops.rfm(cleaning.clean_transactions(full_history_lines(spark, data_dir)))
