@@ -4,6 +4,8 @@ Every expression here is a built-in Spark function, so cleaning fuses with the
 Parquet scan into one whole-stage-codegen span and never leaves the JVM.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,34 +66,30 @@ def keep_line(prefix: str = "C") -> Column:
     return cond
 
 
+# The zone-less epoch; timestamps parsed as UTC instants are shifted onto it.
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def _parse_as_utc(text: Column, pattern: str) -> Column:
+    """Parse with a datetime pattern as a UTC instant, then express it as a
+    zone-less timestamp by exact microsecond arithmetic (no session zone, so
+    no daylight-saving gaps)."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
 def parse_invoice_date(text="InvoiceDate") -> Column:
     """Read invoice-date text as a zone-less timestamp, or null.
 
-    Accepts ``yyyy-MM-dd HH:mm:ss`` and month-first ``M/d/yyyy H:mm``.  Text
-    matching neither, or naming an impossible date or time, gives null.  Parts
-    are extracted with anchored patterns and assembled with
-    ``try_make_timestamp_ntz``, so the result never depends on the session
-    time zone.
+    Accepts ``yyyy-MM-dd HH:mm:ss`` and month-first ``M/d/yyyy H:mm`` (month,
+    day and hour with one or two digits, minutes with two).  Text matching
+    neither shape, or naming an impossible date or time, gives null.  The
+    anchored shape test runs first, so the strict datetime parser only sees
+    text of the right form.
     """
     t = _col(text)
-
-    def part(pattern, idx):
-        return F.regexp_extract(t, pattern, idx).try_cast("int")
-
-    def assemble(year, month, day, hour, minute, second):
-        ok = (minute < 60) & (second < 60)
-        ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-        return F.when(ok, ts)
-
-    iso = assemble(*(part(ISO_DATE_PATTERN, i) for i in range(1, 7)))
-    us = assemble(
-        part(US_DATE_PATTERN, 3),
-        part(US_DATE_PATTERN, 1),
-        part(US_DATE_PATTERN, 2),
-        part(US_DATE_PATTERN, 4),
-        part(US_DATE_PATTERN, 5),
-        F.lit(0),
-    )
+    iso = F.when(t.rlike(ISO_DATE_PATTERN), _parse_as_utc(t, "yyyy-MM-dd HH:mm:ss"))
+    us = F.when(t.rlike(US_DATE_PATTERN), _parse_as_utc(t, "M/d/yyyy H:mm"))
     return F.coalesce(iso, us)
 
 
