@@ -397,3 +397,55 @@ def full_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_ops.rfm(cleaning.clean_transactions(full_history_lines(spark, data_dir)))
+
+
+# -- baskets, incremental merge and forward-looking models ---------------------
+
+def basket_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.basket import frequent_itemsets
+    return frequent_itemsets(clean_lines(spark, data_dir))
+
+
+def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.basket import association_rules, baskets, frequent_itemsets
+    tx = clean_lines(spark, data_dir)
+    n = baskets(tx).count()
+    return association_rules(frequent_itemsets(tx).persist(), n)
+
+
+def rfm_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build stored RFM state from lines before the cutoff, then merge the rest in.
+
+    The state is written as tables ``rfm_state_customers`` / ``rfm_state_invoices``
+    after each batch, so the merge reads what was stored, as a later run would.
+    """
+    from shopvalue.operators.forecasting import DEFAULT_CUTOFF
+    from shopvalue.operators.incremental import RfmState, build_state, merge_state, rfm_from_state
+    from shopvalue.plans.storage import replace_table, snapshot
+    tx = clean_lines(spark, data_dir)
+    cutoff = F.lit(DEFAULT_CUTOFF).cast("timestamp_ntz")
+    first = tx.where(F.col("InvoiceDate") < cutoff)
+    second = tx.where((F.col("InvoiceDate") >= cutoff) | F.col("InvoiceDate").isNull())
+    state = build_state(first)
+    stored = RfmState(replace_table(state.customers, "rfm_state_customers"),
+                      replace_table(state.invoices, "rfm_state_invoices"))
+    merged = merge_state(stored, second)
+    merged = RfmState(snapshot(merged.customers), snapshot(merged.invoices))
+    stored = RfmState(replace_table(merged.customers, "rfm_state_customers"),
+                      replace_table(merged.invoices, "rfm_state_invoices"))
+    return rfm_from_state(stored)
+
+
+def future_clv_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.forecasting import future_clv_model as forecast
+    return forecast(clean_lines(spark, data_dir)).customers
+
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.forecasting import churn_prediction as churn
+    return churn(clean_lines(spark, data_dir))
+
+
+def model_retrain_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopvalue.operators.forecasting import model_retrain_search as search
+    return search(modelled_customers(spark, data_dir))
