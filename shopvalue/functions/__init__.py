@@ -1,6 +1,7 @@
 """Column expressions used across the jobs; all are built-in Spark functions."""
 
 from shopvalue.functions.cleaning import (
+    checked_invoice_date,
     is_cancelled,
     keep_line,
     line_total,
@@ -13,6 +14,7 @@ from shopvalue.functions.scoring import rank_quintile_score, segment_rule
 from shopvalue.functions.numeric import round_money
 
 __all__ = [
+    "checked_invoice_date",
     "is_cancelled",
     "keep_line",
     "line_total",

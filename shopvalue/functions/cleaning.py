@@ -112,6 +112,21 @@ def parse_invoice_date_strict(text="InvoiceDate", kept: Column | None = None) ->
     ).otherwise(parsed)
 
 
+def checked_invoice_date(text="InvoiceDate", parsed="_parsed_date", kept: Column | None = None) -> Column:
+    """The already parsed date, failing the job where non-null text did not parse.
+
+    ``parsed`` names a column holding :func:`parse_invoice_date` of ``text``.
+    """
+    t, p = _col(text), _col(parsed)
+    bad = t.isNotNull() & p.isNull()
+    if kept is not None:
+        bad = bad & kept
+    return F.when(
+        bad,
+        F.raise_error(F.concat(F.lit("unreadable InvoiceDate text on a kept line: '"), t, F.lit("'"))),
+    ).otherwise(p)
+
+
 def normalize_customer_id(customer_id="CustomerID") -> Column:
     """Remove one trailing ``.0``, then strip leading/trailing Unicode white space.
 

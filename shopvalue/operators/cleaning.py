@@ -15,8 +15,8 @@ from shopvalue.functions.cleaning import (
     keep_line,
     line_total,
     normalize_customer_id,
+    checked_invoice_date,
     parse_invoice_date,
-    parse_invoice_date_strict,
     positive_price,
     positive_quantity,
     to_price,
@@ -49,7 +49,10 @@ def clean_transactions(raw: DataFrame, cancel_prefix: str = "C") -> DataFrame:
     kept = raw.where(keep)
     date_type = dict(raw.dtypes).get("InvoiceDate")
     if date_type == "string":
-        invoice_date = parse_invoice_date_strict("InvoiceDate", kept=keep)
+        # Parse once into its own column, then check it: the check reads the
+        # column instead of re-running the parser.
+        kept = kept.withColumn("_parsed_date", parse_invoice_date("InvoiceDate"))
+        invoice_date = checked_invoice_date("InvoiceDate", "_parsed_date", kept=keep)
     else:
         invoice_date = F.col("InvoiceDate").cast("timestamp_ntz")
     price = to_price("UnitPrice")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,8 +45,12 @@ def global_rank(
     ``rank_col``, and n.
     """
     buckets = _num_buckets(df, num_buckets)
-    ranged = df.repartitionByRange(buckets, *order_by).sortWithinPartitions(*order_by)
+    # Range sampling reads the input once and the shuffle once more: keep it
+    # while the numbered rows are written, then release it.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = source.repartitionByRange(buckets, *order_by).sortWithinPartitions(*order_by)
     tagged = checkpoint(ranged.withColumn(_POS, F.monotonically_increasing_id()))
+    source.unpersist()
     bucket = F.shiftright(F.col(_POS), _LOCAL_BITS)
     local = F.col(_POS).bitwiseAND((1 << _LOCAL_BITS) - 1)
 

@@ -63,7 +63,12 @@ def rfm(tx: DataFrame, mode: str = "elapsed") -> DataFrame:
     is the exact, unrounded decimal sum, repeats included.
     """
     activity = customer_activity(tx)
-    latest = activity.agg(F.max("LastPurchase").alias("_latest"))
+    # The one-row side aggregates every column of `activity`, so column
+    # pruning leaves both branches with the same plan and the customer
+    # aggregate (and its shuffle) is computed once and reused.
+    latest = activity.agg(
+        F.max("LastPurchase").alias("_latest"), F.max("Frequency").alias("_f"), F.max("Monetary").alias("_m")
+    ).select("_latest")
     return activity.crossJoin(F.broadcast(latest)).select(
         "CustomerID",
         recency_days("LastPurchase", "_latest", mode).cast("long").alias("Recency"),

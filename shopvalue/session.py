@@ -56,11 +56,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
     Used where a plan is not repeatable (sampled range partitions, generated
-    ids), so that every later read sees the same rows even after executors
-    are lost.
+    ids) or where a table it reads is about to be replaced, so that every
+    later read sees the same rows even after executors are lost.  The rows
+    are written once as Parquet into a fresh folder of this run and read
+    back (an eager ``DataFrame.checkpoint`` would compute them twice).
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def run_folder(spark: SparkSession, kind: str) -> str:

@@ -92,7 +92,9 @@ def stream_monthly_revenue(raw: DataFrame, out_dir: str, checkpoint_dir: str, av
         .groupBy("month")
         .agg(F.sum("TotalPrice").alias("_revenue"))
     )
-    shape = lambda b: b.select("month", round_money("_revenue").alias("monthly_revenue"))
+    def shape(batch: DataFrame) -> DataFrame:
+        return batch.select("month", round_money("_revenue").alias("monthly_revenue"))
+
     writer = (
         monthly.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
