@@ -148,3 +148,15 @@ SELECT DISTINCT CustomerID, problem FROM (
   UNION ALL SELECT CustomerID, 'missing_prediction' FROM segment_export WHERE CLV_predicted IS NULL
   UNION ALL SELECT CustomerID, 'negative_prediction' FROM segment_export WHERE CLV_predicted < 0
 )"""
+
+
+def _migration_sql() -> str:
+    from shopvalue.operators.scoring import SCORES_CTE_SQL
+    from shopvalue.operators.rfm import RFM_CTES_SQL
+    from shopvalue.sources.segments import LOAD_SEGMENTS_SQL
+    return ("WITH " + RFM_CTES_SQL + ",\n" + SCORES_CTE_SQL + ",\nstored AS (" + LOAD_SEGMENTS_SQL + ")\n"
+            "SELECT o.Segment AS old_segment, n.Segment AS new_segment, count(*) AS customers "
+            "FROM stored o FULL OUTER JOIN segmented n USING (CustomerID) GROUP BY ALL")
+
+
+SEGMENT_MIGRATION_SQL = _migration_sql()

@@ -273,3 +273,33 @@ ACTUAL_VS_PREDICTED_SQL = _model_sql(
     "SELECT row_number() OVER (ORDER BY CLV_actual, CustomerID) - 1 AS idx, CustomerID, CLV_actual AS actual, "
     "CLV_predicted_log AS predicted, CLV_actual - CLV_predicted_log AS residual FROM pred WHERE is_test"
 )
+
+
+def _scored_sql(select: str) -> str:
+    from shopvalue.operators.scoring import SCORES_CTE_SQL
+    return ("WITH " + RFM_CTES_SQL + ",\n" + MODEL_CTE_SQL + ",\n" + SCORES_CTE_SQL + ",\n"
+            "scored_customers AS (SELECT p.CustomerID, p.Recency, p.Frequency, p.Monetary, p.CLV_actual, "
+            "p.CLV_predicted_log, greatest(exp(p.CLV_predicted_log) - 1, 0.0) AS CLV_predicted, "
+            "s.R_score, s.F_score, s.M_score, s.RFM_Score, s.Segment FROM pred p JOIN segmented s USING (CustomerID))\n"
+            + select)
+
+
+SCORED_CUSTOMERS_SQL = _scored_sql("SELECT * FROM scored_customers")
+TOP_CUSTOMERS_SQL = _scored_sql(
+    "SELECT CustomerID, CLV_predicted, Segment FROM scored_customers ORDER BY CLV_predicted DESC, CustomerID LIMIT 10"
+)
+CORRELATION_MATRIX_SQL = _scored_sql(""",
+long AS (
+  SELECT CustomerID, 'Recency' AS c, CAST(Recency AS DOUBLE) AS x FROM scored_customers
+  UNION ALL SELECT CustomerID, 'Frequency', CAST(Frequency AS DOUBLE) FROM scored_customers
+  UNION ALL SELECT CustomerID, 'Monetary', CAST(Monetary AS DOUBLE) FROM scored_customers
+  UNION ALL SELECT CustomerID, 'CLV_predicted', CLV_predicted FROM scored_customers
+  UNION ALL SELECT CustomerID, 'R_score', CAST(R_score AS DOUBLE) FROM scored_customers
+  UNION ALL SELECT CustomerID, 'F_score', CAST(F_score AS DOUBLE) FROM scored_customers
+  UNION ALL SELECT CustomerID, 'M_score', CAST(M_score AS DOUBLE) FROM scored_customers
+)
+SELECT a.c AS col_a, b.c AS col_b,
+       CASE WHEN var_samp(a.x) > 0 AND var_samp(b.x) > 0
+            THEN CASE WHEN a.c = b.c THEN 1.0 ELSE greatest(-1.0, least(1.0, corr(a.x, b.x))) END END AS r
+FROM long a JOIN long b USING (CustomerID)
+GROUP BY a.c, b.c""")

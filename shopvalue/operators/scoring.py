@@ -135,19 +135,19 @@ FROM segment_export
 
 # Scores over the modelled customers of a CTE ``rfm``.
 SCORES_CTE_SQL = """
-modelled AS (SELECT * FROM rfm WHERE Recency IS NOT NULL),
+score_base AS (SELECT * FROM rfm WHERE Recency IS NOT NULL),
 edges AS (
   SELECT count(*) AS n,
          round(5 * quantile_cont(Recency, 0.2)) AS e1, round(5 * quantile_cont(Recency, 0.4)) AS e2,
          round(5 * quantile_cont(Recency, 0.6)) AS e3, round(5 * quantile_cont(Recency, 0.8)) AS e4
-  FROM modelled
+  FROM score_base
 ),
 ranked AS (
   SELECT m.*,
          row_number() OVER (ORDER BY Frequency, CustomerID) AS kf,
          row_number() OVER (ORDER BY Monetary, CustomerID) AS km,
          e.n, e.e1, e.e2, e.e3, e.e4
-  FROM modelled m CROSS JOIN edges e
+  FROM score_base m CROSS JOIN edges e
 ),
 scored AS (
   SELECT CustomerID, Recency, Frequency, Monetary,
@@ -178,3 +178,10 @@ SEGMENT_SHARE_SQL = _scores_sql(
     "SELECT Segment, count(*) AS n, CAST(round(100.0 * count(*) / (SELECT count(*) FROM segmented), 1) AS DOUBLE) AS pct "
     "FROM segmented GROUP BY Segment ORDER BY n DESC, Segment"
 )
+
+MONTHLY_REVENUE_BY_SEGMENT_SQL = _scores_sql(
+    "SELECT strftime(c.InvoiceDate, '%Y-%m') AS month, s.Segment, "
+    "CAST(round(sum(c.TotalPrice), 2) AS DECIMAL(38,2)) AS revenue, count(DISTINCT c.CustomerID) AS customers "
+    "FROM clean c LEFT JOIN segmented s USING (CustomerID) WHERE c.InvoiceDate IS NOT NULL "
+    "GROUP BY 1, 2 ORDER BY month, Segment"
+)

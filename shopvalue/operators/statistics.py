@@ -222,3 +222,41 @@ FROM long GROUP BY metric
 
 # The reference queries above, with the cleaning rules filled in.
 RFM_SUMMARY_SQL = RFM_SUMMARY_SQL.format(clean=CLEAN_LINES_SQL)
+
+
+def _rfm_sql(select: str) -> str:
+    from shopvalue.operators.rfm import RFM_CTES_SQL
+    return "WITH " + RFM_CTES_SQL + select
+
+
+CAP_AT_QUANTILE_SQL = _rfm_sql("""
+, caps AS (SELECT quantile_cont(Frequency, 0.99) AS fc, quantile_cont(CAST(Monetary AS DOUBLE), 0.99) AS mc FROM rfm)
+SELECT CustomerID, least(CAST(Frequency AS DOUBLE), fc) AS Frequency_capped,
+       least(CAST(Monetary AS DOUBLE), mc) AS Monetary_capped
+FROM rfm CROSS JOIN caps""")
+
+RFM_HISTOGRAMS_SQL = _rfm_sql("""
+, modelled AS (SELECT * FROM rfm WHERE Recency IS NOT NULL),
+caps AS (SELECT quantile_cont(Frequency, 0.99) AS fc, quantile_cont(CAST(Monetary AS DOUBLE), 0.99) AS mc FROM modelled),
+long AS (
+  SELECT 'Recency' AS metric, CAST(Recency AS DOUBLE) AS x FROM modelled
+  UNION ALL SELECT 'Frequency', least(CAST(Frequency AS DOUBLE), fc) FROM modelled, caps
+  UNION ALL SELECT 'Monetary', least(CAST(Monetary AS DOUBLE), mc) FROM modelled, caps
+),
+bounds AS (
+  SELECT metric,
+         CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo0,
+         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi0
+  FROM long GROUP BY metric
+),
+grid AS (
+  SELECT metric, b AS bin,
+         lo0 + (b - 1) * ((hi0 - lo0) / 40) AS lo,
+         CASE WHEN b = 40 THEN hi0 ELSE lo0 + b * ((hi0 - lo0) / 40) END AS hi
+  FROM bounds, range(1, 41) t(b)
+)
+SELECT g.metric, CAST(g.bin AS INTEGER) AS bin, g.lo, g.hi,
+       count(l.x) AS n
+FROM grid g LEFT JOIN long l
+  ON l.metric = g.metric AND l.x >= g.lo AND (l.x < g.hi OR (g.bin = 40 AND l.x <= g.hi))
+GROUP BY ALL""")

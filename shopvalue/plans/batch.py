@@ -104,3 +104,17 @@ def refresh_customer_segments(stored: DataFrame, fresh_scored: DataFrame) -> Dat
         "CustomerID", F.when(F.col("_new").isNotNull(), F.col("_new")).otherwise(F.col("_old")).alias("_row")
     )
     return merged.select("CustomerID", *[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
+def _refresh_sql() -> str:
+    from shopvalue.operators.model import SCORED_CUSTOMERS_SQL
+    from shopvalue.sources.segments import LOAD_SEGMENTS_SQL
+    fresh = SCORED_CUSTOMERS_SQL.replace("SELECT * FROM scored_customers",
+        "SELECT CustomerID, Recency, Frequency, CAST(Monetary AS DECIMAL(18,2)) AS Monetary, "
+        "CAST(CLV_predicted AS DECIMAL(18,2)) AS CLV_predicted, R_score, F_score, M_score, RFM_Score, Segment "
+        "FROM scored_customers")
+    return ("SELECT * FROM (" + fresh + ") UNION ALL SELECT * FROM (" + LOAD_SEGMENTS_SQL + ") s "
+            "WHERE s.CustomerID NOT IN (SELECT CustomerID FROM (" + fresh + "))")
+
+
+REFRESH_CUSTOMER_SEGMENTS_SQL = _refresh_sql()

@@ -118,3 +118,7 @@ def export_csv(datasets: dict[str, DataFrame], out_dir: str) -> DataFrame:
 def snapshot(df: DataFrame) -> DataFrame:
     """Materialise ``df`` so that a table it reads can then be replaced."""
     return checkpoint(df)
+
+
+STORE_TRANSACTIONS_SQL = ("SELECT count(*) AS stored_rows FROM ("
+                          + cleaning.CLEAN_LINES_SQL + ")")

@@ -8,6 +8,7 @@ import pytest
 
 from shopvalue import jobs
 from shopvalue.operators import cleaning, kpis, model, reports, rfm, scoring, statistics
+from shopvalue.plans import batch, storage
 from shopvalue.sources import segments
 
 CASES = {
@@ -42,9 +43,19 @@ CASES = {
     "rfm_score_distribution": kpis.RFM_SCORE_DISTRIBUTION_SQL,
     "top_customers_report": kpis.TOP_CUSTOMERS_REPORT_SQL,
     "validate_segment_export": kpis.VALIDATE_SEGMENT_EXPORT_SQL,
+    "segment_migration": kpis.SEGMENT_MIGRATION_SQL,
+    "monthly_revenue_by_segment": scoring.MONTHLY_REVENUE_BY_SEGMENT_SQL,
+    "scored_customers": model.SCORED_CUSTOMERS_SQL,
+    "top_customers": model.TOP_CUSTOMERS_SQL,
+    "correlation_matrix": model.CORRELATION_MATRIX_SQL,
+    "cap_at_quantile": statistics.CAP_AT_QUANTILE_SQL,
+    "rfm_histograms": statistics.RFM_HISTOGRAMS_SQL,
+    "refresh_customer_segments": batch.REFRESH_CUSTOMER_SEGMENTS_SQL,
+    "store_transactions": storage.STORE_TRANSACTIONS_SQL,
+    "rfm_incremental_merge": rfm.RFM_SQL,
 }
 
-ORDERED = {"top_countries", "monthly_revenue", "rfm_calendar", "rfm_midnight", "segment_distribution",
+ORDERED = {"top_customers", "top_countries", "monthly_revenue", "rfm_calendar", "rfm_midnight", "segment_distribution",
            "rfm_score_distribution", "top_customers_report", "monthly_active_customers", "segment_share"}
 
 
