@@ -72,18 +72,23 @@ def clean_transactions(raw: DataFrame, cancel_prefix: str = "C") -> DataFrame:
 FUNNEL_STEPS = ["loaded", "not_cancelled", "has_customer", "positive_quantity", "positive_price"]
 
 
+def funnel_counts(cancel_prefix: str = "C") -> list:
+    """Aggregates s1..s5: all lines, then lines passing each test and every earlier one."""
+    aggs = [F.count(F.lit(1)).alias("s1")]
+    cond = None
+    for i, (_, test) in enumerate(cleaning_tests(cancel_prefix), start=2):
+        cond = test if cond is None else cond & test
+        aggs.append(F.count_if(cond).alias(f"s{i}"))
+    return aggs
+
+
 def cleaning_funnel(raw: DataFrame, cancel_prefix: str = "C") -> DataFrame:
     """Rows at load and after each successive cleaning test, in one pass.
 
     One aggregate of cumulative conditional counts (partial aggregation on
     every task, a single row shuffled), then unpivoted to five rows.
     """
-    aggs = [F.count(F.lit(1)).alias("s1")]
-    cond = None
-    for i, (_, test) in enumerate(cleaning_tests(cancel_prefix), start=2):
-        cond = test if cond is None else cond & test
-        aggs.append(F.count_if(cond).alias(f"s{i}"))
-    counts = raw.agg(*aggs)
+    counts = raw.agg(*funnel_counts(cancel_prefix))
     rows = F.array(
         *[
             F.struct(F.lit(i).cast("int").alias("step_no"), F.lit(name).alias("step"), F.col(f"s{i}").cast("long").alias("n_rows"))

@@ -12,10 +12,19 @@ from shopvalue.sources.segments import STORED_SEGMENTS_CTE_SQL
 from shopvalue.operators.scoring import SEGMENT_RULE_SQL
 
 
+def exact_mean(c: str):
+    """Mean of the non-null values as exact sum / count (null when there are none).
+
+    Decimal division keeps 12 or more places, so the one rounding to cents
+    that follows is the only one (``avg`` would round at 6 places first).
+    """
+    return F.try_divide(F.sum(c), F.count(c).cast("decimal(20,0)"))
+
+
 def _kpi_columns():
     return {
         "total_portfolio_clv": round_money(F.sum("CLV_predicted")),
-        "avg_clv_per_customer": round_money(F.avg("CLV_predicted")),
+        "avg_clv_per_customer": round_money(exact_mean("CLV_predicted")),
         "vip_count": F.count_if(F.col("Segment") == "VIP"),
         "at_risk_count": F.count_if(F.col("Segment") == "At-Risk"),
     }
@@ -35,7 +44,7 @@ def segment_distribution(stored: DataFrame) -> DataFrame:
     """Customers and average predicted value per stored segment, largest first."""
     return (
         stored.groupBy("Segment")
-        .agg(F.count(F.lit(1)).alias("customer_count"), round_money(F.avg("CLV_predicted")).alias("avg_clv"))
+        .agg(F.count(F.lit(1)).alias("customer_count"), round_money(exact_mean("CLV_predicted")).alias("avg_clv"))
         .orderBy(F.desc("customer_count"), F.asc_nulls_last("Segment"))
     )
 

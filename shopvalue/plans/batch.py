@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import time
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,13 @@ from shopvalue.sources.segments import to_stored_columns
 
 log = logging.getLogger("shopvalue")
 
+@contextmanager
+def _stage(name: str):
+    start = time.monotonic()
+    yield
+    log.info("stage %-8s %.1f s", name, time.monotonic() - start)
+
+
 CHART_TABLES = ["rfm_histograms", "segment_share", "actual_vs_predicted", "correlation_matrix", "top_customers"]
 
 
@@ -75,17 +84,23 @@ def clv_batch_run(
     from the stored table and the customer table is kept in memory, so the
     raw input is scanned once for the funnel and once for the write.
     """
-    tx = storage.clean_and_store(raw, transactions_table, cancel_prefix)
-    customers = rfm_ops.rfm(tx).persist()
-    modelled = rfm_ops.modelled_customers(customers)
-    training, scored = score_customers(modelled)
-    metrics = training.metrics.first().asDict()
+    with _stage("clean"):
+        tx = storage.clean_and_store(raw, transactions_table, cancel_prefix)
+    with _stage("rfm"):
+        customers = rfm_ops.rfm(tx).persist()
+        modelled = rfm_ops.modelled_customers(customers)
+        modelled.count()
+    with _stage("score"):
+        training, scored = score_customers(modelled)
+        metrics = training.metrics.first().asDict()
     log.info("holdout MAE %s, MSE %s, R2 %s", metrics["mae"], metrics["mse"], metrics["r2"])
-    exports = storage.export_csv(
-        {"cleaned_data": tx.select(*CLEAN_COLUMNS), "rfm_table": customers, "customer_segments": scored},
-        f"{out_dir.rstrip('/')}/exports",
-    )
-    chart_tables = write_chart_data(chart_data(scored, training), out_dir)
+    with _stage("export"):
+        exports = storage.export_csv(
+            {"cleaned_data": tx.select(*CLEAN_COLUMNS), "rfm_table": customers, "customer_segments": scored},
+            f"{out_dir.rstrip('/')}/exports",
+        )
+    with _stage("charts"):
+        chart_tables = write_chart_data(chart_data(scored, training), out_dir)
     return BatchRun(tx, customers, training, scored, metrics, exports, chart_tables)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,11 +38,17 @@ def log_funnel(raw: DataFrame, cancel_prefix: str = "C") -> list[tuple[int, str,
 def clean_and_store(raw: DataFrame, table: str = "transactions", cancel_prefix: str = "C") -> DataFrame:
     """Clean raw lines, report the funnel and replace table ``table`` with the clean lines.
 
-    Returns the stored table.  Fails (before anything is replaced) when a
+    The funnel counts are observed on the raw lines during the write itself,
+    so the input is scanned once.  Returns the stored table.  Fails when a
     kept line's date text cannot be read, because the write runs the parse.
     """
-    log_funnel(raw, cancel_prefix)
-    return replace_table(cleaning.clean_transactions(raw, cancel_prefix), table)
+    observation = Observation("cleaning_funnel")
+    observed = raw.observe(observation, *cleaning.funnel_counts(cancel_prefix))
+    stored = replace_table(cleaning.clean_transactions(observed, cancel_prefix), table)
+    counts = observation.get
+    for step_no, step in enumerate(cleaning.FUNNEL_STEPS, start=1):
+        log.info("cleaning step %d %-17s %d rows", step_no, step, counts[f"s{step_no}"])
+    return stored
 
 
 def store_transactions(tx: DataFrame, table: str = "transactions") -> DataFrame:
