@@ -59,12 +59,26 @@ def stream_file_ingest(files: DataFrame, table_dir: str, checkpoint_dir: str, av
 
 
 def _replace_output(out_dir: str, shape):
+    """Write each micro-batch's complete result to its own ``batch_id=N`` folder.
+
+    A batch replayed after a restart rewrites only its own folder, so the
+    output is idempotent and earlier results stay readable; readers take the
+    latest batch with :func:`read_latest`.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        shape(batch).write.mode("overwrite").parquet(out_dir)
+        shape(batch).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
 
     return write
 
 
+def read_latest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The result of the latest batch written by a complete-mode streaming job."""
+    stored = spark.read.parquet(out_dir)
+    latest = stored.agg(F.max("batch_id")).first()[0]  # partition values only
+    return stored.where(F.col("batch_id") == latest).drop("batch_id")
+
+
 def stream_cleaning_funnel(raw: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
     """Running counts of raw lines and of lines passing each cleaning test.
 
