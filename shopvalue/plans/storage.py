@@ -17,6 +17,26 @@ log = logging.getLogger("shopvalue")
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+TRANSACTIONS_DDL = (
+    "InvoiceNo STRING, StockCode STRING, Description STRING, Quantity INT, InvoiceDate TIMESTAMP_NTZ, "
+    "UnitPrice DECIMAL(18,4), CustomerID STRING, Country STRING, TotalPrice DECIMAL(28,4)"
+)
+CUSTOMER_SEGMENTS_DDL = (
+    "CustomerID STRING, Recency BIGINT, Frequency BIGINT, Monetary DECIMAL(18,2), CLV_predicted DECIMAL(18,2), "
+    "R_score INT, F_score INT, M_score INT, RFM_Score INT, Segment STRING"
+)
+
+
+def create_tables(spark: SparkSession, database: str | None = None) -> None:
+    """Create the database (if named) and the two typed tables if they do not exist."""
+    prefix = ""
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        prefix = f"`{database}`."
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}transactions ({TRANSACTIONS_DDL}) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}customer_segments ({CUSTOMER_SEGMENTS_DDL}) USING parquet")
+
+
 def replace_table(df: DataFrame, table: str) -> DataFrame:
     """Replace the contents of managed table ``table`` with ``df`` and return the table.
 
@@ -128,3 +148,34 @@ def snapshot(df: DataFrame) -> DataFrame:
 
 STORE_TRANSACTIONS_SQL = ("SELECT count(*) AS stored_rows FROM ("
                           + cleaning.CLEAN_LINES_SQL + ")")
+
+
+SCORED_CSV_SCHEMA = T.StructType(
+    [
+        T.StructField("CustomerID", T.StringType()),
+        T.StructField("Recency", T.LongType()),
+        T.StructField("Frequency", T.LongType()),
+        T.StructField("Monetary", T.DoubleType()),
+        T.StructField("CLV_actual", T.DoubleType()),
+        T.StructField("CLV_predicted_log", T.DoubleType()),
+        T.StructField("CLV_predicted", T.DoubleType()),
+        T.StructField("R_score", T.IntegerType()),
+        T.StructField("F_score", T.IntegerType()),
+        T.StructField("M_score", T.IntegerType()),
+        T.StructField("RFM_Score", T.IntegerType()),
+        T.StructField("Segment", T.StringType()),
+    ]
+)
+
+
+def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A scored-customer CSV export, columns taken by header name whatever their order.
+
+    Each column is read as text and cast by name, so a file whose header
+    lists the columns in another order still loads correctly.
+    """
+    text = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    missing = [f.name for f in SCORED_CSV_SCHEMA.fields if f.name not in text.columns]
+    if missing:
+        raise ValueError(f"scored export lacks columns {missing}")
+    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCORED_CSV_SCHEMA.fields])

@@ -279,3 +279,18 @@ def load_summary(raw: DataFrame) -> DataFrame:
     return raw.agg(F.count(F.lit(1)).alias("raw_rows")).select(
         "raw_rows", F.array(*[F.lit(c) for c in RAW_COLUMNS]).alias("column_names")
     )
+
+
+def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Raw invoice lines of every ``*.csv`` export under ``path`` (parsed by header)."""
+    return read_invoice_csv(binary_files(spark, path, "*.csv"))
+
+
+def read_workbook_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Raw invoice lines of the first sheet of every ``*.xlsx`` workbook under ``path``."""
+    return read_invoice_workbooks(binary_files(spark, path, "*.xlsx"))
+
+
+def load_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Raw invoice lines of every delivered file under ``path``, reader chosen by suffix."""
+    return load_transactions(binary_files(spark, path))
