@@ -32,11 +32,16 @@ class MinMaxScaler:
     """Bounds of each scaled column over all modelled customers."""
 
     bounds: dict[str, tuple]
+    n_rows: int | None = None
 
     @classmethod
     def fit(cls, df: DataFrame, columns: list[str]) -> "MinMaxScaler":
-        row = df.agg(*[F.min(c).alias(f"min_{c}") for c in columns], *[F.max(c).alias(f"max_{c}") for c in columns]).first()
-        return cls({c: (row[f"min_{c}"], row[f"max_{c}"]) for c in columns})
+        row = df.agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.min(c).alias(f"min_{c}") for c in columns],
+            *[F.max(c).alias(f"max_{c}") for c in columns],
+        ).first()
+        return cls({c: (row[f"min_{c}"], row[f"max_{c}"]) for c in columns}, row["_n"])
 
     def scaled(self, c: str) -> Column:
         lo, hi = self.bounds[c]
@@ -59,14 +64,16 @@ def split_key(customer_id: str = "CustomerID", seed: int = 42) -> Column:
     return F.concat(digest, cid)
 
 
-def add_test_flag(customers: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+def add_test_flag(customers: DataFrame, test_size: float = 0.2, seed: int = 42, n: int | None = None) -> DataFrame:
     """Flag the first ceil(test_size x n) customers in split-key order as test rows.
 
     The threshold key is found from hash-prefix counts (:func:`kth_smallest_key`),
     so the split costs a few aggregates, not a global sort, and does not
-    depend on input order or partitioning.
+    depend on input order or partitioning.  Pass ``n`` when the row count is
+    already known.
     """
-    n = customers.count()
+    if n is None:
+        n = customers.count()
     k = math.ceil(round(test_size * n, 9))
     if k == 0:
         return customers.withColumn("is_test", F.lit(False))
@@ -192,11 +199,10 @@ def train_clv_model(customers: DataFrame, test_size: float = 0.2, seed: int = 42
     """
     base = log_target(customers)
     scaler = MinMaxScaler.fit(base, ["Recency", "Frequency"])
-    flagged = add_test_flag(scaler.transform(base), test_size, seed)
-    flagged = flagged.persist()
-    n = flagged.count()
+    n = scaler.n_rows
     if n < 2:
         raise ValueError(f"the value model needs at least two customers, got {n}")
+    flagged = add_test_flag(scaler.transform(base), test_size, seed, n=n).persist()
     model = fit_least_squares(
         flagged.where(~F.col("is_test")), ["Recency_scaled", "Frequency_scaled"], "CLV_actual"
     )

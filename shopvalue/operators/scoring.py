@@ -97,12 +97,15 @@ def add_segment(scored: DataFrame) -> DataFrame:
     ).withColumn("Segment", segment_rule())
 
 
-def segment_customers(customers: DataFrame) -> DataFrame:
+def segment_customers(customers: DataFrame, keep_ranks: bool = False) -> DataFrame:
     """Score modelled customers on R, F and M quintiles and assign segments.
 
-    Expects customers with non-null Recency; keeps every input column.
+    Expects customers with non-null Recency; keeps every input column.  With
+    ``keep_ranks`` the ordinal ranks behind F_score and M_score are kept as
+    ``frequency_rank`` and ``monetary_rank`` for later order statistics.
     """
-    scored = monetary_score(frequency_score(recency_score(customers)))
+    with_f = rank_score(recency_score(customers), "Frequency", "F_score", "frequency_rank" if keep_ranks else None)
+    scored = rank_score(with_f, "Monetary", "M_score", "monetary_rank" if keep_ranks else None)
     return add_segment(scored)
 
 

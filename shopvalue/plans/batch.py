@@ -42,9 +42,14 @@ class BatchRun:
 
 
 def chart_data(scored: DataFrame, training: ClvTraining) -> dict[str, DataFrame]:
-    """The data behind the five report figures."""
+    """The data behind the five report figures.
+
+    ``scored`` may carry ``monetary_rank`` from scoring; the spend cap of the
+    histograms then reuses it.
+    """
+    hist_cols = RFM_COLUMNS + (["monetary_rank"] if "monetary_rank" in scored.columns else [])
     return {
-        "rfm_histograms": statistics.rfm_histograms(scored.select(*RFM_COLUMNS)),
+        "rfm_histograms": statistics.rfm_histograms(scored.select(*hist_cols)),
         "segment_share": charts.segment_share(scored),
         "actual_vs_predicted": charts.actual_vs_predicted(training.holdout),
         "correlation_matrix": statistics.correlation_matrix(scored),
@@ -65,9 +70,11 @@ def write_chart_data(tables: dict[str, DataFrame], out_dir: str) -> dict[str, Da
 
 def score_customers(customers: DataFrame) -> tuple[ClvTraining, DataFrame]:
     """Model and segment the modelled customers; returns the training and the
-    12-column scored table (materialised once, read by every later stage)."""
+    scored table (materialised once, read by every later stage): the 12
+    scored columns plus the spend rank behind M_score."""
     training = train_clv_model(customers)
-    scored = storage.snapshot(scoring.segment_customers(training.customers).select(*SCORED_COLUMNS))
+    segmented = scoring.segment_customers(training.customers, keep_ranks=True)
+    scored = storage.snapshot(segmented.select(*SCORED_COLUMNS, "monetary_rank"))
     return training, scored
 
 
@@ -96,12 +103,13 @@ def clv_batch_run(
     log.info("holdout MAE %s, MSE %s, R2 %s", metrics["mae"], metrics["mse"], metrics["r2"])
     with _stage("export"):
         exports = storage.export_csv(
-            {"cleaned_data": tx.select(*CLEAN_COLUMNS), "rfm_table": customers, "customer_segments": scored},
+            {"cleaned_data": tx.select(*CLEAN_COLUMNS), "rfm_table": customers,
+             "customer_segments": scored.select(*SCORED_COLUMNS)},
             f"{out_dir.rstrip('/')}/exports",
         )
     with _stage("charts"):
         chart_tables = write_chart_data(chart_data(scored, training), out_dir)
-    return BatchRun(tx, customers, training, scored, metrics, exports, chart_tables)
+    return BatchRun(tx, customers, training, scored.select(*SCORED_COLUMNS), metrics, exports, chart_tables)
 
 
 def refresh_customer_segments(stored: DataFrame, fresh_scored: DataFrame) -> DataFrame:
