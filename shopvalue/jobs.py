@@ -27,82 +27,101 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines at load and after each cleaning test, as five rows."""
     return cleaning.cleaning_funnel(tables.invoice_lines(spark, data_dir))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line cleaning drops, with the first rule it fails."""
     return cleaning.rejected_lines(tables.invoice_lines(spark, data_dir))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines that occur more than once, with their number of copies."""
     return cleaning.repeated_lines(tables.invoice_lines(spark, data_dir))
 
 
 def parse_invoice_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct date text with the timestamp it denotes (null if unreadable)."""
     return cleaning.invoice_date_texts(tables.invoice_lines(spark, data_dir))
 
 
 def normalize_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw customer-id text with its normalised form."""
     return cleaning.customer_id_texts(tables.invoice_lines(spark, data_dir))
 
 
 # -- line reports -----------------------------------------------------------
 
 def total_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of clean lines."""
     return reports.total_transactions(clean_lines(spark, data_dir))
 
 
 def unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct cleaned customer ids."""
     return reports.unique_customers(clean_lines(spark, data_dir))
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct customers."""
     return reports.approx_unique_customers(clean_lines(spark, data_dir))
 
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest clean invoice time."""
     return reports.date_range(clean_lines(spark, data_dir))
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean line count, distinct customers and date range in one row."""
     return reports.exploration_report(clean_lines(spark, data_dir))
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten countries with the highest clean revenue, with distinct customers."""
     return reports.top_countries(clean_lines(spark, data_dir))
 
 
 def approx_country_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and estimated distinct customers for every country."""
     return reports.approx_country_customers(clean_lines(spark, data_dir))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean revenue per month, undated lines as a null month."""
     return reports.monthly_revenue(clean_lines(spark, data_dir))
 
 
 def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: distinct customers, distinct invoices and revenue."""
     return reports.monthly_active_customers(clean_lines(spark, data_dir))
 
 
 def transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines numbered 1..n in the order of all their columns."""
     return reports.transaction_ids(clean_lines(spark, data_dir))
 
 
 # -- RFM --------------------------------------------------------------------
 
 def reference_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One day after the latest clean invoice time."""
     return rfm_ops.reference_date(clean_lines(spark, data_dir))
 
 
 def rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency (elapsed days), frequency and spend per customer."""
     return rfm_ops.rfm(clean_lines(spark, data_dir))
 
 
 def rfm_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM with calendar-day recency and spend in cents, largest spenders first."""
     return rfm_ops.rfm_report(clean_lines(spark, data_dir), "calendar")
 
 
 def rfm_midnight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM with recency to the midnight after the latest purchase, largest spenders first."""
     return rfm_ops.rfm_report(clean_lines(spark, data_dir), "midnight")
 
 
@@ -114,18 +133,22 @@ def modelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- scoring and segments ---------------------------------------------------
 
 def recency_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency quintile score per customer (5 = most recent)."""
     return scoring.recency_score(modelled_customers(spark, data_dir)).select("CustomerID", "Recency", "R_score")
 
 
 def frequency_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency rank quintile score per customer."""
     return scoring.frequency_score(modelled_customers(spark, data_dir)).select("CustomerID", "Frequency", "F_score")
 
 
 def monetary_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend rank quintile score per customer."""
     return scoring.monetary_score(modelled_customers(spark, data_dir)).select("CustomerID", "Monetary", "M_score")
 
 
 def ordinal_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency and spend ranks 1..n, ties in customer-id order."""
     return scoring.ordinal_ranks(modelled_customers(spark, data_dir))
 
 
@@ -133,33 +156,39 @@ SEGMENTED_COLUMNS = ["CustomerID", "Recency", "Frequency", "Monetary", "R_score"
 
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R, F and M scores and the rule-based segment of every customer."""
     return scoring.segment_customers(modelled_customers(spark, data_dir)).select(*SEGMENTED_COLUMNS)
 
 
 def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and percentage share per segment."""
     from shopvalue.operators.charts import segment_share as share
     return share(scoring.segment_customers(modelled_customers(spark, data_dir)))
 
 
 def monthly_revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and customers per month and segment."""
     from shopvalue.operators.charts import monthly_revenue_by_segment as by_segment
     segments = scoring.segment_customers(modelled_customers(spark, data_dir))
     return by_segment(clean_lines(spark, data_dir), segments)
 
 
 def assign_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total score and segment recomputed from a delivered export's scores."""
     return scoring.assign_segment(tables.segment_export(spark, data_dir))
 
 
 # -- modelling --------------------------------------------------------------
 
 def log_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ln(1 + spend) per customer."""
     return model_ops.log_target(rfm(spark, data_dir)).select(
         "CustomerID", F.col("Monetary").cast("double").alias("Monetary"), "CLV_actual"
     )
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency and frequency scaled to [0, 1], with the bounds."""
     customers = modelled_customers(spark, data_dir)
     scaler = model_ops.MinMaxScaler.fit(customers, ["Recency", "Frequency"])
     (rmin, rmax), (fmin, fmax) = scaler.bounds["Recency"], scaler.bounds["Frequency"]
@@ -175,6 +204,7 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeded 80/20 test flag per modelled customer."""
     return model_ops.add_test_flag(modelled_customers(spark, data_dir)).select("CustomerID", "is_test")
 
 
@@ -184,18 +214,22 @@ def clv_training(spark: SparkSession, data_dir: str) -> model_ops.ClvTraining:
 
 
 def fit_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares coefficients and scaling bounds of the value model."""
     return clv_training(spark, data_dir).model_frame(spark)
 
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted log value of the held-out customers."""
     return clv_training(spark, data_dir).holdout
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout MAE, MSE and R² of the value model."""
     return clv_training(spark, data_dir).metrics
 
 
 def predict_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log and currency value prediction for every modelled customer."""
     return clv_training(spark, data_dir).customers.select("CustomerID", "CLV_predicted_log", "CLV_predicted")
 
 
@@ -203,10 +237,12 @@ MODELLED_COLUMNS = ["CustomerID", "Recency", "Frequency", "Monetary", "CLV_actua
 
 
 def train_clv_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM plus target and predictions for every modelled customer."""
     return clv_training(spark, data_dir).customers.select(*MODELLED_COLUMNS)
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out customers indexed by actual value, with residuals."""
     from shopvalue.operators.charts import actual_vs_predicted as avp
     return avp(clv_training(spark, data_dir).holdout)
 
@@ -219,11 +255,13 @@ def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations among RFM, predicted value and the scores."""
     from shopvalue.operators.statistics import correlation_matrix as corr
     return corr(scored_customers(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten customers with the highest predicted value."""
     from shopvalue.operators.charts import top_customers as top
     return top(scored_customers(spark, data_dir))
 
@@ -231,21 +269,25 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- distributions ----------------------------------------------------------
 
 def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of R, F and M."""
     from shopvalue.operators.statistics import rfm_summary as summary
     return summary(rfm(spark, data_dir).persist())
 
 
 def approx_rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As rfm_summary with approximate quartiles."""
     from shopvalue.operators.statistics import approx_rfm_summary as summary
     return summary(rfm(spark, data_dir))
 
 
 def cap_at_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency and spend capped at their 99th percentiles."""
     from shopvalue.operators.statistics import cap_at_quantile as cap
     return cap(rfm(spark, data_dir).persist())
 
 
 def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """40-bin histograms of recency, capped frequency and capped spend."""
     from shopvalue.operators.statistics import rfm_histograms as hist
     return hist(modelled_customers(spark, data_dir))
 
@@ -259,51 +301,61 @@ def stored_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total stored predicted value."""
     from shopvalue.operators.kpis import kpi
     return kpi(stored_segments(spark, data_dir), "total_portfolio_clv")
 
 
 def average_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average stored predicted value per customer."""
     from shopvalue.operators.kpis import kpi
     return kpi(stored_segments(spark, data_dir), "avg_clv_per_customer")
 
 
 def vip_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored customers in the VIP segment."""
     from shopvalue.operators.kpis import kpi
     return kpi(stored_segments(spark, data_dir), "vip_count")
 
 
 def at_risk_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored customers in the At-Risk segment."""
     from shopvalue.operators.kpis import kpi
     return kpi(stored_segments(spark, data_dir), "at_risk_count")
 
 
 def bi_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four KPI cards in one row."""
     from shopvalue.operators.kpis import bi_kpi_report as report
     return report(stored_segments(spark, data_dir))
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored customers and average predicted value per segment."""
     from shopvalue.operators.kpis import segment_distribution as dist
     return dist(stored_segments(spark, data_dir))
 
 
 def rfm_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored customers per total RFM score."""
     from shopvalue.operators.kpis import rfm_score_distribution as dist
     return dist(stored_segments(spark, data_dir))
 
 
 def top_customers_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten stored customers with the highest predicted value, with actual spend."""
     from shopvalue.operators.kpis import top_customers_report as report
     return report(stored_segments(spark, data_dir))
 
 
 def validate_segment_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Problems found in a delivered scored-customer export."""
     from shopvalue.operators.kpis import validate_segment_export as validate
     return validate(tables.segment_export(spark, data_dir))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per (stored segment, fresh segment) pair."""
     from shopvalue.operators.kpis import segment_migration as migration
     new = scoring.segment_customers(modelled_customers(spark, data_dir))
     return migration(stored_segments(spark, data_dir), new)
@@ -324,6 +376,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace table transactions with the clean lines and count them back."""
     from shopvalue.plans.storage import store_transactions as store
     return store(clean_lines(spark, data_dir))
 
@@ -335,6 +388,7 @@ def load_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean-line, RFM and scored-customer CSV exports."""
     from shopvalue.plans.storage import export_csv as export
     from shopvalue.schemas import CLEAN_COLUMNS
     tx = clean_lines(spark, data_dir)
@@ -372,6 +426,7 @@ def refresh_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- delivered files ----------------------------------------------------------
 
 def read_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines parsed from the delivered CSV exports."""
     from shopvalue.sources.files import read_invoice_csv as read
     return read(tables.invoice_files(spark, data_dir))
 
@@ -396,17 +451,20 @@ def full_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM over sheet lines and delivered exports together."""
     return rfm_ops.rfm(cleaning.clean_transactions(full_history_lines(spark, data_dir)))
 
 
 # -- baskets, incremental merge and forward-looking models ---------------------
 
 def basket_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product sets bought together in at least 2% of invoices."""
     from shopvalue.operators.basket import frequent_itemsets
     return frequent_itemsets(clean_lines(spark, data_dir))
 
 
 def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Association rules between frequent product sets."""
     from shopvalue.operators.basket import association_rules, baskets, frequent_itemsets
     tx = clean_lines(spark, data_dir)
     n = baskets(tx).count()
@@ -437,15 +495,18 @@ def rfm_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def future_clv_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of spend after a cutoff from RFM before it."""
     from shopvalue.operators.forecasting import future_clv_model as forecast
     return forecast(clean_lines(spark, data_dir)).customers
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a customer buys nothing after a cutoff."""
     from shopvalue.operators.forecasting import churn_prediction as churn
     return churn(clean_lines(spark, data_dir))
 
 
 def model_retrain_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value-model variants tried until holdout R² reaches the goal."""
     from shopvalue.operators.forecasting import model_retrain_search as search
     return search(modelled_customers(spark, data_dir))
