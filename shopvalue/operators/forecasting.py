@@ -83,23 +83,30 @@ def churn_prediction(tx: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF, test_s
     ).withColumn("_m", F.col("Monetary").cast("double"))
     scaler = MinMaxScaler.fit(base, ["Recency", "Frequency", "_m"])
     flagged = add_test_flag(scaler.transform(base), test_size, seed)
+    flagged = flagged.persist()
     assembled = VectorAssembler(
         inputCols=["Recency_scaled", "Frequency_scaled", "_m_scaled"], outputCol="_features"
-    ).transform(flagged).persist()
-    lr = LogisticRegression(featuresCol="_features", labelCol="churned", probabilityCol="_prob",
-                            rawPredictionCol="_raw", predictionCol="_pred")
+    ).transform(flagged)
+    lr = LogisticRegression(featuresCol="_features", labelCol="churned")
     fitted = lr.fit(assembled.where(~F.col("is_test")))
-    scored = fitted.transform(assembled)
-    test = scored.where(F.col("is_test"))
-    if test.select("churned").distinct().count() == 2:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="_raw", labelCol="churned").evaluate(test)
+    # Score with the fitted coefficients as plain column arithmetic: it stays
+    # in generated code and does not ship the model object to executors.
+    margin = F.lit(float(fitted.intercept))
+    for name, coef in zip(["Recency_scaled", "Frequency_scaled", "_m_scaled"], fitted.coefficients.toArray()):
+        margin = margin + F.lit(float(coef)) * F.col(name)
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    scored = flagged.withColumn("churn_probability", probability)
+    test = scored.where(F.col("is_test")).select(
+        F.col("churned").cast("double").alias("label"), F.col("churn_probability").alias("rawPrediction")
+    )
+    if test.select("label").distinct().count() == 2:
+        auc = BinaryClassificationEvaluator().evaluate(test)
         log.info("churn holdout AUC %.4f", auc)
-    from pyspark.ml.functions import vector_to_array
     return scored.select(
         "CustomerID", "Recency", "Frequency", "Monetary",
         F.col("churned").cast("boolean").alias("churned"),
-        vector_to_array("_prob")[1].alias("churn_probability"),
-        (F.col("_pred") == 1.0).alias("predicted_churn"),
+        "churn_probability",
+        (F.col("churn_probability") > 0.5).alias("predicted_churn"),
         "is_test",
     )
 
