@@ -47,14 +47,6 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
     return df.sparkSession.table(table)
 
 
-def log_funnel(raw: DataFrame, cancel_prefix: str = "C") -> list[tuple[int, str, int]]:
-    """Compute the cleaning funnel in one pass and log each step's row count."""
-    rows = [(r["step_no"], r["step"], r["n_rows"]) for r in cleaning.cleaning_funnel(raw, cancel_prefix).collect()]
-    for step_no, step, n in rows:
-        log.info("cleaning step %d %-17s %d rows", step_no, step, n)
-    return rows
-
-
 def clean_and_store(raw: DataFrame, table: str = "transactions", cancel_prefix: str = "C") -> DataFrame:
     """Clean raw lines, report the funnel and replace table ``table`` with the clean lines.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,12 +69,3 @@ def run_folder(spark: SparkSession, kind: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{kind}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
