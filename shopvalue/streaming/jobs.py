@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopvalue.operators import cleaning
+from shopvalue.operators.incremental import RfmState, build_state, merge_state, rfm_from_state
 from shopvalue.operators.reports import MONTH_FORMAT
-from shopvalue.operators.rfm import recency_days
-from shopvalue.schemas import MONETARY_TYPE, RAW_SCHEMA
+from shopvalue.schemas import RAW_SCHEMA
 from shopvalue.functions.numeric import round_money
 from shopvalue.sources.files import read_invoice_csv
 
@@ -117,38 +118,67 @@ def stream_monthly_revenue(raw: DataFrame, out_dir: str, checkpoint_dir: str, av
     return _run(writer, available_now)
 
 
-def rfm_from_invoices(invoices: DataFrame) -> DataFrame:
-    """Customer RFM from per-(customer, invoice) aggregates (``_last``, ``_spend``)."""
-    customers = invoices.groupBy("CustomerID").agg(
-        F.max("_last").alias("LastPurchase"),
-        F.count("InvoiceNo").alias("Frequency"),
-        F.sum("_spend").cast(MONETARY_TYPE).alias("Monetary"),
-    )
-    latest = customers.agg(F.max("LastPurchase").alias("_latest"))
-    return customers.crossJoin(F.broadcast(latest)).select(  # one-row side
-        "CustomerID",
-        recency_days("LastPurchase", "_latest").cast("long").alias("Recency"),
-        F.col("Frequency").cast("long").alias("Frequency"),
-        "Monetary",
-    )
+def _latest_version(spark: SparkSession, path: str, before: int) -> int | None:
+    """The highest ``batch_id=N`` folder under ``path`` with N < ``before``, if any."""
+    try:
+        versions = spark.read.parquet(path).select("batch_id").distinct()
+    except AnalysisException:  # the folder does not exist before the first version
+        return None
+    return versions.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
+
+
+def _state_before(spark: SparkSession, state_dir: str, batch_id: int) -> RfmState | None:
+    customers_dir, invoices_dir = f"{state_dir}/customers", f"{state_dir}/invoices"
+    latest = _latest_version(spark, customers_dir, batch_id)
+    if latest is None:
+        return None
+    customers = spark.read.parquet(customers_dir).where(F.col("batch_id") == latest).drop("batch_id")
+    invoices = spark.read.parquet(invoices_dir).where(F.col("batch_id") <= latest).drop("batch_id")
+    return RfmState(customers, invoices)
 
 
-def stream_rfm(raw: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Live RFM: streaming state per (customer, invoice), customer table rebuilt per batch.
+def _merge_batch(state_dir: str):
+    """Fold one micro-batch of raw lines into the versioned RFM state.
 
-    The state is keyed by (customer, invoice), which spreads a customer with
-    many lines over its invoices and lets an invoice whose lines arrive in
-    several batches count once.  Each batch derives the customer table from
-    the full state and replaces the output.
+    Version N of the customer rows is written to ``customers/batch_id=N`` and
+    the invoices first seen in batch N to ``invoices/batch_id=N``; version N
+    is built from the latest version before N only, so a batch replayed after
+    a restart rebuilds exactly the same version.
     """
-    per_invoice = (
-        cleaning.clean_transactions(raw)
-        .groupBy("CustomerID", "InvoiceNo")
-        .agg(F.max("InvoiceDate").alias("_last"), F.sum("TotalPrice").alias("_spend"))
-    )
-    writer = (
-        per_invoice.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_replace_output(out_dir, rfm_from_invoices))
-    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        tx = cleaning.clean_transactions(batch)
+        previous = _state_before(spark, state_dir, batch_id)
+        if previous is None:
+            state = build_state(tx)
+            new_invoices = state.invoices
+        else:
+            state = merge_state(previous, tx)
+            new_invoices = (
+                tx.where(F.col("InvoiceNo").isNotNull()).select("CustomerID", "InvoiceNo").distinct()
+                .join(previous.invoices, ["CustomerID", "InvoiceNo"], "left_anti")
+            )
+        new_invoices.write.mode("overwrite").parquet(f"{state_dir}/invoices/batch_id={batch_id}")
+        state.customers.write.mode("overwrite").parquet(f"{state_dir}/customers/batch_id={batch_id}")
+
+    return merge
+
+
+def stream_rfm(raw: DataFrame, state_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Live RFM: each micro-batch of new lines is merged into the stored state.
+
+    Only the new lines are aggregated; they are joined to the invoice index on
+    (customer, invoice), so an invoice whose lines arrive in several batches
+    counts once and a hot customer spreads over its invoices.  Back-dated
+    lines simply update their customer; nothing is dropped for lateness.
+    Read the current table with :func:`read_rfm`.
+    """
+    writer = raw.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(_merge_batch(state_dir))
     return _run(writer, available_now)
+
+
+def read_rfm(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The RFM table of the latest committed state version."""
+    state = _state_before(spark, state_dir, 1 << 62)
+    return rfm_from_state(state)
