@@ -33,7 +33,7 @@ def metric_quantiles(customers: DataFrame, metric: str, probs: list[float]) -> l
     return [found[p] for p in probs]
 
 
-def _moments(customers: DataFrame) -> DataFrame:
+def _moment_aggs(extra=()) -> list:
     aggs = []
     for m in SUMMARY_METRICS:
         x = F.col(m).cast("double")
@@ -44,18 +44,19 @@ def _moments(customers: DataFrame) -> DataFrame:
             F.min(x).alias(f"{m}_min"),
             F.max(x).alias(f"{m}_max"),
         ]
-    return customers.agg(*aggs)
+    return aggs + list(extra)
 
 
-def _summary_rows(spark, moments_row, quantiles: dict[str, list]) -> DataFrame:
-    def r2(v):
-        return None if v is None else v
+def _moments(customers: DataFrame) -> DataFrame:
+    return customers.agg(*_moment_aggs())
 
+
+def _summary_rows(spark, moments_row, quantiles: dict[str, list]) -> DataFrame:
     rows = []
     for m in SUMMARY_METRICS:
         q = quantiles[m]
-        rows.append((m, moments_row[f"{m}_count"], r2(moments_row[f"{m}_mean"]), r2(moments_row[f"{m}_std"]),
-                     r2(moments_row[f"{m}_min"]), q[0], q[1], q[2], r2(moments_row[f"{m}_max"])))
+        rows.append((m, moments_row[f"{m}_count"], moments_row[f"{m}_mean"], moments_row[f"{m}_std"],
+                     moments_row[f"{m}_min"], q[0], q[1], q[2], moments_row[f"{m}_max"]))
     schema = ("metric string, count bigint, mean double, std double, min double, "
               "q25 double, q50 double, q75 double, max double")
     df = spark.createDataFrame(rows, schema)
@@ -81,11 +82,9 @@ def approx_rfm_summary(customers: DataFrame, accuracy: int = 10_000) -> DataFram
     With accuracy A the rank error is at most n / A, so the default keeps
     each quartile within 0.01% of rank.  One pass computes everything.
     """
-    aggs = [_moments(customers)]
     probs = F.array(*[F.lit(p) for p in QUARTILES])
-    q = customers.agg(*[F.percentile_approx(F.col(m).cast("double"), probs, accuracy).alias(f"{m}_q")
-                        for m in SUMMARY_METRICS])
-    row = aggs[0].crossJoin(q).first()
+    quartiles = [F.percentile_approx(F.col(m).cast("double"), probs, accuracy).alias(f"{m}_q") for m in SUMMARY_METRICS]
+    row = customers.agg(*_moment_aggs(quartiles)).first()
     quantiles = {m: list(row[f"{m}_q"]) if row[f"{m}_q"] is not None else [None] * 3 for m in SUMMARY_METRICS}
     return _summary_rows(customers.sparkSession, row, quantiles)
 
