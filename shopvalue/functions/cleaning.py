@@ -66,6 +66,11 @@ def keep_line(prefix: str = "C") -> Column:
     return cond
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal, independent of the session and Python time zones."""
+    return F.expr(f"TIMESTAMP_NTZ '{value:%Y-%m-%d %H:%M:%S.%f}'")
+
+
 # The zone-less epoch; timestamps parsed as UTC instants are shifted onto it.
 _EPOCH = dt.datetime(1970, 1, 1)
 
@@ -75,7 +80,7 @@ def _parse_as_utc(text: Column, pattern: str) -> Column:
     zone-less timestamp by exact microsecond arithmetic (no session zone, so
     no daylight-saving gaps)."""
     instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), ntz_literal(_EPOCH))
 
 
 def parse_invoice_date(text="InvoiceDate") -> Column:

@@ -477,11 +477,12 @@ def rfm_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     The state is written as tables ``rfm_state_customers`` / ``rfm_state_invoices``
     after each batch, so the merge reads what was stored, as a later run would.
     """
+    from shopvalue.functions.cleaning import ntz_literal
     from shopvalue.operators.forecasting import DEFAULT_CUTOFF
     from shopvalue.operators.incremental import RfmState, build_state, merge_state, rfm_from_state
     from shopvalue.plans.storage import replace_table, snapshot
     tx = clean_lines(spark, data_dir)
-    cutoff = F.lit(DEFAULT_CUTOFF).cast("timestamp_ntz")
+    cutoff = ntz_literal(DEFAULT_CUTOFF)
     first = tx.where(F.col("InvoiceDate") < cutoff)
     second = tx.where((F.col("InvoiceDate") >= cutoff) | F.col("InvoiceDate").isNull())
     state = build_state(first)

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopvalue.functions.cleaning import ntz_literal
 from shopvalue.operators.model import MinMaxScaler, add_test_flag, fit_least_squares, regression_metrics, to_currency
 from shopvalue.operators.rfm import modelled_customers, rfm
 from shopvalue.schemas import MONETARY_TYPE
@@ -27,7 +28,7 @@ DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
 
 def split_at_cutoff(tx: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
     """Clean lines dated before the cutoff, and those dated at or after it."""
-    c = F.lit(cutoff).cast("timestamp_ntz")
+    c = ntz_literal(cutoff)
     return tx.where(F.col("InvoiceDate") < c), tx.where(F.col("InvoiceDate") >= c)
 
 

@@ -37,14 +37,37 @@ def create_tables(spark: SparkSession, database: str | None = None) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}customer_segments ({CUSTOMER_SEGMENTS_DDL}) USING parquet")
 
 
-def replace_table(df: DataFrame, table: str) -> DataFrame:
-    """Replace the contents of managed table ``table`` with ``df`` and return the table.
+def table_location(spark: SparkSession, table: str) -> str:
+    """Where ``table`` keeps its files: its own location if it exists, else the
+    default location of a table of that name in its database."""
+    if spark.catalog.tableExists(table):
+        for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+            if row["col_name"] == "Location":
+                return row["data_type"]
+    database, _, name = table.rpartition(".")
+    database = database or spark.catalog.currentDatabase()
+    info = {r["info_name"]: r["info_value"] for r in spark.sql(f"DESCRIBE DATABASE EXTENDED `{database}`").collect()}
+    return f"{info['Location'].rstrip('/')}/{name}"
+
 
-    Replacing (not appending) makes a rerun leave the same table, never a
-    doubled one.  Types are kept, so dates stay typed timestamps.
+def replace_table(df: DataFrame, table: str) -> DataFrame:
+    """Replace the contents of table ``table`` with ``df`` and return the table.
+
+    The rows are written over the table's location and the table is
+    registered there if the catalog does not know it yet, so a rerun in a new
+    session (whose catalog may have forgotten the table while its files
+    remain) replaces the data instead of failing.  Replacing, not appending,
+    leaves the same table after any number of reruns; types are kept, so
+    dates stay typed timestamps.
     """
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
-    return df.sparkSession.table(table)
+    spark = df.sparkSession
+    path = table_location(spark, table)
+    df.write.mode("overwrite").parquet(path)
+    if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    return spark.table(table)
 
 
 def clean_and_store(raw: DataFrame, table: str = "transactions", cancel_prefix: str = "C") -> DataFrame:

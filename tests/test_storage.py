@@ -70,3 +70,13 @@ def test_rfm_of_stored_table_matches(spark):
     tx = storage.clean_and_store(sample_lines(spark), "transactions_rfm")
     got = {r.CustomerID: r.Monetary for r in rfm.rfm(tx).collect()}
     assert got == {"7": Decimal("3.0000"), "8": Decimal("0.0010"), "9": Decimal("9.0000")}
+
+
+def test_replace_table_survives_a_forgotten_catalog(spark):
+    tx = cleaning.clean_transactions(sample_lines(spark))
+    storage.replace_table(tx, "transactions_forgotten")
+    spark.catalog.dropTempView("transactions_forgotten")  # no-op; the table stays
+    # a new session's in-memory catalog no longer knows the table, but its files remain
+    spark.sql("DROP TABLE transactions_forgotten")  # an external table: files are kept
+    again = storage.replace_table(tx, "transactions_forgotten")
+    assert again.count() == 3
