@@ -180,6 +180,8 @@ def excel_serial_to_datetime(serial: float) -> dt.datetime:
 
 def read_sheet_cells(content: bytes) -> list[dict[int, tuple[str, str]]]:
     """Rows of the first sheet: for each row, column index -> (cell type, raw value)."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        raise ValueError("not an .xlsx workbook (legacy binary .xls files are not supported)")
     zf = zipfile.ZipFile(io.BytesIO(content))
     shared = []
     if "xl/sharedStrings.xml" in zf.namelist():

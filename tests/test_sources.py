@@ -65,3 +65,13 @@ def test_workbook_first_sheet(spark):
     assert rows[1].StockCode is None and rows[1].Quantity == 2
     loaded = files.load_transactions(df).collect()
     assert loaded[0].InvoiceDate == "2010-12-01 08:26:00"
+
+
+def test_legacy_xls_fails_clearly(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    # made-up bytes standing in for a legacy binary workbook
+    df = spark.createDataFrame([("old.xls", b"\xd0\xcf\x11\xe0not a zip")], "file_name string, content binary")
+    with pytest.raises(PySparkException, match="legacy binary .xls"):
+        files.load_transactions(df).collect()
