@@ -32,8 +32,9 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw line cleaning drops, with the first rule it fails."""
-    return cleaning.rejected_lines(tables.invoice_lines(spark, data_dir))
+    """Every raw line cleaning drops, with the first rule it fails, stored as table ``rejected_lines``."""
+    from shopvalue.plans.storage import replace_table
+    return replace_table(cleaning.rejected_lines(tables.invoice_lines(spark, data_dir)), "rejected_lines")
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,8 +238,16 @@ MODELLED_COLUMNS = ["CustomerID", "Recency", "Frequency", "Monetary", "CLV_actua
 
 
 def train_clv_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RFM plus target and predictions for every modelled customer."""
-    return clv_training(spark, data_dir).customers.select(*MODELLED_COLUMNS)
+    """RFM plus target and predictions for every modelled customer; logs the
+    coefficients, scaling bounds and holdout metrics."""
+    import logging
+    training = clv_training(spark, data_dir)
+    m = training.metrics.first()
+    logging.getLogger("shopvalue").info(
+        "value model: intercept %.6f, coefficients %s, bounds %s; holdout MAE %s, MSE %s, R2 %s",
+        training.model.intercept, training.model.coefficients, training.scaler.bounds, m["mae"], m["mse"], m["r2"],
+    )
+    return training.customers.select(*MODELLED_COLUMNS)
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
