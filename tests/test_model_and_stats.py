@@ -111,3 +111,20 @@ def test_correlation_constant_column_is_null(spark):
     assert r[("CLV_predicted", "Recency")] is None and r[("CLV_predicted", "CLV_predicted")] is None
     assert r[("Recency", "F_score")] == pytest.approx(-1.0)
     assert all(v is None or -1 <= v <= 1 for v in r.values())
+
+
+def test_top_customers_ties_by_id_text(spark):
+    from shopvalue.operators import charts
+
+    ids = [str(i) for i in range(1, 12)]  # '1', '10', '11', '2', ... in text order
+    scored = spark.createDataFrame([(c, 500.0, "VIP") for c in ids], "CustomerID string, CLV_predicted double, Segment string")
+    got = [r.CustomerID for r in charts.top_customers(scored).collect()]
+    assert got == sorted(ids)[:10]
+
+
+def test_constant_feature_scales_to_zero(spark):
+    df = spark.createDataFrame([(str(i), 7, i, Decimal(1)) for i in range(5)], RFM_DDL)
+    scaler = model.MinMaxScaler.fit(df, ["Recency", "Frequency"])
+    rows = scaler.transform(df).orderBy("Frequency").collect()
+    assert [r.Recency_scaled for r in rows] == [0.0] * 5
+    assert [r.Frequency_scaled for r in rows] == [0.0, 0.25, 0.5, 0.75, 1.0]
