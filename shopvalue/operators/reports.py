@@ -84,14 +84,24 @@ def monthly_revenue(tx: DataFrame) -> DataFrame:
 
 
 def monthly_active_customers(tx: DataFrame) -> DataFrame:
-    """Per dated month: distinct customers, distinct invoices and revenue."""
-    return (
+    """Per dated month: distinct customers, distinct invoices and revenue.
+
+    Lines are first reduced to one row per (month, customer, invoice) with
+    partial aggregation; the two distinct counts then run over those rows,
+    so the expansion Spark uses for several distinct aggregates never sees
+    individual lines.
+    """
+    per_invoice = (
         with_month(tx.where(F.col("InvoiceDate").isNotNull()))
-        .groupBy("month")
+        .groupBy("month", "CustomerID", "InvoiceNo")
+        .agg(F.sum("TotalPrice").alias("_revenue"))
+    )
+    return (
+        per_invoice.groupBy("month")
         .agg(
             F.count_distinct("CustomerID").alias("active_customers"),
             F.count_distinct("InvoiceNo").alias("invoices"),
-            round_money(F.sum("TotalPrice")).alias("revenue"),
+            round_money(F.sum("_revenue")).alias("revenue"),
         )
         .orderBy("month")
     )
