@@ -16,6 +16,8 @@ import inspect
 import logging
 import sys
 
+from pyspark.sql import DataFrame
+
 from shopvalue import jobs
 from shopvalue.session import build_session
 
@@ -26,8 +28,9 @@ def available_jobs() -> dict:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ != jobs.__name__ or name.startswith("_"):
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params == ["spark", "data_dir"]:
+        sig = inspect.signature(fn)
+        returns = sig.return_annotation
+        if list(sig.parameters) == ["spark", "data_dir"] and returns in ("DataFrame", DataFrame):
             found[name] = fn
     return found
 

@@ -33,3 +33,21 @@ def test_ranked_jobs_have_no_global_window(spark, small_dir):
 def test_customer_aggregate_is_two_level(spark, small_dir):
     text = plan_of(jobs.rfm(spark, small_dir))
     assert "hashpartitioning(CustomerID" in text and "InvoiceNo" in text
+
+
+FILE_READERS = {"read_invoice_csv", "load_transactions", "rfm_full_history", "full_history_lines"}
+
+
+def test_no_job_has_a_global_window_cartesian_product_or_row_udf(spark, small_dir):
+    from shopvalue.__main__ import available_jobs
+
+    for name, job in sorted(available_jobs().items()):
+        text = plan_of(job(spark, small_dir))
+        assert "Window" not in text, name
+        assert "CartesianProduct" not in text, name
+        assert "BatchEvalPython" not in text, name
+        if name not in FILE_READERS:
+            assert "MapInArrow" not in text and "ArrowEvalPython" not in text, name
+        for line in text.splitlines():
+            if "BroadcastNestedLoopJoin" in line:
+                assert "BuildRight" in line or "BuildLeft" in line, name
