@@ -47,10 +47,12 @@ def global_rank(
     buckets = _num_buckets(df, num_buckets)
     # Range sampling reads the input once and the shuffle once more: keep it
     # while the numbered rows are written, then release it.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    already_cached = df.storageLevel != StorageLevel.NONE
+    source = df if already_cached else df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = source.repartitionByRange(buckets, *order_by).sortWithinPartitions(*order_by)
     tagged = checkpoint(ranged.withColumn(_POS, F.monotonically_increasing_id()))
-    source.unpersist()
+    if not already_cached:  # release only what was cached here
+        source.unpersist()
     bucket = F.shiftright(F.col(_POS), _LOCAL_BITS)
     local = F.col(_POS).bitwiseAND((1 << _LOCAL_BITS) - 1)
 
