@@ -112,8 +112,9 @@ def reference_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency (elapsed days), frequency and spend per customer."""
-    return rfm_ops.rfm(clean_lines(spark, data_dir))
+    """Recency (elapsed days), frequency and spend per customer, kept for the later stages."""
+    from pyspark import StorageLevel
+    return rfm_ops.rfm(clean_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def rfm_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
