@@ -23,3 +23,23 @@ def invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """A scored-customer export delivered by an earlier run."""
     return read_table(spark, data_dir, "segment_export")
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Expose the stored tables and the clean lines to ``spark.sql``.
+
+    Registers temporary views ``invoice_lines``, ``invoice_files``,
+    ``segment_export`` and ``clean_transactions`` (the cleaned lines,
+    computed on read) and returns their names.
+    """
+    from shopvalue.operators.cleaning import clean_transactions
+
+    views = {
+        "invoice_lines": invoice_lines(spark, data_dir),
+        "invoice_files": invoice_files(spark, data_dir),
+        "segment_export": segment_export(spark, data_dir),
+    }
+    views["clean_transactions"] = clean_transactions(views["invoice_lines"])
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)

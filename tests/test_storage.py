@@ -80,3 +80,12 @@ def test_replace_table_survives_a_forgotten_catalog(spark):
     spark.sql("DROP TABLE transactions_forgotten")  # an external table: files are kept
     again = storage.replace_table(tx, "transactions_forgotten")
     assert again.count() == 3
+
+
+def test_views_answer_sql(spark, small_dir):
+    from shopvalue import tables
+
+    names = tables.register_views(spark, small_dir)
+    assert "clean_transactions" in names
+    n = spark.sql("SELECT count(*) FROM clean_transactions").first()[0]
+    assert n == cleaning.clean_transactions(tables.invoice_lines(spark, small_dir)).count()
