@@ -7,8 +7,7 @@ last columns, so a value shared by a third of all rows still spreads over
 many ranges), sorted within each range, numbered locally, and shifted by the
 sizes of the ranges before them.  The sampled ranges are not repeatable, so
 the numbered rows are materialised once (Parquet in the checkpoint folder)
-before they are read twice.  Only one
-count per range reaches the driver.
+before they are read twice.  Only one count per range reaches the driver.
 """
 
 from __future__ import annotations
