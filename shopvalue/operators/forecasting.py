@@ -149,3 +149,61 @@ def model_retrain_search(customers: DataFrame, goal_r2: float = 0.8, test_size:
     return customers.sparkSession.createDataFrame(
         rows, "step int, variant string, n_features int, mae double, mse double, r2 double, reached_goal boolean"
     )
+
+
+def _future_sql() -> str:
+    from shopvalue.operators.cleaning import CLEAN_LINES_SQL
+
+    cutoff = f"TIMESTAMP '{DEFAULT_CUTOFF:%Y-%m-%d %H:%M:%S}'"
+    return f"""
+WITH clean AS ({CLEAN_LINES_SQL}),
+before AS (SELECT * FROM clean WHERE InvoiceDate < {cutoff}),
+g AS (SELECT max(InvoiceDate) AS g FROM before),
+rfm AS (
+  SELECT CustomerID,
+         CAST(floor((epoch((SELECT g FROM g)) - epoch(max(InvoiceDate))) / 86400) + 1 AS BIGINT) AS Recency,
+         CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS Frequency,
+         CAST(sum(TotalPrice) AS DECIMAL(38,4)) AS Monetary
+  FROM before GROUP BY CustomerID
+),
+future AS (SELECT CustomerID, sum(TotalPrice) AS fs FROM clean WHERE InvoiceDate >= {cutoff} GROUP BY CustomerID),
+base AS (
+  SELECT r.*, CAST(coalesce(f.fs, 0) AS DECIMAL(38,4)) AS future_spend,
+         ln(1 + CAST(coalesce(f.fs, 0) AS DOUBLE)) AS y, CAST(r.Monetary AS DOUBLE) AS m
+  FROM rfm r LEFT JOIN future f USING (CustomerID) WHERE r.Recency IS NOT NULL
+),
+b AS (SELECT min(Recency) r0, max(Recency) r1, min(Frequency) f0, max(Frequency) f1, min(m) m0, max(m) m1,
+             count(*) AS n FROM base),
+feat AS (
+  SELECT base.*,
+         CASE WHEN r1 = r0 THEN 0.0 ELSE (Recency - r0) / CAST(r1 - r0 AS DOUBLE) END AS x1,
+         CASE WHEN f1 = f0 THEN 0.0 ELSE (Frequency - f0) / CAST(f1 - f0 AS DOUBLE) END AS x2,
+         CASE WHEN m1 = m0 THEN 0.0 ELSE (m - m0) / (m1 - m0) END AS x3,
+         row_number() OVER (ORDER BY md5('42:' || CustomerID), CustomerID) <= ceil(0.2 * n) AS is_test
+  FROM base CROSS JOIN b
+),
+mom AS (
+  SELECT avg(x1) m1, avg(x2) m2, avg(x3) m3, avg(y) my,
+         var_samp(x1) a, covar_samp(x1, x2) bb, covar_samp(x1, x3) c, var_samp(x2) d, covar_samp(x2, x3) e,
+         var_samp(x3) f, covar_samp(x1, y) s1, covar_samp(x2, y) s2, covar_samp(x3, y) s3
+  FROM feat WHERE NOT is_test
+),
+inv AS (
+  SELECT *, a * (d * f - e * e) - bb * (bb * f - c * e) + c * (bb * e - c * d) AS det FROM mom
+),
+coef AS (
+  SELECT ((d * f - e * e) * s1 + (c * e - bb * f) * s2 + (bb * e - c * d) * s3) / det AS k1,
+         ((c * e - bb * f) * s1 + (a * f - c * c) * s2 + (bb * c - a * e) * s3) / det AS k2,
+         ((bb * e - c * d) * s1 + (bb * c - a * e) * s2 + (a * d - bb * bb) * s3) / det AS k3,
+         m1, m2, m3, my
+  FROM inv
+),
+model AS (SELECT my - k1 * m1 - k2 * m2 - k3 * m3 AS k0, k1, k2, k3 FROM coef)
+SELECT CustomerID, Recency, Frequency, Monetary, future_spend,
+       k0 + k1 * x1 + k2 * x2 + k3 * x3 AS CLV_predicted_log,
+       greatest(exp(k0 + k1 * x1 + k2 * x2 + k3 * x3) - 1, 0.0) AS CLV_predicted
+FROM feat CROSS JOIN model
+"""
+
+
+FUTURE_CLV_MODEL_SQL = _future_sql()

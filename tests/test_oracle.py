@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from shopvalue import jobs
-from shopvalue.operators import cleaning, kpis, model, reports, rfm, scoring, statistics
+from shopvalue.operators import cleaning, forecasting, kpis, model, reports, rfm, scoring, statistics
 from shopvalue.plans import batch, storage
 from shopvalue.sources import segments
 
@@ -53,6 +53,7 @@ CASES = {
     "refresh_customer_segments": batch.REFRESH_CUSTOMER_SEGMENTS_SQL,
     "store_transactions": storage.STORE_TRANSACTIONS_SQL,
     "rfm_incremental_merge": rfm.RFM_SQL,
+    "future_clv_model": forecasting.FUTURE_CLV_MODEL_SQL,
 }
 
 ORDERED = {"top_customers", "top_countries", "monthly_revenue", "rfm_calendar", "rfm_midnight", "segment_distribution",
