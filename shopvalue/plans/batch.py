@@ -141,3 +141,20 @@ def _refresh_sql() -> str:
 
 
 REFRESH_CUSTOMER_SEGMENTS_SQL = _refresh_sql()
+
+
+def _chart_counts_sql() -> str:
+    from shopvalue.operators.scoring import _scores_sql
+
+    return _scores_sql(
+        "SELECT * FROM (VALUES ('rfm_histograms', 120)) t(chart, n_rows) "
+        "UNION ALL SELECT 'segment_share', count(DISTINCT Segment) FROM segmented "
+        "UNION ALL SELECT 'actual_vs_predicted', CAST(ceil(0.2 * count(*)) AS BIGINT) FROM segmented "
+        "UNION ALL SELECT 'correlation_matrix', 49 "
+        "UNION ALL SELECT 'top_customers', least(10, count(*)) FROM segmented"
+    )
+
+
+# Row counts of the five chart tables (three metrics x 40 bins, one row per
+# segment, the holdout fifth, 7 x 7 correlations, ten top customers).
+CHART_DATA_EXPORT_SQL = _chart_counts_sql()

@@ -54,6 +54,7 @@ CASES = {
     "store_transactions": storage.STORE_TRANSACTIONS_SQL,
     "rfm_incremental_merge": rfm.RFM_SQL,
     "future_clv_model": forecasting.FUTURE_CLV_MODEL_SQL,
+    "chart_data_export": batch.CHART_DATA_EXPORT_SQL,
 }
 
 ORDERED = {"top_customers", "top_countries", "monthly_revenue", "rfm_calendar", "rfm_midnight", "segment_distribution",
