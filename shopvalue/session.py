@@ -62,7 +62,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """
     path = run_folder(df.sparkSession, "materialized")
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    remove_on_exit(df.sparkSession, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_on_exit(spark: SparkSession, path: str) -> None:
+    """Have Spark's driver delete a folder that this run wrote when it ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
 
 
 def run_folder(spark: SparkSession, kind: str) -> str:
