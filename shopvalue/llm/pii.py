@@ -28,7 +28,8 @@ from shopvalue.llm.tagger import PAD, WINDOW, Tagger, char_classes
 from shopvalue.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_DOCUMENTS = 400  # documents with digits that the tagger learns from
+SAMPLE_DOCUMENTS = 400  # documents with digits that the tagger learns from,
+SAMPLE_CHARS = 20_000  # and how much of each
 Span = tuple[int, int]
 
 _HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -132,8 +133,10 @@ def labelled_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.nd
 def train_tagger(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, steps: int = 250) -> Tagger | None:
     """Fit the tagger to at most ``max_documents`` documents that hold digits,
     chosen by a hash of their id.  None if they hold no personal data."""
-    some = docs.where(F.col("text").rlike("[0-9]")).select(F.substring("text", 1, 50_000).alias("text"), "doc_id")
-    rows = some.orderBy(F.xxhash64("doc_id"), "text").limit(max_documents).collect()
+    some = docs.where(F.col("text").rlike("[0-9]")).select("doc_id", "text")
+    ids = [r[0] for r in some.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_documents).collect()]
+    chosen = some.where(F.col("doc_id").isin(ids)).select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "doc_id")
+    rows = chosen.orderBy("doc_id", "text").limit(max_documents).collect()
     x, y = labelled_windows([r["text"] for r in rows])
     if not y.any():
         return None
