@@ -6,7 +6,7 @@ data, so texts are first cut by content: consecutive windows whose smallest
 inner hash is the same form a *stretch*, and equal windows always lie in
 stretches with the same hash.
 
-1. Texts are stored in blocks of a few megabytes, bucketed by block number, so
+1. Texts are stored in blocks of two megabytes, bucketed by block number, so
    that later joins on it don't move them.
 2. The hashes of each block's stretches are dealt out by value to find those
    that several documents hold.
@@ -38,7 +38,7 @@ from shopvalue.session import remove_on_exit, warehouse_dir
 from shopvalue.tables import read_table
 
 LENGTH = 50
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 _INNER = 16  # bytes hashed to cut texts; a window holds length - 15 of these hashes
 _NO_ID = np.iinfo(np.int64).max
 
