@@ -87,7 +87,8 @@ def cut_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Stretch
     inside = np.flatnonzero(np.arange(length, length + count) <= offsets[doc + 1])
     run = starts_of_runs(least[inside], doc[inside])
     first, last = inside[run], inside[np.append(run[1:], len(inside)) - 1] if len(run) else run
-    return Stretches(first, last + length, doc[first], least[first])
+    key = mix(least[first] ^ np.uint64(2**63))  # smallest values crowd together; spread them again
+    return Stretches(first, last + length, doc[first], key)
 
 
 def _columns(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
