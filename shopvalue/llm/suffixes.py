@@ -27,12 +27,14 @@ def _is_smaller(text: np.ndarray) -> np.ndarray:
 
 def _place(before: np.ndarray, text: np.ndarray, buckets: list[list[np.ndarray]]) -> None:
     """Append suffixes to the buckets of their first bytes, in the given order."""
+    if not len(before):
+        return
     first = text[before]
     order = np.argsort(first, kind="stable")
     before, first = before[order], first[order]
-    begin = starts_of_runs(first)
-    for value, part in zip(first[begin].tolist(), np.split(before, begin[1:]), strict=False):
-        buckets[value].append(part)
+    begin = [0, *(np.flatnonzero(first[1:] != first[:-1]) + 1).tolist(), len(first)]
+    for start, end in zip(begin[:-1], begin[1:], strict=True):
+        buckets[first[start]].append(before[start:end])
 
 
 def _sweep(text: np.ndarray, wanted: np.ndarray, seeds: list[list[np.ndarray]], buckets: list[list[np.ndarray]], order: range) -> None:
@@ -40,11 +42,12 @@ def _sweep(text: np.ndarray, wanted: np.ndarray, seeds: list[list[np.ndarray]],
     for value in order:
         done = 0
         while done < len(buckets[value]):  # a bucket may add to itself
-            members = buckets[value][done]
-            done += 1
+            members = np.concatenate(buckets[value][done:])
+            done = len(buckets[value])
             before = members[members > 0] - 1
             _place(before[wanted[before]], text, buckets)
-        for members in seeds[value]:
+        if seeds[value]:
+            members = np.concatenate(seeds[value])
             before = members[members > 0] - 1
             _place(before[wanted[before]], text, buckets)
 
