@@ -131,9 +131,9 @@ def near_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             break
         finer, splits = {}, {}
         for table, mask in masks.items():
-            splits[table] = {}
-            for sub in covering_masks(max_bits, ~mask & (2**64 - 1)):
-                finer[len(finer)] = splits[table][len(finer)] = mask | sub
+            subs = covering_masks(max_bits, ~mask & (2**64 - 1))
+            splits[table] = {len(finer) + i: mask | sub for i, sub in enumerate(subs)}
+            finer |= splits[table]
         crowded = spread.join(large.select("table", "key"), ["table", "key"]).select("fingerprint", "table")
         parts = [crowded.where(F.col("table") == t).select("fingerprint", _under(s).alias("t")) for t, s in splits.items()]
         spread = parts[0]
