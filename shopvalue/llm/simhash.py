@@ -113,8 +113,8 @@ def near_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         for batch in batches:
             links = []
             for members in batch.column("members"):
-                links += _spanning_links(members.values.to_numpy(), max_bits)
-            a, b = np.array(links, np.int64).reshape(-1, 2).T
+                links += _spanning_links(members.values.to_numpy().view(np.uint64), max_bits)  # counting bits needs unsigned
+            a, b = np.array(links, np.uint64).view(np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     masks = dict(enumerate(covering_masks(max_bits)))
