@@ -98,25 +98,6 @@ def parse_invoice_date(text="InvoiceDate") -> Column:
     return F.coalesce(iso, us)
 
 
-def parse_invoice_date_strict(text="InvoiceDate", kept: Column | None = None) -> Column:
-    """As :func:`parse_invoice_date`, but unreadable non-null text fails the job.
-
-    ``kept`` is the condition of the lines that must parse.  It is part of the
-    error test itself, because the optimizer may evaluate a later predicate on
-    the parsed date before the cleaning filter; a dropped line then yields
-    null instead of failing.
-    """
-    t = _col(text)
-    parsed = parse_invoice_date(t)
-    bad = t.isNotNull() & parsed.isNull()
-    if kept is not None:
-        bad = bad & kept
-    return F.when(
-        bad,
-        F.raise_error(F.concat(F.lit("unreadable InvoiceDate text on a kept line: '"), t, F.lit("'"))),
-    ).otherwise(parsed)
-
-
 def checked_invoice_date(text="InvoiceDate", parsed="_parsed_date", kept: Column | None = None) -> Column:
     """The already parsed date, failing the job where non-null text did not parse.
 

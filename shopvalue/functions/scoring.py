@@ -8,22 +8,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def rank_quintile_score(rank, n) -> Column:
-    """Quintile score of ordinal rank k (1..n): max(1, ceil(5(k - 1) / (n - 1))).
-
-    Computed in integers: ceil(a / b) = (a + b - 1) div b for a >= 0, b > 0.
-    This is the score pandas' ``qcut`` of a ``rank(method="first")`` gives,
-    which differs from ``ntile(5)`` (for n = 7: 1,1,2,3,4,5,5 vs 1,1,2,2,3,4,5).
-    """
-    k = _col(rank).cast("long")
-    m = _col(n).cast("long")
-    num = F.lit(5).cast("long") * (k - 1) + m - 2
-    den = m - 1
-    # exact integer division: num - pmod(num, den) is a multiple of den
-    quotient = ((num - F.pmod(num, den)) / den).cast("long")
-    return F.greatest(F.lit(1).cast("long"), quotient).cast("int")
-
-
 def segment_rule(r="R_score", f="F_score", m="M_score") -> Column:
     """The first matching segment rule; comparisons with null do not match.
 

@@ -374,9 +374,13 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- stored tables, exports and the batch run ---------------------------------
 
 def output_dir(spark: SparkSession) -> str:
-    """Where file outputs go: a folder of the session's (shared) warehouse."""
+    """A new folder of the (shared) warehouse for the file outputs of one run.
+
+    Each run has its own, so runs at the same time don't overwrite each other.
+    """
+    import uuid
     from shopvalue.session import warehouse_dir
-    return f"{warehouse_dir(spark)}/shopvalue"
+    return f"{warehouse_dir(spark)}/shopvalue/run-{uuid.uuid4().hex}"
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,9 +450,9 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     import logging
     from shopvalue.sources.files import load_summary, load_transactions as load
     summary = load_summary(load(tables.invoice_files(spark, data_dir)))
-    row = summary.first()
+    row = summary.first()  # the files are parsed once; the result is this row
     logging.getLogger("shopvalue").info("raw rows %d, columns %s", row["raw_rows"], row["column_names"])
-    return summary
+    return spark.createDataFrame([row], summary.schema)
 
 
 def full_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -490,7 +494,7 @@ def rfm_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     from shopvalue.functions.cleaning import ntz_literal
     from shopvalue.operators.forecasting import DEFAULT_CUTOFF
     from shopvalue.operators.incremental import RfmState, build_state, merge_state, rfm_from_state
-    from shopvalue.plans.storage import replace_table, snapshot
+    from shopvalue.plans.storage import replace_table
     tx = clean_lines(spark, data_dir)
     cutoff = ntz_literal(DEFAULT_CUTOFF)
     first = tx.where(F.col("InvoiceDate") < cutoff)
@@ -498,8 +502,7 @@ def rfm_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     state = build_state(first)
     stored = RfmState(replace_table(state.customers, "rfm_state_customers"),
                       replace_table(state.invoices, "rfm_state_invoices"))
-    merged = merge_state(stored, second)
-    merged = RfmState(snapshot(merged.customers), snapshot(merged.invoices))
+    merged = merge_state(stored, second)  # reads the stored version, which replacing leaves in place
     stored = RfmState(replace_table(merged.customers, "rfm_state_customers"),
                       replace_table(merged.invoices, "rfm_state_invoices"))
     return rfm_from_state(stored)
@@ -521,3 +524,45 @@ def model_retrain_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value-model variants tried until holdout R² reaches the goal."""
     from shopvalue.operators.forecasting import model_retrain_search as search
     return search(modelled_customers(spark, data_dir))
+
+
+# -- history and reports of a run ----------------------------------------------
+
+def cancelled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled lines with the sale each one reverses."""
+    from shopvalue.operators.history import cancelled_sales as trace
+    return trace(tables.invoice_lines(spark, data_dir), clean_lines(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers still buying in the months after their first purchase."""
+    from shopvalue.operators.history import cohort_retention as retention
+    return retention(clean_lines(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products to offer each customer, most valuable customers first."""
+    from shopvalue.operators.history import product_recommendations as recommend
+    return recommend(clean_lines(spark, data_dir), basket_rules(spark, data_dir), train_clv_model(spark, data_dir))
+
+
+def batch_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of one batch run, stored as table ``batch_run_report``;
+    the RFM summary is stored beside it as ``rfm_summary``."""
+    from shopvalue.operators.statistics import rfm_summary as summary
+    from shopvalue.plans.batch import clv_batch_run as run, run_figures
+    from shopvalue.plans.storage import replace_table
+    result = run(tables.invoice_lines(spark, data_dir), output_dir(spark))
+    replace_table(summary(rfm_ops.modelled_customers(result.rfm)), "rfm_summary")
+    return replace_table(run_figures(result), "batch_run_report")
+
+
+def build_report_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create and fill both dashboard tables; describe every column they hold."""
+    from shopvalue.plans.batch import clv_batch_run as run
+    from shopvalue.plans.storage import create_tables, describe_columns, replace_table
+    from shopvalue.sources.segments import to_stored_columns
+    create_tables(spark)
+    result = run(tables.invoice_lines(spark, data_dir), output_dir(spark))
+    segments = replace_table(to_stored_columns(result.scored), "customer_segments")
+    return describe_columns({"transactions": result.transactions, "customer_segments": segments})

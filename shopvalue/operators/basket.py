@@ -13,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopvalue.session import checkpoint
+
 
 def baskets(tx: DataFrame) -> DataFrame:
     """One row per distinct non-null invoice: the set of its distinct stock codes."""
@@ -30,7 +32,7 @@ def frequent_itemsets(tx: DataFrame, min_support: float = 0.02, num_partitions:
     ``freq >= min_support * N`` is applied afterwards, so no set on the
     boundary is lost to floating-point rounding of the count threshold.
     """
-    b = baskets(tx).persist()
+    b = checkpoint(baskets(tx))
     n = b.count()
     fp = FPGrowth(itemsCol="items", minSupport=max(min_support * (1 - 1e-9), 0.0), minConfidence=1.0)
     if num_partitions:

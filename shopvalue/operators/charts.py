@@ -19,7 +19,8 @@ def segment_share(segmented: DataFrame) -> DataFrame:
         .select(
             "Segment",
             "n",
-            F.round((F.col("n") * 100).cast("decimal(38,0)") / F.col("_total"), 1).cast("double").alias("pct"),
+            # tenths of a percent, rounded once, in whole numbers
+            (F.expr("(2000 * n + _total) div (2 * _total)") / 10).alias("pct"),
         )
         .orderBy(F.desc("n"), F.asc("Segment"))
     )

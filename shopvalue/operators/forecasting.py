@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shopvalue.functions.cleaning import ntz_literal
 from shopvalue.operators.model import MinMaxScaler, add_test_flag, fit_least_squares, regression_metrics, to_currency
 from shopvalue.operators.rfm import modelled_customers, rfm
+from shopvalue.session import checkpoint
 from shopvalue.schemas import MONETARY_TYPE
 
 log = logging.getLogger("shopvalue")
@@ -54,8 +55,9 @@ def future_clv_model(tx: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF, test_s
     base = customers_with_outcome(tx, cutoff).withColumn(
         "_y", F.log1p(F.col("future_spend").cast("double"))
     ).withColumn("_m", F.col("Monetary").cast("double"))
+    base = checkpoint(base)  # several passes follow; stored, they need no cache to release
     scaler = MinMaxScaler.fit(base, ["Recency", "Frequency", "_m"])
-    flagged = add_test_flag(scaler.transform(base), test_size, seed).persist()
+    flagged = add_test_flag(scaler.transform(base), test_size, seed, n=scaler.n_rows)
     features = ["Recency_scaled", "Frequency_scaled", "_m_scaled"]
     model = fit_least_squares(flagged.where(~F.col("is_test")), features, "_y")
     scored = flagged.withColumn("CLV_predicted_log", model.predict()).withColumn(
@@ -82,9 +84,9 @@ def churn_prediction(tx: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF, test_s
     base = customers_with_outcome(tx, cutoff).withColumn(
         "churned", (F.col("future_spend") == 0).cast("int")
     ).withColumn("_m", F.col("Monetary").cast("double"))
+    base = checkpoint(base)
     scaler = MinMaxScaler.fit(base, ["Recency", "Frequency", "_m"])
-    flagged = add_test_flag(scaler.transform(base), test_size, seed)
-    flagged = flagged.persist()
+    flagged = add_test_flag(scaler.transform(base), test_size, seed, n=scaler.n_rows)
     assembled = VectorAssembler(
         inputCols=["Recency_scaled", "Frequency_scaled", "_m_scaled"], outputCol="_features"
     ).transform(flagged)
@@ -134,7 +136,7 @@ def model_retrain_search(customers: DataFrame, goal_r2: float = 0.8, test_size:
     """
     base = customers.withColumn("CLV_actual", F.log1p(F.col("Monetary").cast("double")))
     scaler = MinMaxScaler.fit(base, ["Recency", "Frequency"])
-    flagged = add_test_flag(scaler.transform(base), test_size, seed).persist()
+    flagged = add_test_flag(scaler.transform(base), test_size, seed, n=scaler.n_rows).persist()
     rows = []
     for step, (name, exprs) in enumerate(RETRAIN_VARIANTS, start=1):
         feats = flagged.withColumns({k: F.expr(v).cast("double") for k, v in exprs.items()})
@@ -146,6 +148,7 @@ def model_retrain_search(customers: DataFrame, goal_r2: float = 0.8, test_size:
         log.info("retrain step %d (%s): R2 %s", step, name, m["r2"])
         if reached:
             break
+    flagged.unpersist()
     return customers.sparkSession.createDataFrame(
         rows, "step int, variant string, n_features int, mae double, mse double, r2 double, reached_goal boolean"
     )

@@ -61,7 +61,8 @@ def merge_state(state: RfmState, new_tx: DataFrame) -> RfmState:
         (F.coalesce("Monetary", F.lit(0)) + F.coalesce("_d_spend", F.lit(0))).cast(MONETARY_TYPE).alias("Monetary"),
     )
     new_invoices = inv.where(F.col("InvoiceNo").isNotNull()).select("CustomerID", "InvoiceNo")
-    invoices = state.invoices.unionByName(new_invoices).distinct()
+    unseen = new_invoices.join(state.invoices, ["CustomerID", "InvoiceNo"], "left_anti")
+    invoices = state.invoices.unionByName(unseen)
     return RfmState(merged, invoices)
 
 

@@ -12,9 +12,8 @@ before they are read twice.  Only one count per range reaches the driver.
 
 from __future__ import annotations
 
-import math
+from decimal import Decimal
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,12 +25,6 @@ _BUCKET = "_rank_bucket"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def _num_buckets(df: DataFrame, num_buckets: int | None) -> int:
-    if num_buckets:
-        return int(num_buckets)
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def global_rank(
     df: DataFrame,
     order_by: list[Column],
@@ -44,15 +37,9 @@ def global_rank(
     with a unique key).  Returns the ranked frame, with every input column and
     ``rank_col``, and n.
     """
-    buckets = _num_buckets(df, num_buckets)
-    # Range sampling reads the input once and the shuffle once more: keep it
-    # while the numbered rows are written, then release it.
-    already_cached = df.storageLevel != StorageLevel.NONE
-    source = df if already_cached else df.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = source.repartitionByRange(buckets, *order_by).sortWithinPartitions(*order_by)
-    tagged = checkpoint(ranged.withColumn(_POS, F.monotonically_increasing_id()))
-    if not already_cached:  # release only what was cached here
-        source.unpersist()
+    # without a number, adaptive execution sizes the ranges to the data
+    ranged = df.repartitionByRange(num_buckets, *order_by) if num_buckets else df.repartitionByRange(*order_by)
+    tagged = checkpoint(ranged.sortWithinPartitions(*order_by).withColumn(_POS, F.monotonically_increasing_id()))
     bucket = F.shiftright(F.col(_POS), _LOCAL_BITS)
     local = F.col(_POS).bitwiseAND((1 << _LOCAL_BITS) - 1)
 
@@ -70,42 +57,47 @@ def global_rank(
 
     ranked = (
         tagged.withColumn(_BUCKET, bucket)
-        .join(F.broadcast(offset_df), _BUCKET)  # one row per range: bounded by `buckets`
+        .join(F.broadcast(offset_df), _BUCKET)  # one row per range
         .withColumn(rank_col, F.col("_rank_offset") + local + 1)
         .drop(_POS, _BUCKET, "_rank_offset")
     )
     return ranked, running
 
 
-def _interpolate(lo: float, hi: float, frac: float) -> float:
-    if frac == 0 or lo == hi:
-        return lo
-    return lo + (hi - lo) * frac
+def values_at_ranks(df: DataFrame, value: str, tiebreak: str, positions) -> tuple[dict[int, tuple], int]:
+    """The (value, tiebreak) pairs at the ranks that ``positions(n)`` names, and n.
 
+    Only these two columns are sorted, and only the named rows reach the driver.
+    """
+    pairs = df.where(F.col(value).isNotNull()).select(value, tiebreak)
+    ranked, n = global_rank(pairs, [F.asc(value), F.asc(tiebreak)], "_rank")
+    wanted = sorted(set(positions(n))) if n else []
+    rows = ranked.where(F.col("_rank").isin(wanted)).select("_rank", value, tiebreak).collect() if wanted else []
+    return {r[0]: (r[1], r[2]) for r in rows}, n
 
-def exact_quantiles(
-    df: DataFrame, value: str, probs: list[float], tiebreak: str | None = None
-) -> dict[float, float | None]:
-    """Exact quantiles of ``value``, interpolated linearly at position p(n - 1).
 
-    Uses :func:`global_rank`, so no task holds all distinct values; only the
-    two neighbouring order statistics of each quantile reach the driver.
+def exact_quantiles(df: DataFrame, value: str, probs: list[float], tiebreak: str) -> dict[float, Decimal | float | None]:
+    """Exact quantiles of a numeric column, interpolated linearly at position p(n - 1).
+
+    The interpolation is done in decimals, so a quantile halfway between two
+    values is exactly that; quantiles of a decimal column are returned as such.
     """
-    vals = df.where(F.col(value).isNotNull())
-    cols = [F.col(value)] + ([F.col(tiebreak)] if tiebreak else [])
-    ranked, n = global_rank(vals.select(*[c for c in [value, tiebreak] if c]), cols, "_q_rank")
-    if n == 0:
-        return {p: None for p in probs}
-    wanted = {}
+    def neighbours(n: int) -> list[int]:
+        return [int(Decimal(str(p)) * (n - 1)) + 1 + i for p in probs for i in (0, 1) if int(Decimal(str(p)) * (n - 1)) + i < n]
+
+    found, n = values_at_ranks(df, value, tiebreak, neighbours)
+    out: dict[float, Decimal | float | None] = {}
     for p in probs:
-        pos = p * (n - 1)
-        wanted[p] = (math.floor(pos), math.ceil(pos), pos - math.floor(pos))
-    needed = sorted({i + 1 for lo, hi, _ in wanted.values() for i in (lo, hi)})
-    found = {
-        r[0]: float(r[1])
-        for r in ranked.where(F.col("_q_rank").isin(needed)).select("_q_rank", value).collect()
-    }
-    return {p: _interpolate(found[lo + 1], found[hi + 1], frac) for p, (lo, hi, frac) in wanted.items()}
+        if not n:
+            out[p] = None
+            continue
+        place = Decimal(str(p)) * (n - 1)
+        kind = type(found[int(place) + 1][0])
+        low = Decimal(str(found[int(place) + 1][0]))
+        high = Decimal(str(found[min(int(place) + 2, n)][0]))
+        exact = low + (high - low) * (place - int(place))
+        out[p] = exact if kind is Decimal else float(exact)
+    return out
 
 
 def kth_smallest_key(df: DataFrame, key: Column, k: int, step: int = 4, max_candidates: int = 50_000) -> str:

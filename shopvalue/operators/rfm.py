@@ -47,12 +47,12 @@ def recency_days(last, latest, mode: str = "elapsed"):
     """
     last, latest = F.col(last) if isinstance(last, str) else last, F.col(latest) if isinstance(latest, str) else latest
     if mode == "elapsed":
-        return F.timestamp_diff("DAY", last, latest) + 1
+        return F.extract(F.lit("DAY"), latest - last) + 1
     if mode == "calendar":
         return (F.datediff(F.to_date(latest), F.to_date(last)) + 1).cast("long")
     if mode == "midnight":
         midnight = F.date_add(F.to_date(latest), 1).cast("timestamp_ntz")
-        return F.timestamp_diff("DAY", last, midnight)
+        return F.extract(F.lit("DAY"), midnight - last)
     raise ValueError(f"unknown recency mode {mode!r}; expected one of {RECENCY_MODES}")
 
 

@@ -5,7 +5,7 @@
   recency, bounded by the number of days in the data's span) and are joined
   back as one broadcast row.
 * Frequency and spend are scored on their ordinal rank, ties broken by
-  customer id; the rank is the distributed :func:`global_rank`.
+  customer id; the four customers at the quintile borders decide it.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopvalue.functions.scoring import rank_quintile_score, segment_rule
+from shopvalue.functions.scoring import segment_rule
 from shopvalue.operators.rfm import RFM_CTES_SQL
-from shopvalue.operators.ranking import global_rank
+from shopvalue.operators.ranking import global_rank, values_at_ranks
 
 QUINTILE_EDGES = [0.2, 0.4, 0.6, 0.8]
 
@@ -61,17 +61,26 @@ def recency_score(customers: DataFrame) -> DataFrame:
     )
 
 
-def rank_score(customers: DataFrame, value: str, score_col: str, rank_col: str | None = None) -> DataFrame:
+def rank_score(customers: DataFrame, value: str, score_col: str) -> DataFrame:
     """Add a quintile score of the rank of ``value`` (ties by CustomerID).
 
-    Fails when there are fewer than two customers.
+    A customer's score is 1 plus the number of inner quintile borders before
+    them.  The border s of 4 is the customer at rank floor(s(n - 1) / 5) + 1,
+    so four keys decide all scores.  Fails when there are fewer than two
+    customers.
     """
-    tmp = rank_col or f"_{score_col}_rank"
-    ranked, n = global_rank(customers, [F.asc(value), F.asc("CustomerID")], tmp)
+    borders = range(1, 5)
+    found, n = values_at_ranks(customers, value, "CustomerID", lambda n: [s * (n - 1) // 5 + 1 for s in borders])
     if n < 2:
         raise ValueError(f"{score_col} needs at least two customers, got {n}")
-    out = ranked.withColumn(score_col, rank_quintile_score(tmp, F.lit(n)))
-    return out if rank_col else out.drop(tmp)
+    kind = dict(customers.dtypes)[value]
+    score = F.lit(1)
+    for s in borders:
+        border, customer = found[s * (n - 1) // 5 + 1]
+        border = F.lit(border).cast(kind)
+        after = (F.col(value) > border) | ((F.col(value) == border) & (F.col("CustomerID") > F.lit(customer)))
+        score = score + after.cast("int")
+    return customers.withColumn(score_col, score.cast("int"))
 
 
 def frequency_score(customers: DataFrame) -> DataFrame:
@@ -97,16 +106,13 @@ def add_segment(scored: DataFrame) -> DataFrame:
     ).withColumn("Segment", segment_rule())
 
 
-def segment_customers(customers: DataFrame, keep_ranks: bool = False) -> DataFrame:
+def segment_customers(customers: DataFrame) -> DataFrame:
     """Score modelled customers on R, F and M quintiles and assign segments.
 
-    Expects customers with non-null Recency; keeps every input column.  With
-    ``keep_ranks`` the ordinal ranks behind F_score and M_score are kept as
-    ``frequency_rank`` and ``monetary_rank`` for later order statistics.
+    Expects customers with non-null Recency; keeps every input column.
     """
-    with_f = rank_score(recency_score(customers), "Frequency", "F_score", "frequency_rank" if keep_ranks else None)
-    scored = rank_score(with_f, "Monetary", "M_score", "monetary_rank" if keep_ranks else None)
-    return add_segment(scored)
+    with_f = rank_score(recency_score(customers), "Frequency", "F_score")
+    return add_segment(rank_score(with_f, "Monetary", "M_score"))
 
 
 def assign_segment(export: DataFrame) -> DataFrame:
@@ -178,7 +184,7 @@ SEGMENT_CUSTOMERS_SQL = _scores_sql(
     "SELECT CustomerID, Recency, Frequency, Monetary, R_score, F_score, M_score, RFM_Score, Segment FROM segmented"
 )
 SEGMENT_SHARE_SQL = _scores_sql(
-    "SELECT Segment, count(*) AS n, CAST(round(100.0 * count(*) / (SELECT count(*) FROM segmented), 1) AS DOUBLE) AS pct "
+    "SELECT Segment, count(*) AS n, ((2000 * count(*) + (SELECT count(*) FROM segmented)) // (2 * (SELECT count(*) FROM segmented))) / 10 AS pct "
     "FROM segmented GROUP BY Segment ORDER BY n DESC, Segment"
 )
 

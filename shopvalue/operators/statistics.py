@@ -9,7 +9,7 @@ so its exact quantiles come from the distributed rank instead.
 
 from __future__ import annotations
 
-import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +28,7 @@ def metric_quantiles(customers: DataFrame, metric: str, probs: list[float]) -> l
     if metric in LOW_CARDINALITY:
         row = customers.agg(F.percentile(F.col(metric), F.array(*[F.lit(p) for p in probs]))).first()
         return list(row[0]) if row[0] is not None else [None] * len(probs)
-    found = exact_quantiles(customers.select(F.col(metric).cast("double").alias(metric), "CustomerID"),
-                            metric, probs, tiebreak="CustomerID")
+    found = exact_quantiles(customers, metric, probs, "CustomerID")
     return [found[p] for p in probs]
 
 
@@ -54,7 +53,8 @@ def _moments(customers: DataFrame) -> DataFrame:
 def _summary_rows(spark, moments_row, quantiles: dict[str, list]) -> DataFrame:
     rows = []
     for m in SUMMARY_METRICS:
-        q = quantiles[m]
+        # exact quantiles are rounded as decimals: half a cent has no double
+        q = [float(round(v, 2)) if isinstance(v, Decimal) else v for v in quantiles[m]]
         rows.append((m, moments_row[f"{m}_count"], moments_row[f"{m}_mean"], moments_row[f"{m}_std"],
                      moments_row[f"{m}_min"], q[0], q[1], q[2], moments_row[f"{m}_max"]))
     schema = ("metric string, count bigint, mean double, std double, min double, "
@@ -89,38 +89,9 @@ def approx_rfm_summary(customers: DataFrame, accuracy: int = 10_000) -> DataFram
     return _summary_rows(customers.sparkSession, row, quantiles)
 
 
-def quantiles_from_rank(ranked: DataFrame, value: str, rank: str, probs: list[float]) -> list[float | None]:
-    """Exact quantiles of ``value`` read off an existing ordinal rank 1..n of it.
-
-    Only the neighbouring order statistics of each quantile are fetched.
-    """
-    n = ranked.agg(F.max(rank)).first()[0]
-    if not n:
-        return [None] * len(probs)
-    wanted = [(p * (n - 1)) for p in probs]
-    needed = sorted({int(math.floor(w)) + 1 for w in wanted} | {int(math.ceil(w)) + 1 for w in wanted})
-    found = {r[0]: float(r[1]) for r in ranked.where(F.col(rank).isin(needed)).select(rank, value).collect()}
-    out = []
-    for w in wanted:
-        lo, hi = int(math.floor(w)), int(math.ceil(w))
-        a, b = found[lo + 1], found[hi + 1]
-        out.append(a if lo == hi or a == b else a + (b - a) * (w - lo))
-    return out
-
-
 def quantile_caps(customers: DataFrame, columns=("Frequency", "Monetary"), q: float = 0.99) -> dict[str, float]:
-    """The q-quantile of each column, interpolated linearly at q(n - 1).
-
-    A spend rank already present as ``monetary_rank`` (from scoring) is
-    reused instead of ranking the customers again.
-    """
-    caps = {}
-    for c in columns:
-        if c == "Monetary" and "monetary_rank" in customers.columns:
-            caps[c] = quantiles_from_rank(customers, c, "monetary_rank", [q])[0]
-        else:
-            caps[c] = metric_quantiles(customers, c, [q])[0]
-    return caps
+    """The q-quantile of each column, interpolated linearly at q(n - 1)."""
+    return {c: metric_quantiles(customers, c, [q])[0] for c in columns}
 
 
 def cap_at_quantile(customers: DataFrame, q: float = 0.99, caps: dict | None = None) -> DataFrame:

@@ -39,17 +39,24 @@ class BatchRun:
     metrics: dict
     exports: DataFrame
     charts: dict[str, DataFrame]
+    funnel: list[tuple[str, int]]  # lines left after each cleaning step
 
 
-def chart_data(scored: DataFrame, training: ClvTraining) -> dict[str, DataFrame]:
-    """The data behind the five report figures.
+def run_figures(run: BatchRun) -> DataFrame:
+    """What a run reports, one row per stage and figure."""
+    names = {"mae": "MAE", "mse": "MSE", "r2": "R²"}
+    rows = [("clean", step, float(n)) for step, n in run.funnel]
+    rows.append(("store", "stored_rows", float(run.transactions.count())))
+    rows.append(("rfm", "unique_customers", float(run.rfm.count())))
+    rows += [("model", names[k], None if v is None else float(v)) for k, v in run.metrics.items()]
+    rows += [("segment", r["Segment"], float(r["count"])) for r in run.scored.groupBy("Segment").count().collect()]
+    return run.scored.sparkSession.createDataFrame(rows, "stage string, figure string, value double")
 
-    ``scored`` may carry ``monetary_rank`` from scoring; the spend cap of the
-    histograms then reuses it.
-    """
-    hist_cols = RFM_COLUMNS + (["monetary_rank"] if "monetary_rank" in scored.columns else [])
+
+def chart_data(scored: DataFrame, training: ClvTraining) -> dict[str, DataFrame]:
+    """The data behind the five report figures."""
     return {
-        "rfm_histograms": statistics.rfm_histograms(scored.select(*hist_cols)),
+        "rfm_histograms": statistics.rfm_histograms(scored.select(*RFM_COLUMNS)),
         "segment_share": charts.segment_share(scored),
         "actual_vs_predicted": charts.actual_vs_predicted(training.holdout),
         "correlation_matrix": statistics.correlation_matrix(scored),
@@ -64,17 +71,15 @@ def write_chart_data(tables: dict[str, DataFrame], out_dir: str) -> dict[str, Da
     for name, df in tables.items():
         path = f"{out_dir.rstrip('/')}/charts/{name}"
         df.write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path)
+        written[name] = spark.read.schema(df.schema).parquet(path)
     return written
 
 
 def score_customers(customers: DataFrame) -> tuple[ClvTraining, DataFrame]:
     """Model and segment the modelled customers; returns the training and the
-    scored table (materialised once, read by every later stage): the 12
-    scored columns plus the spend rank behind M_score."""
+    scored table (materialised once, read by every later stage)."""
     training = train_clv_model(customers)
-    segmented = scoring.segment_customers(training.customers, keep_ranks=True)
-    scored = storage.snapshot(segmented.select(*SCORED_COLUMNS, "monetary_rank"))
+    scored = storage.snapshot(scoring.segment_customers(training.customers).select(*SCORED_COLUMNS))
     return training, scored
 
 
@@ -92,7 +97,7 @@ def clv_batch_run(
     raw input is scanned once for the funnel and once for the write.
     """
     with _stage("clean"):
-        tx = storage.clean_and_store(raw, transactions_table, cancel_prefix)
+        tx, funnel = storage.clean_store_report(raw, transactions_table, cancel_prefix)
     with _stage("rfm"):
         customers = rfm_ops.rfm(tx).persist()
         modelled = rfm_ops.modelled_customers(customers)
@@ -100,6 +105,7 @@ def clv_batch_run(
     with _stage("score"):
         training, scored = score_customers(modelled)
         metrics = training.metrics.first().asDict()
+    storage.replace_table(training.metrics, f"{transactions_table}_model_metrics")
     log.info("holdout MAE %s, MSE %s, R2 %s", metrics["mae"], metrics["mse"], metrics["r2"])
     with _stage("export"):
         exports = storage.export_csv(
@@ -109,7 +115,7 @@ def clv_batch_run(
         )
     with _stage("charts"):
         chart_tables = write_chart_data(chart_data(scored, training), out_dir)
-    return BatchRun(tx, customers, training, scored.select(*SCORED_COLUMNS), metrics, exports, chart_tables)
+    return BatchRun(tx, customers, training, scored.select(*SCORED_COLUMNS), metrics, exports, chart_tables, funnel)
 
 
 def refresh_customer_segments(stored: DataFrame, fresh_scored: DataFrame) -> DataFrame:

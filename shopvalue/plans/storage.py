@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import logging
+import threading
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopvalue.operators import cleaning
-from shopvalue.session import checkpoint
+from shopvalue.session import checkpoint, remove_on_exit
 from shopvalue.sources.segments import SegmentLoad, load_segments
 
 log = logging.getLogger("shopvalue")
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+NO_TEXT = "\x00"  # no field is written like this, so quoted empty text isn't read as null
 
 
 TRANSACTIONS_DDL = (
@@ -37,53 +40,79 @@ def create_tables(spark: SparkSession, database: str | None = None) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}customer_segments ({CUSTOMER_SEGMENTS_DDL}) USING parquet")
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    """Where ``table`` keeps its files: its own location if it exists, else the
-    default location of a table of that name in its database."""
-    if spark.catalog.tableExists(table):
-        for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
-            if row["col_name"] == "Location":
-                return row["data_type"]
+def _new_location(spark: SparkSession, table: str) -> str:
+    """A folder of its own for one version of ``table``, in its database's folder."""
     database, _, name = table.rpartition(".")
     database = database or spark.catalog.currentDatabase()
     info = {r["info_name"]: r["info_value"] for r in spark.sql(f"DESCRIBE DATABASE EXTENDED `{database}`").collect()}
-    return f"{info['Location'].rstrip('/')}/{name}"
+    return f"{info['Location'].rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+_switching = threading.Lock()
+_current: dict[str, str] = {}  # tables this process wrote, and where
 
 
 def replace_table(df: DataFrame, table: str) -> DataFrame:
-    """Replace the contents of table ``table`` with ``df`` and return the table.
-
-    The rows are written over the table's location and the table is
-    registered there if the catalog does not know it yet, so a rerun in a new
-    session (whose catalog may have forgotten the table while its files
-    remain) replaces the data instead of failing.  Replacing, not appending,
-    leaves the same table after any number of reruns; types are kept, so
-    dates stay typed timestamps.
+    """Replace the contents of table ``table`` with ``df`` and return what was written.
+
+    The rows go to a new folder, and the table is pointed at it only when they
+    are complete, so jobs that read or replace the table at the same time never
+    see half of it.  The returned frame reads this version even after another
+    job has replaced the table.  A version that this process replaces itself is
+    deleted when it ends; earlier processes' versions stay.
     """
     spark = df.sparkSession
-    path = table_location(spark, table)
-    df.write.mode("overwrite").parquet(path)
-    if spark.catalog.tableExists(table):
-        spark.catalog.refreshTable(table)
-    else:
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
-    return spark.table(table)
-
-
-def clean_and_store(raw: DataFrame, table: str = "transactions", cancel_prefix: str = "C") -> DataFrame:
-    """Clean raw lines, report the funnel and replace table ``table`` with the clean lines.
+    path = _new_location(spark, table)
+    df.write.parquet(path)
+    with _switching:
+        if spark.catalog.tableExists(table) and spark.table(table).dtypes == df.dtypes:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+        else:
+            columns = ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{path}'")
+        if table in _current:
+            remove_on_exit(spark, _current[table])
+        _current[table] = path
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def clean_store_report(
+    raw: DataFrame, table: str = "transactions", cancel_prefix: str = "C"
+) -> tuple[DataFrame, list[tuple[str, int]]]:
+    """Clean raw lines, replace table ``table`` with them and report the funnel.
 
     The funnel counts are observed on the raw lines during the write itself,
-    so the input is scanned once.  Returns the stored table.  Fails when a
-    kept line's date text cannot be read, because the write runs the parse.
+    so the input is scanned once; they are stored as table ``<table>_funnel``.
+    Returns the stored clean lines and the lines left after each step.  Fails
+    when a kept line's date text cannot be read, because the write runs the parse.
     """
     observation = Observation("cleaning_funnel")
     observed = raw.observe(observation, *cleaning.funnel_counts(cancel_prefix))
     stored = replace_table(cleaning.clean_transactions(observed, cancel_prefix), table)
     counts = observation.get
-    for step_no, step in enumerate(cleaning.FUNNEL_STEPS, start=1):
-        log.info("cleaning step %d %-17s %d rows", step_no, step, counts[f"s{step_no}"])
-    return stored
+    funnel = [(step, counts[f"s{step_no}"]) for step_no, step in enumerate(cleaning.FUNNEL_STEPS, start=1)]
+    replace_table(raw.sparkSession.createDataFrame(funnel, "step string, n_rows bigint"), f"{table}_funnel")
+    for step, n in funnel:
+        log.info("cleaning step %-17s %d rows", step, n)
+    return stored, funnel
+
+
+def clean_and_store(raw: DataFrame, table: str = "transactions", cancel_prefix: str = "C") -> DataFrame:
+    """:func:`clean_store_report` without the report."""
+    return clean_store_report(raw, table, cancel_prefix)[0]
+
+
+def describe_columns(stored: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of each table: its type and how many rows fill it."""
+    rows = []
+    for table, df in stored.items():
+        counts = df.agg(F.count("*").alias("_rows"), *(F.count(c).alias(c) for c in df.columns)).first()
+        for position, (name, kind) in enumerate(df.dtypes, start=1):
+            rows.append((table, position, name, kind, counts["_rows"], counts[name]))
+    schema = "table_name string, position int, column_name string, data_type string, n_rows bigint, filled bigint"
+    return next(iter(stored.values())).sparkSession.createDataFrame(rows, schema)
 
 
 def store_transactions(tx: DataFrame, table: str = "transactions") -> DataFrame:
@@ -112,7 +141,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed, comma-separated UTF-8 export, replacing an earlier one.
 
     Fields with a comma, quote or line break are quoted with inner quotes
-    doubled; nulls are empty fields.
+    doubled.  Text keeps its surrounding white space; nulls are empty fields
+    and empty text is a pair of quotes.
     """
     (
         df.write.mode("overwrite")
@@ -120,6 +150,9 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("encoding", "UTF-8")
         .csv(path)
@@ -133,6 +166,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", NO_TEXT)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("enforceSchema", False)
         .schema(schema)
@@ -189,7 +223,8 @@ def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
     Each column is read as text and cast by name, so a file whose header
     lists the columns in another order still loads correctly.
     """
-    text = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    text = reader.option("nullValue", NO_TEXT).csv(path)
     missing = [f.name for f in SCORED_CSV_SCHEMA.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"scored export lacks columns {missing}")

@@ -15,6 +15,8 @@ import datetime as dt
 import io
 import re
 import zipfile
+from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import sys
@@ -33,6 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Field texts that mean "missing" in a delivered CSV, in every column.
 NULL_TOKENS = frozenset(["", "NA", "N/A", "nan", "NaN", "NULL", "null", "#N/A"])
 
+ROWS_PER_BATCH = 20_000  # rows of one file held as Python objects at once
+
 WORKBOOK_SUFFIXES = (".xlsx", ".xls")
 
 
@@ -54,22 +58,20 @@ def _to_float(text):
         return None
 
 
-def parse_invoice_csv(content: bytes, encoding: str = "ISO-8859-1") -> list[dict]:
-    """Parse one headed CSV export into raw rows, mapping fields by header name.
+def parse_invoice_csv(content: bytes, encoding: str = "ISO-8859-1") -> Iterator[dict]:
+    """Read the raw rows of one headed CSV export, mapping fields by header name.
 
     Quoting follows RFC 4180; text is kept exactly as decoded.  Quantity
     becomes an integer and UnitPrice a float; other columns stay text.
     """
-    text = content.decode(encoding)
-    reader = csv.reader(io.StringIO(text, newline=""))
+    reader = csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding, newline=""))
     header = next(reader, None)
     if header is None:
-        return []
+        return
     index = {name: i for i, name in enumerate(header)}
     missing = [c for c in RAW_COLUMNS if c not in index]
     if missing:
         raise ValueError(f"CSV header lacks columns {missing}: {header}")
-    rows = []
     for fields in reader:
         if not fields:
             continue
@@ -80,8 +82,7 @@ def parse_invoice_csv(content: bytes, encoding: str = "ISO-8859-1") -> list[dict
             row[c] = None if v in NULL_TOKENS else v
         row["Quantity"] = _to_int(row["Quantity"])
         row["UnitPrice"] = _to_float(row["UnitPrice"])
-        rows.append(row)
-    return rows
+        yield row
 
 
 def _raw_arrow_schema(with_file: bool, typed_date: bool) -> pa.Schema:
@@ -113,11 +114,12 @@ def _batches(parse, with_file: bool, typed_date: bool):
             names = batch.column("file_name").to_pylist()
             contents = batch.column("content").to_pylist()
             for name, content in zip(names, contents):
-                rows = parse(content) if content is not None else []
-                cols = {c: [r[c] for r in rows] for c in RAW_COLUMNS}
-                if with_file:
-                    cols = {"file_name": [name] * len(rows), **cols}
-                yield pa.RecordBatch.from_pydict(cols, schema=schema)
+                parsed = iter(parse(content) if content is not None else [])
+                while rows := list(islice(parsed, ROWS_PER_BATCH)):
+                    cols = {c: [r[c] for r in rows] for c in RAW_COLUMNS}
+                    if with_file:
+                        cols = {"file_name": [name] * len(rows), **cols}
+                    yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
     return run
 
@@ -178,6 +180,18 @@ def excel_serial_to_datetime(serial: float) -> dt.datetime:
     return _EXCEL_EPOCH + dt.timedelta(microseconds=micros)
 
 
+def _text_date(text: str) -> dt.datetime | None:
+    """A date cell typed as text, in either shape that the CSV exports use."""
+    if text.strip() in NULL_TOKENS:
+        return None
+    for shape in ("%Y-%m-%d %H:%M:%S", "%m/%d/%Y %H:%M"):
+        try:
+            return dt.datetime.strptime(text.strip(), shape)
+        except ValueError:
+            continue
+    raise ValueError(f"unreadable InvoiceDate cell {text!r}")
+
+
 def read_sheet_cells(content: bytes) -> list[dict[int, tuple[str, str]]]:
     """Rows of the first sheet: for each row, column index -> (cell type, raw value)."""
     if not zipfile.is_zipfile(io.BytesIO(content)):
@@ -218,7 +232,7 @@ def parse_invoice_workbook(content: bytes) -> list[dict]:
     """Raw invoice lines of a workbook's first sheet, mapped by header name.
 
     Absent cells are null; InvoiceDate is read from a date serial (or text)
-    as a naive timestamp; other numeric cells become numbers or text as the
+    as a naive timestamp and fails if it is neither; other numeric cells become numbers or text as the
     column requires.
     """
     sheet = read_sheet_cells(content)
@@ -244,7 +258,7 @@ def parse_invoice_workbook(content: bytes) -> list[dict]:
             elif c == "UnitPrice":
                 row[c] = _to_float(value)
             elif c == "InvoiceDate":
-                row[c] = excel_serial_to_datetime(float(value)) if kind == "n" else None
+                row[c] = excel_serial_to_datetime(float(value)) if kind == "n" else _text_date(value)
             else:
                 row[c] = value
         out.append(row)

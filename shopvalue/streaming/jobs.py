@@ -30,33 +30,39 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def stream_clean_transactions(raw: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Append cleaned lines to the Parquet table at ``table_dir``.
+def _append(rows: DataFrame, table: str, checkpoint_dir: str, available_now: bool):
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
+    query = (writer.trigger(availableNow=True) if available_now else writer).toTable(table)
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def stream_clean_transactions(raw: DataFrame, table: str, checkpoint_dir: str, available_now: bool = True):
+    """Append cleaned lines to ``table``, which is created if absent.
 
     The file sink records each committed batch in its metadata log; a batch
     replayed after a restart is written under the same batch id and the
     reader only sees committed files, so every line lands exactly once.
     """
-    writer = (
-        cleaning.clean_transactions(raw)
-        .writeStream.format("parquet")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return _run(writer, available_now)
+    return _append(cleaning.clean_transactions(raw), table, checkpoint_dir, available_now)
 
 
-def stream_file_ingest(files: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Parse arriving export files and append their raw lines, tagged with file name."""
-    writer = (
-        read_invoice_csv(files, with_file_name=True)
-        .writeStream.format("parquet")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return _run(writer, available_now)
+def stream_file_ingest(files: DataFrame, table: str, checkpoint_dir: str, available_now: bool = True):
+    """Parse arriving export files and append their raw lines to ``table``, tagged with file name."""
+    return _append(read_invoice_csv(files, with_file_name=True), table, checkpoint_dir, available_now)
+
+
+def stream_vip_orders(raw: DataFrame, segments: DataFrame, table: str, checkpoint_dir: str, available_now: bool = True):
+    """Append one alert to ``table`` for every order of a stored VIP customer.
+
+    The orders seen are kept as state (one entry per VIP order), so lines of an
+    order that arrive much later or repeat raise no second alert.
+    """
+    vips = segments.where(F.col("Segment") == "VIP").select("CustomerID", "CLV_predicted")
+    orders = cleaning.clean_transactions(raw).where(F.col("InvoiceNo").isNotNull()).select("InvoiceNo", "CustomerID")
+    alerts = orders.join(vips, "CustomerID").select("InvoiceNo", "CustomerID", "CLV_predicted")
+    return _append(alerts.dropDuplicates(["InvoiceNo", "CustomerID"]), table, checkpoint_dir, available_now)
 
 
 def _replace_output(out_dir: str, shape):
@@ -148,7 +154,7 @@ def _merge_batch(state_dir: str):
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        tx = cleaning.clean_transactions(batch)
+        tx = cleaning.clean_transactions(batch).persist()  # read once for each output
         previous = _state_before(spark, state_dir, batch_id)
         if previous is None:
             state = build_state(tx)
@@ -161,6 +167,7 @@ def _merge_batch(state_dir: str):
             )
         new_invoices.write.mode("overwrite").parquet(f"{state_dir}/invoices/batch_id={batch_id}")
         state.customers.write.mode("overwrite").parquet(f"{state_dir}/customers/batch_id={batch_id}")
+        tx.unpersist()
 
     return merge
 

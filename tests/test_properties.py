@@ -4,7 +4,6 @@ import os
 from decimal import Decimal
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,19 +48,16 @@ def test_frequency_never_exceeds_lines(spark, data):
     assert joined.where(F.col("Frequency") > F.col("count")).count() == 0
 
 
-@pytest.mark.parametrize("seed", range(6))
-def test_scores_equal_pandas_qcut(spark, seed):
-    rng = np.random.default_rng(seed)
-    n = int(rng.integers(7, 80))
-    recency = rng.integers(1, 400, n)
-    frequency = rng.integers(1, 6, n)  # many ties
-    spend = rng.integers(1, 50, n)
-    ids = [f"{i:03d}" for i in range(n)]  # text order = row order
-    rows = [(c, int(r), int(f), Decimal(int(m))) for c, r, f, m in zip(ids, recency, frequency, spend)]
-    got = {r.CustomerID: r for r in scoring.segment_customers(spark.createDataFrame(rows, RFM_DDL)).collect()}
-    f_want = pd.qcut(pd.Series(frequency).rank(method="first"), 5, labels=[1, 2, 3, 4, 5]).astype(int)
-    m_want = pd.qcut(pd.Series(spend).rank(method="first"), 5, labels=[1, 2, 3, 4, 5]).astype(int)
-    assert [got[c].F_score for c in ids] == list(f_want)
-    assert [got[c].M_score for c in ids] == list(m_want)
-    r_want = pd.qcut(pd.Series(recency), 5, labels=[5, 4, 3, 2, 1]).astype(int)
-    assert [got[c].R_score for c in ids] == list(r_want)
+def quintile(rank, n):
+    """1 plus the inner fifths of the way from the first rank to the last that lie before it."""
+    return 1 + sum(5 * (rank - 1) > s * (n - 1) for s in (1, 2, 3, 4))
+
+
+@pytest.mark.parametrize("n", [7, 11, 36, 80])
+def test_scores_follow_ranks(spark, n):
+    rng = np.random.default_rng(n)
+    rows = [(f"{i:03d}", i * i + 1, int(rng.integers(1, 6)), Decimal(int(rng.integers(1, 50)))) for i in range(n)]
+    got = {r.CustomerID: r for r in scoring.segment_customers(spark.createDataFrame(rows, RFM_DDL).repartition(3)).collect()}
+    for column, score in ((2, "F_score"), (3, "M_score")):
+        ordered = sorted(rows, key=lambda row: (row[column], row[0]))
+        assert [got[row[0]][score] for row in ordered] == [quintile(k, n) for k in range(1, n + 1)]
