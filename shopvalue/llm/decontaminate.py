@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shopvalue.llm.shared import IDENTITY, starts_of_runs, text_slices, with_identity
 from shopvalue.llm.words import NOT_ALPHANUMERIC, Bytes, Words, split_words
+from shopvalue.session import ship_package
 from shopvalue.tables import read_table
 
 BLOCK_BYTES = 16 << 20  # benchmark text searched for at once
@@ -157,6 +158,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     words than a seed are not looked for, as nearly any text holds them; null
     and empty texts match nothing.
     """
+    ship_package(docs.sparkSession)
     spark, texts = docs.sparkSession, with_identity(docs.select(F.col("doc_id").cast("long"), "text"))
     schema = "_doc long, _row long, doc_id long, item_id long, score double"
     found = spark.createDataFrame([], schema)

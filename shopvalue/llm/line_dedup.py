@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from shopvalue.llm.shared import columns_ddl, starts_of_runs, with_identity
-from shopvalue.session import checkpoint
+from shopvalue.session import checkpoint, ship_package
 from shopvalue.tables import read_table
 
 MIN_KEY_CHARS = 10
@@ -108,6 +108,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
     :func:`apply_bitmaps` computes it) and ``keep``: packed bits, first line
     first, 0 for a line to drop; lines past its end are kept.
     """
+    ship_package(docs.sparkSession)
     lines = with_identity(docs).select("_doc", "_row", "text").mapInArrow(
         lambda batches: _line_keys(batches, min_chars), "h1 long, h2 long, _doc long, _row long, position int"
     )
@@ -157,6 +158,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
             columns["_n_dropped"] = pa.array([d[2] for d in done], pa.int64())
             yield pa.RecordBatch.from_pydict(columns)
 
+    ship_package(docs.sparkSession)
     clash = {"n_lines", "n_dropped"} & set(docs.columns)
     base = with_identity(docs.drop(*clash))
     joined = base.join(bitmaps.withColumnRenamed("keep", "_keep"), ["_doc", "_row"], "left").drop("_doc", "_row")

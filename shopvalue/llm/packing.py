@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shopvalue.llm.encoding import encoder, tokenizer_path
 from shopvalue.llm.shared import text_slices
-from shopvalue.session import checkpoint
+from shopvalue.session import checkpoint, ship_package
 from shopvalue.tables import read_table
 
 SEQUENCE_LENGTH = 2048
@@ -70,6 +70,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGTH, end_id:
     sequence) and ``ids`` (little-endian unsigned 32-bit).  A null or empty
     text is its end id alone; repeated rows are packed each by itself.
     """
+    ship_package(docs.sparkSession)
     stored = checkpoint(encoded(docs, tokenizer, end_id))
     # one sum per partition reaches the driver
     sums = sorted(stored.groupBy("part").agg(F.sum("doc_tokens")).collect())

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shopvalue.llm.shared import columns_ddl, text_slices
 from shopvalue.llm.tagger import PAD, WINDOW, Tagger, char_classes
+from shopvalue.session import ship_package
 from shopvalue.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -204,6 +205,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     the one after the last.  Columns of these names are replaced; null and
     empty texts have none.
     """
+    ship_package(docs.sparkSession)
     base = docs.drop("base_spans", "spans")
     names = base.columns
 

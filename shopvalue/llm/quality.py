@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shopvalue.llm.shared import columns_ddl, starts_of_runs, text_slices
 from shopvalue.llm.words import Bytes, mix, split_words
+from shopvalue.session import ship_package
 from shopvalue.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -154,6 +155,7 @@ def score_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     Columns of these names are replaced.  A null or empty text has no words
     and fails.  Repeated rows are judged alike, each by itself.
     """
+    ship_package(docs.sparkSession)
     base = docs.drop(*MEASURES, "base_failed", "kept")
     names = base.columns
 

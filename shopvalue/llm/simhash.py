@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shopvalue.llm.components import connected_components
 from shopvalue.llm.shared import IDENTITY, text_slices, with_identity
-from shopvalue.session import checkpoint
+from shopvalue.session import checkpoint, ship_package
 from shopvalue.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -76,6 +76,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
                 columns = [part.column(c) for c in (*IDENTITY, "doc_id")]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(found)], names=[*IDENTITY, "doc_id", "fingerprint"])
 
+    ship_package(docs.sparkSession)
     ids = with_identity(docs.select(F.col("doc_id").cast("long"), "text"))
     return ids.mapInArrow(add, "_doc long, _row long, doc_id long, fingerprint long")
 
@@ -117,6 +118,7 @@ def near_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             a, b = np.array(links, np.uint64).view(np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
+    ship_package(values.sparkSession)
     masks = dict(enumerate(covering_masks(max_bits)))
     spread = values.select("fingerprint", _under(masks).alias("t")).select("fingerprint", "t.*")
     found = []

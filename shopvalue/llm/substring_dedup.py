@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from shopvalue.llm.shared import starts_of_runs, text_bytes, text_slices
 from shopvalue.llm.suffixes import shares_prefix, suffix_array
 from shopvalue.llm.words import Bytes, mix
-from shopvalue.session import remove_on_exit, warehouse_dir
+from shopvalue.session import remove_on_exit, ship_package, warehouse_dir
 from shopvalue.tables import read_table
 
 LENGTH = 50
@@ -265,6 +265,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if length < _INNER + 8:
         raise ValueError(f"length must be at least {_INNER + 8}")
     spark = docs.sparkSession
+    ship_package(spark)
     name, buckets = f"text_blocks_{uuid.uuid4().hex}", max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
     stored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _blocks, "block long, doc_ids array<long>, offsets array<long>, text binary"

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shopvalue.llm.encoding import encoder, tokenizer_path
 from shopvalue.llm.packing import END_ID, binary_column, with_end
 from shopvalue.llm.shared import text_slices
-from shopvalue.session import run_folder
+from shopvalue.session import run_folder, ship_package
 from shopvalue.tables import read_table
 
 BLOCK = 512  # ids
@@ -123,6 +123,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 total += len(ids)
                 yield pa.RecordBatch.from_pydict(row)
 
+    ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     ordered.mapInArrow(code, _FILE).write.parquet(path)
@@ -131,6 +132,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Decode the files: ``doc_id``, ``start`` (ids of all documents before),
     ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit) per document."""
+    ship_package(spark)
     files = spark.read.schema(_FILE).parquet(path)
     size = F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda total, n: total + n)
     firsts, total = [], 0

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvalue.session import checkpoint
+from shopvalue.session import checkpoint, ship_package
 
 MIN_REVISIT_BYTES = 1000
 RECORDS_PER_ARCHIVE = 1000
@@ -129,6 +129,7 @@ def convert(arcs: DataFrame, path: str, min_revisit: int = MIN_REVISIT_BYTES) ->
     position).  Empty and null contents hold no records.  File names must be
     unique, as record identifiers derive from them.
     """
+    ship_package(arcs.sparkSession)
     records = arcs.select("file_name", "content").mapInArrow(_parse, _SOURCE)
     place = F.struct("date", "file_name", "position")
     # only digests that repeat: payloads move to another task just where this table is large
@@ -173,6 +174,7 @@ def parse_warc(content: bytes) -> Iterator[dict]:
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the gzipped WARC files below ``path``."""
+    ship_package(spark)
     names = ["record_type", "record_id", "date", "url", "head", "payload", "payload_bytes", "payload_digest", "refers_to"]
     kinds = {"payload": pa.binary(), "payload_bytes": pa.int64()}
     schema = pa.schema([(n, kinds.get(n, pa.string())) for n in names])
