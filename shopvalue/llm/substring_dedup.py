@@ -40,6 +40,7 @@ from shopvalue.tables import read_table
 LENGTH = 50
 BLOCK_BYTES = 2 << 20
 _INNER = 16  # bytes hashed to cut texts; a window holds length - 15 of these hashes
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -77,18 +78,25 @@ def cut_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Stretch
     if count <= 0:
         return Stretches(*(np.zeros(0, np.int64) for _ in range(3)), np.zeros(0, np.uint64))
     eight = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), 0, (1,))
-    least = mix(mix(eight[: -(_INNER - 8)] + np.uint64(1)) + eight[_INNER - 8 :])
+    least = mix(eight[: -(_INNER - 8)] * _FACTOR + eight[_INNER - 8 :])
     reach, goal = 1, length - _INNER + 1
     while reach < goal:
         step = min(reach, goal - reach)
         least = np.minimum(least[:-step], least[step:])
         reach += step
-    doc = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:count]
-    inside = np.flatnonzero(np.arange(length, length + count) <= offsets[doc + 1])
-    run = starts_of_runs(least[inside], doc[inside])
-    first, last = inside[run], inside[np.append(run[1:], len(inside)) - 1] if len(run) else run
+    inside = np.ones(count + 1, bool)  # one more, so that the last run ends
+    inside[count] = False
+    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+        inside[max(start, end - length + 1) : end] = False
+    begins = inside[:-1].copy()  # texts are set apart by positions where no window fits
+    begins[1:] &= ~inside[:-2] | (least[1:] != least[:-1])
+    first = np.flatnonzero(begins)
+    ends = inside[:-1].copy()
+    ends[:-1] &= ~inside[1:-1] | begins[1:]
+    last = np.flatnonzero(ends)
+    doc = np.searchsorted(offsets, first, side="right") - 1
     key = mix(least[first] ^ np.uint64(2**63))  # smallest values crowd together; spread them again
-    return Stretches(first, last + length, doc[first], key)
+    return Stretches(first, last + length, doc, key)
 
 
 def _columns(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
