@@ -75,3 +75,25 @@ def test_legacy_xls_fails_clearly(spark):
     df = spark.createDataFrame([("old.xls", b"\xd0\xcf\x11\xe0not a zip")], "file_name string, content binary")
     with pytest.raises(PySparkException, match="legacy binary .xls"):
         files.load_transactions(df).collect()
+
+
+def test_long_file_arrives_in_batches(monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(files, "ROWS_PER_BATCH", 100)
+    header = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\r\n"
+    content = (header + "1,A,,2,1/2/2023 9:05,1.5,7.0,France\r\n" * 250).encode("ISO-8859-1")
+    batch = pa.RecordBatch.from_pydict({"file_name": ["a.csv"], "content": [content]})
+    parts = list(files._batches(files.parse_invoice_csv, True, False)([batch]))
+    assert [p.num_rows for p in parts] == [100, 100, 50]
+
+
+def test_workbook_dates_typed_as_text():
+    import pytest
+
+    header = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
+    row = lambda date: ["1", "A", "MUG", 6, date, 2.5, "7", "France"]
+    parsed = files.parse_invoice_workbook(_xlsx([header, row("2023-01-02 09:05:00"), row("1/2/2023 9:05")]))
+    assert [r["InvoiceDate"] for r in parsed] == [dt.datetime(2023, 1, 2, 9, 5)] * 2
+    with pytest.raises(ValueError, match="unreadable InvoiceDate"):
+        files.parse_invoice_workbook(_xlsx([header, row("soon")]))
