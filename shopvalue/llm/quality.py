@@ -51,7 +51,7 @@ def suffix_array(letters: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     told apart leave the sort, so unrepeated text costs one or two rounds.
     """
     n = len(letters)
-    active = np.argsort(letters, kind="stable")
+    active = np.argsort(letters)
     begin = starts_of_runs(letters[active])
     size = np.diff(np.append(begin, n))
     rank = np.empty(n, np.int64)
@@ -62,7 +62,7 @@ def suffix_array(letters: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         follow = active + width
         after = np.where(follow < n, rank[np.minimum(follow, n - 1)] + 1, 0)
         key = rank[active] * (n + 1) + after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         active, key = active[order], key[order]
         old = rank[active]
         group = starts_of_runs(old)

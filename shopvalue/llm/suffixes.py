@@ -99,26 +99,32 @@ def _differs(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.nd
     a, b = order[:-1], order[1:]
     differs = np.ones(len(order), bool)
     same = np.flatnonzero((size[a] == size[b]) & (size[a] > 0))
+    eight = _words_at(np.append(text, np.zeros(8, np.uint8)))
     at = 0
-    while len(same):
-        same = same[text[leftmost[a[same]] + at] == text[leftmost[b[same]] + at]]
-        at += 1
-        over = size[a[same]] == at
-        differs[same[over] + 1] = False
-        same = same[~over]
+    while len(same):  # eight bytes at a time, less those past the end
+        one, other = a[same], b[same]
+        left = size[one] - at
+        beyond = (8 * np.maximum(8 - left, 0)).astype(np.uint64)
+        equal = (eight[leftmost[one] + at] ^ eight[leftmost[other] + at]) << beyond == 0
+        differs[same[equal & (left <= 8)] + 1] = False
+        same = same[equal & (left > 8)]
+        at += 8
     return differs
 
 
+def _words_at(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on, as one number."""
+    return np.ndarray((max(0, len(text) - 7),), "<u8", np.ascontiguousarray(text), 0, (1,))
+
+
 def shares_prefix(text: np.ndarray, array: np.ndarray, length: int) -> np.ndarray:
     """By text position: whether the suffix has ``length`` bytes in common with
     the one before it in the array (the permuted common prefixes, as a test)."""
-    n = len(text)
-    eight = np.ndarray((max(0, n - 7),), "<u8", np.ascontiguousarray(text), 0, (1,))
-    found = np.zeros(n, bool)
+    eight, found = _words_at(text), np.zeros(len(text), bool)
     a, b = array[:-1], array[1:]
-    for at in [*range(0, length - 7, 8), length - 8]:
-        fits = np.maximum(a, b) + length <= n
-        a, b = a[fits], b[fits]
+    fits = np.maximum(a, b) + length <= len(text)
+    a, b = a[fits], b[fits]
+    for at in [length - 8, *range(0, length - 8, 8)]:  # neighbours differ late rather than early
         same = eight[a + at] == eight[b + at]
         a, b = a[same], b[same]
     found[b] = True
