@@ -84,7 +84,8 @@ def _loosen(kind: str, value: str, draw: random.Random) -> str:
     digits = re.sub(r"\D", "", value)
     if kind == "phone":
         a, b, c = digits[-10:-7], digits[-7:-4], digits[-4:]
-        return draw.choice([f"({a}) {b}-{c}", f"{a}.{b}.{c}", f"{a}/{b}-{c}", f"({a}) {b} {c}"])
+        forms = [f"({a}) {b}-{c}", f"{a}.{b}.{c}", f"{a}/{b}-{c}", f"({a}) {b} {c}", f"0{a} {b} {c}", f"1-{a}-{b}-{c}"]
+        return draw.choice([*forms, *[f"{a}-{b}-{c}", f"{a} {b} {c}"] * 2])
     if kind == "card":
         return draw.choice("./_").join(digits[i : i + 4] for i in range(0, len(digits), 4))
     if kind == "ip":
@@ -101,12 +102,12 @@ def _decoy(draw: random.Random) -> str:
 
 def labelled_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Training windows around every mark, with spans as the patterns label
-    them and, as often, in a looser spelling or replaced by other numbers."""
+    them and, twice as often, in a looser spelling or replaced by other numbers."""
     draw, x, y = random.Random(seed), [], []
     for text in texts:
         found, _ = find_patterns(text)
         spans = sorted((s, e, k) for k, kind in enumerate(KINDS, 1) for s, e in found[kind])
-        for loose in (False, True):
+        for loose in (False, True, True):
             out, labels, end = [], [], 0
             for start, stop, kind in spans:
                 if start < end:
@@ -131,7 +132,7 @@ def labelled_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.nd
     return np.array(x).reshape(-1, WINDOW), np.array(y, np.int64).reshape(-1, WINDOW)
 
 
-def train_tagger(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, steps: int = 250) -> Tagger | None:
+def train_tagger(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, steps: int = 400) -> Tagger | None:
     """Fit the tagger to at most ``max_documents`` documents that hold digits,
     chosen by a hash of their id.  None if they hold no personal data."""
     some = docs.where(F.col("text").rlike("[0-9]")).select("doc_id", "text")
@@ -156,7 +157,9 @@ def _plausible(kind: str, value: str) -> bool:
         return len(groups) == 4 and all(len(g) <= 3 and int(g) <= 255 for g in groups)
     if kind == "card":
         return 13 <= digits <= 19 and passes_luhn("".join(groups))
-    return 9 <= digits <= 15 and len(groups) >= 3 and re.fullmatch(r"[0-9 ()./-]+", value) is not None
+    # lists of years, book numbers and rows of a table look much like phone numbers
+    phone_like = 3 <= len(groups) <= 4 and not all(len(g) == 4 for g in groups)
+    return phone_like and 10 <= digits <= 15 and re.fullmatch(r"[0-9 ()./-]+", value) is not None
 
 
 def tag_more(texts: list[str], settled: list[list[Span]], tagger: Tagger) -> list[dict[str, list[Span]]]:

@@ -201,9 +201,11 @@ def test_tagger_learns_and_adds(spark, no_docs):
     x, y = pii.labelled_windows([text() for _ in range(100)], seed=8)
     assert (tagger.decode(x) == y).mean() > 0.97
     rows = [(1, "call the (988) 555-2485 of the river", "a"), (2, "the of 999.1.1.1 river", "b"), (3, None, "c"), (4, "", "d")]
+    rows += [(5, "river 415-555-0132 the stone", "e"), (6, "the river 2019-03-21 of 1998 1999 2004 stone", "f")]
     got = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, spans string"), tagger)
     assert {r["doc_id"]: (r["base_spans"], r["spans"]) for r in got.collect()} == {
         1: ("", "phone:9:23"), 2: ("", ""), 3: ("", ""), 4: ("", ""),
+        5: ("", "phone:6:18"), 6: ("", ""),
     }
     assert pii.train_tagger(no_docs) is None
     assert pii.find_personal_data(no_docs, None).count() == 0
