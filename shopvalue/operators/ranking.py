@@ -100,36 +100,27 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], tiebreak: str
     return out
 
 
-def kth_smallest_key(df: DataFrame, key: Column, k: int, step: int = 4, max_candidates: int = 50_000) -> str:
+def kth_smallest_key(df: DataFrame, key: Column, k: int, step: int = 4) -> str:
     """The k-th smallest (1-based) value of a string key that starts with a hash.
 
     Keys whose leading characters are spread evenly (hex digests) are counted
-    by prefix; the prefix holding the k-th key is refined until few enough
-    keys remain to sort them on the driver.  Each round brings at most 16^step
-    prefix counts to the driver; no full sort of the data is needed.
+    by prefix, and the prefix that holds the k-th key is refined until all its
+    keys are equal.  Each round brings at most 16^step prefix counts to the
+    driver; no full sort of the data is needed.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     keyed = df.select(key.alias("_key"))
-    prefix_len, remaining, cond = 0, k, F.lit(True)
+    length, remaining = 0, k
     while True:
-        prefix_len += step
-        hist = sorted(
-            (r[0], r[1])
-            for r in keyed.where(cond)
-            .groupBy(F.substring("_key", 1, prefix_len).alias("_p"))
-            .count()
-            .collect()
-        )
-        running = 0
-        for prefix, count in hist:
-            if running + count >= remaining:
+        length += step
+        by_prefix = keyed.groupBy(F.substring("_key", 1, length).alias("_p"))
+        for prefix, count, low, high in sorted(by_prefix.agg(F.count("*"), F.min("_key"), F.max("_key")).collect()):
+            if count >= remaining:
                 break
-            running += count
+            remaining -= count
         else:
             raise ValueError(f"fewer than {k} keys")
-        remaining -= running
-        cond = cond & (F.substring("_key", 1, prefix_len) == F.lit(prefix))
-        if count <= max_candidates or prefix_len >= 64:
-            keys = sorted(r[0] for r in keyed.where(cond).collect())
-            return keys[remaining - 1]
+        if low == high:
+            return low
+        keyed = keyed.where(F.substring("_key", 1, length) == F.lit(prefix))
