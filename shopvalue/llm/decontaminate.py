@@ -1,11 +1,10 @@
 """Find copies of benchmark items in training documents, edited ones included.
 
-Items are cut into short runs of words.  A first pass counts how often each run
-occurs in the documents; of every few neighbouring runs in an item only the
-rarest becomes a seed, so common phrases start no alignments, yet an item that
-was copied very often still has seeds everywhere.  A second pass looks the
-seeds up in the documents and scores the text around each hit against the item
-with a Smith-Waterman alignment over words.
+Every short run of words in an item is a seed, so a copy is noticed as long as
+an edit left one of them whole.  The seeds are looked up in the documents, and
+the text around each hit is scored against the item with a Smith-Waterman
+alignment over words.  Common phrases hit a lot of unrelated text: where too few
+of the item's words are near for any alignment to reach the score, none is made.
 
 Words are compared in lower case and without punctuation.  The benchmark is
 read in blocks of bounded size, each of which is sent to all tasks.
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shopvalue.llm.shared import IDENTITY, starts_of_runs, text_slices, with_identity
-from shopvalue.llm.words import NOT_ALPHANUMERIC, Bytes, Words, split_words
+from shopvalue.llm.words import NOT_ALPHANUMERIC, Bytes, Words, mix, split_words
 from shopvalue.session import ship_package
 from shopvalue.tables import read_table
 
@@ -31,19 +30,19 @@ BLOCK_BYTES = 16 << 20  # benchmark text searched for at once
 
 @dataclass(frozen=True)
 class Search:
-    """``seed_words`` make a seed, the rarest of ``spacing`` neighbours is used,
-    and a copy scores at least ``min_score``: aligned words less ``penalty`` for
-    each changed, missing or added one, as a share of the item's words."""
+    """``seed_words`` make a seed, and a copy scores at least ``min_score``:
+    aligned words less ``penalty`` for each changed, missing or added one, as a
+    share of the item's words."""
 
     seed_words: int = 3
-    spacing: int = 3
     min_score: float = 0.5
     penalty: float = 0.5
 
 
 @dataclass
 class Items:
-    """A block of benchmark items: word hashes end to end, and their seeds."""
+    """A block of benchmark items: word hashes end to end, their seeds, and a
+    hash of each item with each of its words."""
 
     ids: np.ndarray
     offsets: np.ndarray
@@ -51,6 +50,7 @@ class Items:
     seeds: np.ndarray  # sorted
     item: np.ndarray
     position: np.ndarray
+    members: np.ndarray  # sorted
 
     @classmethod
     def of(cls, rows: list[Row], n: int) -> Items:
@@ -60,15 +60,12 @@ class Items:
         order = np.argsort(seeds, kind="stable")
         item = words.text[at][order]
         ids = np.array([-1 if r["item_id"] is None else r["item_id"] for r in rows], np.int64)
-        return cls(ids, offsets, words.hash, seeds[order], item, at[order] - offsets[item])
+        members = np.unique(_member(words.text, words.hash))
+        return cls(ids, offsets, words.hash, seeds[order], item, at[order] - offsets[item], members)
 
-    def rarest(self, counts: dict[int, int], spacing: int) -> Items:
-        """Keep the least frequent seed of each few neighbours in an item."""
-        often = np.array([counts.get(s, 0) for s in self.seeds.view(np.int64).tolist()], np.int64)
-        order = np.lexsort((often, self.position // spacing, self.item))
-        first = order[starts_of_runs(self.item[order], (self.position // spacing)[order])]
-        keep = np.sort(first)
-        return Items(self.ids, self.offsets, self.words, self.seeds[keep], self.item[keep], self.position[keep])
+
+def _member(item: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(word ^ mix(item.astype(np.uint64) + np.uint64(1)))
 
 
 def _words(text: pa.Array) -> Words:
@@ -117,6 +114,26 @@ def align(items: Items, which: np.ndarray, words: np.ndarray, start: np.ndarray,
     return best
 
 
+def _portions(width: np.ndarray, cells: int = 2_000_000) -> Iterator[np.ndarray]:
+    """Indexes of windows, similar widths together, in portions of bounded memory."""
+    order, done = np.argsort(width, kind="stable"), 0
+    while done < len(order):
+        take = min(len(order) - done, max(1, cells // int(width[order[done]])))
+        take = min(take, max(1, cells // int(width[order[done + take - 1]])))
+        yield order[done : done + take]
+        done += take
+
+
+def _words_in_common(items: Items, which: np.ndarray, words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """How many of ``words[start[i]:end[i]]`` occur in item ``which[i]``; no alignment scores more."""
+    size = end - start
+    window = np.repeat(np.arange(len(size)), size)
+    at = np.arange(len(window)) + (start - np.cumsum(size) + size)[window]
+    member = _member(which[window], words[at])
+    found = items.members[np.minimum(np.searchsorted(items.members, member), len(items.members) - 1)] == member
+    return np.bincount(window[found], minlength=len(size))
+
+
 def _matches(words: Words, items: Items, search: Search) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, item, score) of each item found in each text."""
     at, seed = _hits(words, items, search.seed_words)
@@ -137,13 +154,13 @@ def _matches(words: Words, items: Items, search: Search) -> tuple[np.ndarray, np
     start = np.maximum(borders[0], diagonal[first] - slack)
     end = np.minimum(borders[1], diagonal[last] + size + slack)
     score = np.zeros(len(first))
-    by_width = np.argsort(end - start, kind="stable")
-    done = 0
-    while done < len(by_width):  # similar widths together, in bounded memory
-        take = max(1, min(len(by_width) - done, 2_000_000 // int((end - start)[by_width[min(done + 4096, len(by_width) - 1)]])))
-        part = by_width[done : done + take]
+    common = np.zeros(len(first), np.int64)
+    for part in _portions(end - start):
+        common[part] = _words_in_common(items, item[part], words.hash, start[part], end[part])
+    enough = np.flatnonzero(common >= search.min_score * size)
+    for part in _portions((end - start)[enough]):
+        part = enough[part]
         score[part] = align(items, item[part], words.hash, start[part], end[part], search.penalty) / size[part]
-        done += take
     order = np.lexsort((-score, item, text))
     best = order[starts_of_runs(text[order], item[order])]
     best = best[score[best] >= search.min_score]
@@ -162,28 +179,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     spark, texts = docs.sparkSession, with_identity(docs.select(F.col("doc_id").cast("long"), "text"))
     schema = "_doc long, _row long, doc_id long, item_id long, score double"
     found = spark.createDataFrame([], schema)
-    n = search.seed_words
     for rows in _blocks(benchmark):
-        items = Items.of(rows, n)
-        shared = spark.sparkContext.broadcast(items)
+        shared = spark.sparkContext.broadcast(Items.of(rows, search.seed_words))
 
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def search_texts(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             items = shared.value
-            total = np.zeros(len(items.seeds), np.int64)
-            for batch in batches:
-                for part in text_slices(batch):
-                    total += np.bincount(_hits(_words(part.column("text")), items, n)[1], minlength=len(total))
-            first = starts_of_runs(items.seeds)
-            first = first[total[first] > 0]
-            columns = [pa.array(items.seeds[first].view(np.int64)), pa.array(total[first])]
-            yield pa.RecordBatch.from_arrays(columns, names=["seed", "n"])
-
-        counted = texts.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-        chosen = items.rarest({r["seed"]: r["n"] for r in counted.toLocalIterator()}, search.spacing)
-        seeds = spark.sparkContext.broadcast(chosen)
-
-        def search_texts(batches: Iterator[pa.RecordBatch], seeds=seeds) -> Iterator[pa.RecordBatch]:
-            items = seeds.value
             for batch in batches:
                 for part in text_slices(batch):
                     text, item, score = _matches(_words(part.column("text")), items, search)

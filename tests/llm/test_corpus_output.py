@@ -108,6 +108,22 @@ def test_edited_copies_are_found(spark, no_docs):
     assert decontaminate.benchmark_matches(no_docs, benchmark).count() == 0
 
 
+def test_short_items_with_a_fifth_changed_are_found(spark):
+    draw = random.Random(10)
+    word = lambda: "".join(draw.choice("abcdefghij") for _ in range(6))
+    items = [[word() for _ in range(15)] for _ in range(60)]
+    texts = []
+    for i, item in enumerate(items):
+        changed = {5 * k + draw.randrange(5) for k in range(3)}
+        copy = [word() if k in changed else w for k, w in enumerate(item)]
+        texts.append(" ".join([*(word() for _ in range(50)), *copy, *(word() for _ in range(50))]))
+    texts += [" ".join(item) for item in items[::2]]  # whole copies must not hide the edited ones
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.benchmark_matches(docs, benchmark).collect()}
+    assert found == {(i, i) for i in range(60)} | {(60 + i, 2 * i) for i in range(30)}
+
+
 def arc(version, name, records):
     """A made-up legacy archive."""
     extra = " 200 - - 0 f" if version == 2 else ""
