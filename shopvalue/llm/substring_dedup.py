@@ -15,8 +15,12 @@ stretches with the same hash.
    equal windows, and each group's smallest document id is its first holder.
 4. Blocks get the first holders back and drop what an earlier document holds.
 
-Equal stretches of a block are sent once, so a passage in a third of all
-documents costs one stretch per block.
+Equal stretches of a block are sent once, so the inside of a passage in a third
+of all documents costs one stretch per block.  At its edges stretches reach into
+what surrounds it, so they differ in every document yet have the same hash.
+Where a hash has too many different stretches, their windows are dealt out one by
+one, by a hash of all their bytes: equal windows still meet, and no task gets all
+the surroundings.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +44,7 @@ from shopvalue.tables import read_table
 
 LENGTH = 50
 BLOCK_BYTES = 2 << 20
+CROWD = 1 << 15  # different stretches with one hash (some two megabytes) that a task may get
 _INNER = 16  # bytes hashed to cut texts; a window holds length - 15 of these hashes
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _NO_ID = np.iinfo(np.int64).max
@@ -119,21 +125,27 @@ def _by_part(key: np.ndarray, parts: int) -> np.ndarray:
 def _split(part: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """(part, from, to) for each run of a sorted array."""
     begin = starts_of_runs(part)
-    return zip(part[begin].tolist(), begin.tolist(), np.append(begin[1:], len(part)).tolist(), strict=True)
+    return zip(part[begin].tolist(), begin.tolist(), np.append(begin, len(part))[1:].tolist(), strict=True)
 
 
 def _shared_hashes(blocks: DataFrame, parts: int, length: int) -> DataFrame:
-    """For each block, the hashes of its stretches that several documents hold."""
+    """For each block, the hashes of its stretches that several documents hold.
+
+    A hash with more than ``CROWD`` different stretches is listed twice."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             data, offsets, ids = _columns(row)
             found = cut_stretches(data, offsets, length)
             order = np.lexsort((ids[found.doc], found.key))
-            key, doc = found.key[order], ids[found.doc][order]
-            run = starts_of_runs(key, doc)  # once per document, at most twice per block
-            key = key[run]
-            key = key[np.append(True, True) if len(key) < 2 else np.r_[True, True, key[2:] != key[:-2]]][: len(key)] if len(key) else key
+            order = order[starts_of_runs(found.key[order], ids[found.doc][order])]  # once per document
+            key, content = found.key[order], _content(data, found.start[order], found.end[order])
+            send = np.zeros(len(key), bool)  # each different stretch, and a second document's even if equal
+            order = np.lexsort((content, key))
+            send[order[starts_of_runs(key[order], content[order])]] = True
+            send[:2] = True
+            send[2:] |= key[2:] != key[:-2]
+            key = key[send]
             cells = [(p, row["block"], key[i:j].astype("<u4").tobytes()) for p, i, j in _split(_by_part(key, parts))]
             columns = list(zip(*cells, strict=True)) or [[]] * 3
             types = [pa.int64(), pa.int64(), pa.binary()]
@@ -143,11 +155,13 @@ def _shared_hashes(blocks: DataFrame, parts: int, length: int) -> DataFrame:
         keys = [np.frombuffer(k, "<u4") for k in table["keys"].to_pylist()]
         every = np.sort(np.concatenate(keys))
         shared = np.unique(every[1:][every[1:] == every[:-1]])
+        crowded = np.unique(every[CROWD:][every[CROWD:] == every[:-CROWD]])
         answers = []
         for own in keys:
             own = np.unique(own)
             at = np.minimum(np.searchsorted(shared, own), max(0, len(shared) - 1))
-            answers.append(own[shared[at] == own].tobytes() if len(shared) else b"")
+            own = own[shared[at] == own] if len(shared) else own[:0]
+            answers.append((np.append(own, own[np.isin(own, crowded)]) if len(crowded) else own).tobytes())
         out = pa.table({"part": table["part"], "block": table["block"], "keys": pa.array(answers, pa.binary())})
         return out.filter(pa.array([bool(a) for a in answers], pa.bool_()))
 
@@ -159,21 +173,25 @@ def _first_holders(blocks: DataFrame, shared: DataFrame, parts: int, length: int
     """For each block, the first holder of the windows in its shared stretches.
 
     ``found`` packs (hash of the stretch's bytes, first window, number of
-    windows, document id), only where a later document of the block holds it."""
+    windows, document id), only where a later document of the block holds it.
+    ``windows`` packs (hash of the window's bytes, document id) for windows that
+    were dealt out one by one; one of the two columns is null."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             data, offsets, ids = _columns(row)
             found = cut_stretches(data, offsets, length)
-            part, wanted = _by_part(found.key, parts), np.zeros(len(found.key), bool)
+            part = _by_part(found.key, parts)
             known = np.sort(np.concatenate([np.frombuffer(s["keys"], "<u4").astype(np.uint64) | np.uint64(s["part"] << 32) for s in row["shared"]]))
             asked = (found.key & np.uint64(2**32 - 1)) | (part.astype(np.uint64) << np.uint64(32))
-            wanted = known[np.minimum(np.searchsorted(known, asked), len(known) - 1)] == asked
+            listed = np.searchsorted(known, asked, side="right") - np.searchsorted(known, asked)
+            wanted, crowded = listed == 1, listed > 1
+            single = _single_windows(data, found.start[crowded], found.end[crowded], ids[found.doc[crowded]], length)
             start, end, doc, part = (a[wanted] for a in (found.start, found.end, ids[found.doc], part))
             content = _content(data, start, end)
             order = np.lexsort((doc, content, part))
             run = starts_of_runs(part[order], content[order])
-            last = doc[order[np.append(run[1:], len(order)) - 1]]
+            last = doc[order[np.append(run, len(order))[1:] - 1]]
             one = order[run]  # the earliest document's
             size = end[one] - start[one]
             text = data[_spread(start[one], size)]
@@ -182,11 +200,34 @@ def _first_holders(blocks: DataFrame, shared: DataFrame, parts: int, length: int
                 (p, row["block"], np.stack([content[one[i:j]].view(np.int64), size[i:j], doc[one[i:j]], last[i:j]]).tobytes(), text[ends[i] : ends[j]].tobytes())
                 for p, i, j in _split(part[one])
             ]
+            cells += [(p, row["block"], single[:, i:j].tobytes(), None) for p, i, j in _split(_by_part(single[0].view(np.uint64), parts))]
             columns = list(zip(*cells, strict=True)) or [[]] * 4
             types = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["part", "block", "about", "text"])
 
     def settle(table: pa.Table) -> pa.Table:
+        single = pc.is_null(table["text"])
+        tables = [(settle_stretches, table.filter(pc.invert(single))), (settle_windows, table.filter(single))]
+        return pa.concat_tables([answer(part) for answer, part in tables if part.num_rows])
+
+    def settle_windows(table: pa.Table) -> pa.Table:
+        about = [np.frombuffer(a, np.int64).reshape(3, -1) for a in table["about"].to_pylist()]
+        content, doc, _ = np.concatenate(about, axis=1)
+        order = np.lexsort((doc, content))
+        run = starts_of_runs(content[order])
+        content, doc = content[order[run]], doc[order[run]]
+        answers = []
+        for own, _, last in about:
+            holder = doc[np.searchsorted(content, own)]
+            answers.append(np.stack([own, holder])[:, holder < last].tobytes())
+        return answered(table, windows=answers)
+
+    def answered(table: pa.Table, found: list | None = None, windows: list | None = None) -> pa.Table:
+        none = [None] * table.num_rows
+        out = pa.table({"block": table["block"], "found": pa.array(found or none, pa.binary()), "windows": pa.array(windows or none, pa.binary())})
+        return out.filter(pa.array([bool(a) for a in found or windows], pa.bool_()))
+
+    def settle_stretches(table: pa.Table) -> pa.Table:
         about = [np.frombuffer(a, np.int64).reshape(4, -1) for a in table["about"].to_pylist()]
         content, size, doc, last = np.concatenate(about, axis=1)
         text = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
@@ -213,12 +254,11 @@ def _first_holders(blocks: DataFrame, shared: DataFrame, parts: int, length: int
             late = holders[begin[chosen]] < a[3][asked]
             chosen, asked = chosen[late], asked[late]
             answers.append(np.stack([a[0][asked], first_window[chosen], count[chosen], holders[begin[chosen]]]).tobytes())
-        out = pa.table({"block": table["block"], "found": pa.array(answers, pa.binary())})
-        return out.filter(pa.array([bool(a) for a in answers], pa.bool_()))
+        return answered(table, found=answers)
 
     asked = shared.groupBy("block").agg(F.collect_list(F.struct("part", "keys")).alias("shared"))
     sent = blocks.join(asked, "block").mapInArrow(send, "part long, block long, about binary, text binary")
-    return sent.groupBy("part").applyInArrow(settle, "block long, found binary")
+    return sent.groupBy("part").applyInArrow(settle, "block long, found binary, windows binary")
 
 
 def _spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -231,6 +271,19 @@ def _content(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray
     return texts.hash(start, end)
 
 
+def _single_windows(data: np.ndarray, start: np.ndarray, end: np.ndarray, doc: np.ndarray, length: int) -> np.ndarray:
+    """Each different window of the given stretches: hash, first and last document, in order of the hash."""
+    if not len(start):
+        return np.zeros((3, 0), np.int64)
+    count = end - start - length + 1
+    at, doc = _spread(start, count), np.repeat(doc, count)
+    content = _content(data, at, at + length)
+    order = np.lexsort((doc, content))
+    run = starts_of_runs(content[order])
+    last = order[np.append(run[1:], len(order)) - 1]
+    return np.stack([content[order[run]].view(np.int64), doc[order[run]], doc[last]])
+
+
 def _earliest(text: np.ndarray, size: np.ndarray, doc: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The smallest document id that holds each window of the given stretches."""
     array = suffix_array(text)
@@ -260,6 +313,24 @@ def _removed(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, found: np.n
     return np.cumsum(depth[:-1]) > 0
 
 
+def _removed_windows(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
+    """Which bytes of a block lie in one of the given windows that an earlier document holds."""
+    content, holder = windows[:, np.argsort(windows[0].view(np.uint64))]
+    content = content.view(np.uint64)
+    every = np.arange(len(data) - length + 1)
+    own = _content(data, every, every + length)
+    likely = np.zeros(1 << 20, bool)  # by the first bits of the hash, as few windows are searched for
+    likely[content >> np.uint64(44)] = True
+    at = np.flatnonzero(likely[own >> np.uint64(44)])
+    place = np.minimum(np.searchsorted(content, own[at]), len(content) - 1)
+    doc = np.searchsorted(offsets, at, side="right") - 1
+    late = (content[place] == own[at]) & (at + length <= offsets[doc + 1]) & (holder[place] < ids[doc])
+    depth = np.zeros(len(data) + 1, np.int64)
+    depth[at[late]] += 1
+    depth[at[late] + length] -= 1
+    return np.cumsum(depth[:-1]) > 0
+
+
 def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts in
     a document of smaller id.
@@ -289,6 +360,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             data, offsets, ids = _columns(row)
             found = [np.frombuffer(f, np.int64).reshape(4, -1) for f in row["found"] or []]
             gone = _removed(data, offsets, ids, np.concatenate(found, axis=1), length) if found else np.zeros(len(data), bool)
+            windows = [np.frombuffer(w, np.int64).reshape(2, -1) for w in row["windows"] or []]
+            if windows:
+                gone |= _removed_windows(data, offsets, ids, np.concatenate(windows, axis=1), length)
             kept, n_removed, n_spans = [], [], []
             for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
                 mask = gone[start:end]
@@ -298,7 +372,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(kept, pa.binary()), pa.array(np.diff(offsets)), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    answers = holders.groupBy("block").agg(F.collect_list("found").alias("found"))
+    answers = holders.groupBy("block").agg(*(F.collect_list(c).alias(c) for c in ("found", "windows")))
     return blocks.join(answers, "block", "left").mapInArrow(
         apply, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     )

@@ -41,9 +41,10 @@ def test_repeated_lines(docs, no_docs, odd_rows):
     assert line_dedup.drop_repeated_lines(no_docs).count() == 0
 
 
-def test_repeated_passages(docs, no_docs, odd_rows):
+def without_passages(rows):
+    """What is left of each text, found by comparing all windows."""
     first = {}
-    texts = [(i, (t or "").encode()) for i, t, *_ in odd_rows]
+    texts = [(i, (t or "").encode()) for i, t, *_ in rows]
     for i, text in sorted(texts, key=lambda r: ident(r[0])):
         for at in range(len(text) - 49):
             first.setdefault(text[at : at + 50], ident(i))
@@ -55,10 +56,34 @@ def test_repeated_passages(docs, no_docs, odd_rows):
                 gone[at : at + 50] = True
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
         want.append((i, kept, len(text), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum())))
+    return want
+
+
+def test_repeated_passages(docs, no_docs, odd_rows):
+    want = without_passages(odd_rows)
     got = [(r[0], bytes(r[1]), *r[2:]) for r in substring_dedup.drop_repeated_passages(docs).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert sum(w[3] for w in want) > 1000
     assert substring_dedup.drop_repeated_passages(no_docs).count() == 0
+    assert substring_dedup.drop_repeated_passages(docs.where("length(text) < 40")).agg({"n_removed": "sum"}).first()[0] == 0
+
+
+def test_surroundings_of_a_frequent_passage_are_spread(spark, monkeypatch):
+    draw = random.Random(11)
+    some = lambda n: "".join(draw.choice("abcdefghijklmnop ") for _ in range(n))
+    passage, ends = some(300), [some(20) for _ in range(40)]
+    # some surroundings are shared too, so equal windows reach over the edges
+    rows = [(i, some(60) + draw.choice(ends) + passage + draw.choice(ends) + some(60)) for i in range(600)]
+    earliest = substring_dedup._earliest
+
+    def bounded(text, *rest):
+        assert len(text) < 20_000
+        return earliest(text, *rest)
+
+    monkeypatch.setattr(substring_dedup, "CROWD", 50)
+    monkeypatch.setattr(substring_dedup, "_earliest", bounded)
+    got = substring_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r[0], bytes(r[1]), *r[2:]) for r in got.collect()) == without_passages(rows)
 
 
 def test_suffix_arrays():
