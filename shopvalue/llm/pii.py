@@ -16,7 +16,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 from shopvalue.llm.shared import columns_ddl, text_slices
 from shopvalue.llm.tagger import PAD, WINDOW, Tagger, char_classes
-from shopvalue.session import ship_package
+from shopvalue.session import checkpoint, ship_package
 from shopvalue.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_DOCUMENTS = 400  # documents with digits that the tagger learns from,
+SAMPLE_DOCUMENTS = 400  # texts that the tagger learns from, half of them with personal data,
 SAMPLE_CHARS = 20_000  # and how much of each
 Span = tuple[int, int]
 
@@ -132,14 +132,44 @@ def labelled_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.nd
     return np.array(x).reshape(-1, WINDOW), np.array(y, np.int64).reshape(-1, WINDOW)
 
 
+def _sample(docs: DataFrame, size: int) -> list[str]:
+    """Up to ``size`` pieces of text: half around personal data, with each kind
+    as often as the others if the table holds enough of it, half with other digits.
+
+    All texts are searched, so what is rare is found too; texts are chosen by
+    their hash, and copies count once."""
+    texts = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("key"), "text")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[str, dict[int, int]] = {kind: {} for kind in (*KINDS, "none")}
+        for batch in batches:
+            for key, text in zip(batch.column("key").to_pylist(), batch.column("text"), strict=True):
+                found, _ = find_patterns(text.as_py())
+                for kind, first in {k: spans[0][0] for k, spans in found.items() if spans}.items() or [("none", 0)]:
+                    best[kind][key] = max(0, first - WINDOW) if first > SAMPLE_CHARS // 2 else 0
+            for kind, keys in best.items():
+                best[kind] = dict(sorted(keys.items())[:size])
+        rows = [(kind, key, start) for kind, keys in best.items() for key, start in keys.items()]
+        yield pa.RecordBatch.from_pylist([dict(zip(("kind", "key", "start"), row, strict=True)) for row in rows], schema)
+
+    schema = pa.schema([("kind", pa.string()), ("key", pa.int64()), ("start", pa.int64())])
+    found = checkpoint(texts.mapInArrow(search, "kind string, key long, start long"))
+    first = {k: found.where(F.col("kind") == k).select("key", "start").distinct().orderBy("key").limit(size).collect() for k in (*KINDS, "none")}
+    in_turn = dict.fromkeys(tuple(row) for rows in zip_longest(*(first[k] for k in KINDS)) for row in rows if row)
+    pieces = [*in_turn][: size // 2]
+    pieces += [tuple(row) for row in first["none"][: size - len(pieces)]] if pieces else []
+    if not pieces:
+        return []
+    starts = docs.sparkSession.createDataFrame(pieces, "key long, start long")
+    piece = F.substring("text", F.col("start").cast("int") + 1, F.lit(SAMPLE_CHARS)).alias("text")
+    return sorted(r["text"] for r in texts.join(F.broadcast(starts), "key").select("key", "start", piece).distinct().collect())
+
+
 def train_tagger(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, steps: int = 400) -> Tagger | None:
-    """Fit the tagger to at most ``max_documents`` documents that hold digits,
-    chosen by a hash of their id.  None if they hold no personal data."""
-    some = docs.where(F.col("text").rlike("[0-9]")).select("doc_id", "text")
-    ids = [r[0] for r in some.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_documents).collect()]
-    chosen = some.where(F.col("doc_id").isin(ids)).select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "doc_id")
-    rows = chosen.orderBy("doc_id", "text").limit(max_documents).collect()
-    x, y = labelled_windows([r["text"] for r in rows])
+    """Fit the tagger to at most ``max_documents`` texts.  None if no text of
+    the table holds personal data that the patterns find."""
+    ship_package(docs.sparkSession)
+    x, y = labelled_windows(_sample(docs, max_documents))
     if not y.any():
         return None
     tagger = Tagger(len(KINDS) + 1)

@@ -236,6 +236,17 @@ def test_tagger_learns_and_adds(spark, no_docs):
     assert pii.find_personal_data(no_docs, None).count() == 0
 
 
+def test_tagger_learns_from_rare_personal_data(spark):
+    # made-up phone numbers in 3 of 3000 texts, one of them far into its text
+    rows = [(i, f"stone {i} of the river {i % 90}") for i in range(3000)]
+    for i, before in ((700, ""), (1400, "the river " * 5000), (2100, "")):
+        rows[i] = (i, f"{before}call +1 (415) 555-{i:04} today")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert pii.train_tagger(docs, steps=1) is not None
+    sample = pii._sample(docs, 400)
+    assert len(sample) == 400 and sum("+1 (415) 555-" in text for text in sample) == 3
+
+
 def test_tagger_gradient():
     tagger, draw = Tagger(3, hidden=4), np.random.default_rng(0)
     x, y = draw.integers(0, 20, (6, 3)), draw.integers(0, 3, (6, 3))
