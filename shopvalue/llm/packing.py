@@ -120,11 +120,11 @@ def sequences(pieces: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of the packed stored documents, with a checksum of its ids."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Pack with the byte-level tokenizer; the ids reduced to a checksum."""
+    """Pack with the byte-level tokenizer; a checksum stands beside the ids."""
     pieces = pack(docs, tokenizer_path("byte_bpe_50k.json"))
-    columns = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"]
+    columns = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"]
     return pieces.select(*columns)

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import tempfile
+import zlib
 
 import numpy as np
 import pytest
@@ -85,6 +86,12 @@ def test_packing(docs, no_docs, odd_rows):
     assert packing.pack(no_docs, tokenizer_path("byte_bpe_50k.json")).count() == 0
 
 
+def test_packed_sequences_keep_their_ids(spark, docs, odd_rows, small_dir):
+    rows = corpus_pipeline.pack_sequences(spark, docs, small_dir).collect()
+    assert all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in rows)
+    assert sum(r["length"] for r in rows) == sum(len(encode("byte_bpe_50k.json", t)) for _, t, *_ in odd_rows)
+
+
 def test_edited_copies_are_found(spark, no_docs):
     draw = random.Random(9)
     word = lambda: "".join(draw.choice("abcdefghij") for _ in range(6))
