@@ -4,7 +4,8 @@ Patterns with checks (number ranges, the Luhn digit) find what is written in
 the usual way.  A character tagger, trained on what the patterns find in a
 bounded sample and on looser spellings of it, adds forms that they miss, such
 as phone numbers without a country code.  It never overrules the patterns: what
-they accepted stays, and what they looked at and refused isn't added.
+they accepted stays, and what they refused isn't added as the same kind.  It may
+hold another kind: a postcode and a phone number can look like one wrong card.
 
 Every span holds a digit or an ``@``, so only windows around those characters
 that no pattern has settled are tagged.  Windows overlap by half; each character takes
@@ -39,6 +40,8 @@ _USER = re.compile(r"[A-Za-z0-9._%+-]")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# a phone number, maybe with a postcode or year before it and hours after it
+_AMONG_NUMBERS = re.compile(r"(?:(?:[0-9]{5}|(?!00)[0-9]{4}) +)?((?:1[ ./-]?)?(?:\([0-9]{3}\)|[0-9]{3})[ ./-]?[0-9]{3}[ ./-]?[0-9]{4})(?: +.*)?")
 _MARK = re.compile(r"[0-9@]")
 
 
@@ -61,18 +64,18 @@ def _emails(text: str) -> Iterator[Span]:
         at = text.find("@", max(at + 1, end))
 
 
-def find_patterns(text: str) -> tuple[dict[str, list[Span]], list[Span]]:
-    """Accepted spans by kind, and those refused for a wrong number range or check digit."""
+def find_patterns(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
+    """Spans by kind: accepted ones, and those refused for a wrong number range or check digit."""
     found: dict[str, list[Span]] = {"email": list(_emails(text)), "ip": [], "card": [], "phone": []}
-    refused = []
+    refused: dict[str, list[Span]] = {kind: [] for kind in KINDS}
     for match in _IP.finditer(text):
         parts = match.group().split(".")
         fits = all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
-        (found["ip"] if fits else refused).append(match.span())
+        (found if fits else refused)["ip"].append(match.span())
     for match in _CARD.finditer(text):
         digits = match.group().replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19:
-            (found["card"] if passes_luhn(digits) else refused).append(match.span())
+            (found if passes_luhn(digits) else refused)["card"].append(match.span())
     for match in _PHONE.finditer(text):
         if 9 <= sum(c.isdigit() for c in match.group()) <= 15:
             found["phone"].append(match.span())
@@ -85,7 +88,9 @@ def _loosen(kind: str, value: str, draw: random.Random) -> str:
     if kind == "phone":
         a, b, c = digits[-10:-7], digits[-7:-4], digits[-4:]
         forms = [f"({a}) {b}-{c}", f"{a}.{b}.{c}", f"{a}/{b}-{c}", f"({a}) {b} {c}", f"0{a} {b} {c}", f"1-{a}-{b}-{c}"]
-        return draw.choice([*forms, *[f"{a}-{b}-{c}", f"{a} {b} {c}"] * 2])
+        pairs = f"0{digits[-9:]}"
+        forms += [f"1.{a}.{b}.{c}", *[a + b + c] * 4, *[" ".join(pairs[i : i + 2] for i in range(0, 10, 2))] * 3, f"{a}{b[:2]} {b[2:]}{c}"]
+        return draw.choice([*forms, *[f"{a}-{b}-{c}"] * 8, *[f"{a} {b} {c}"] * 4])
     if kind == "card":
         return draw.choice("./_").join(digits[i : i + 4] for i in range(0, len(digits), 4))
     if kind == "ip":
@@ -94,12 +99,19 @@ def _loosen(kind: str, value: str, draw: random.Random) -> str:
 
 
 def _decoy(draw: random.Random) -> str:
-    """A made-up number that isn't personal: a date, an amount, a version."""
+    """A made-up number that isn't personal: a date, an amount, a version, a book."""
     a, b, c = draw.randrange(10, 60), draw.randrange(10, 29), draw.randrange(1000, 9999)
     forms = [f"20{b}-{a % 12 + 1:02}-{b}", f"20{b}-{a % 12 + 1:02}-{b} {b % 24}:{a}:{b}", f"{a},{c % 1000:03}.{b}", f"{b}/{a % 12 + 1}/{c}"]
+    forms += [f"978-{a % 9}-{b}-{c}{a}-{b % 9}", f"{a % 9}-{b}{a % 9}-{c}{b % 9}-{a % 9}"]
     return draw.choice([*forms, f"v{a % 9}.{b}.{c}", f"{c}{c}", f"{b}:{a}", f"{a}-{b} {c}"])
 
 
+def _neighbour(draw: random.Random) -> str:
+    """A made-up number that often stands beside a phone number: a postcode, a year, hours."""
+    a, b = draw.randrange(1, 12), draw.randrange(10000, 99999)
+    return draw.choice([f"{b}", f"{b}", f"{draw.randrange(1950, 2030)}", "24/7", f"{a}-{a % 9 + 1}", f"{a}:30"])
+
+
 def labelled_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Training windows around every mark, with spans as the patterns label
     them and, twice as often, in a looser spelling or replaced by other numbers."""
@@ -112,13 +124,16 @@ def labelled_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.nd
             for start, stop, kind in spans:
                 if start < end:
                     continue
-                value = text[start:stop]
+                value, before, after = text[start:stop], "", ""
                 if loose and draw.random() < 0.3:
                     value, kind = _decoy(draw), 0
                 elif loose:
                     value = _loosen(KINDS[kind - 1], value, draw)
-                out += [text[end:start], value]
-                labels += [np.zeros(start - end, np.int64), np.full(len(value), kind)]
+                    if KINDS[kind - 1] == "phone":
+                        before = f"{_neighbour(draw)} " if draw.random() < 0.3 else ""
+                        after = f" {_neighbour(draw)}" if draw.random() < 0.3 else ""
+                out += [text[end:start], before, value, after]
+                labels += [np.zeros(start - end + len(before), np.int64), np.full(len(value), kind), np.zeros(len(after), np.int64)]
                 end = stop
             whole, label = "".join([*out, text[end:]]), np.concatenate([*labels, np.zeros(len(text) - end, np.int64)])
             classes, last = np.pad(char_classes(whole), WINDOW), -WINDOW
@@ -165,7 +180,7 @@ def _sample(docs: DataFrame, size: int) -> list[str]:
     return sorted(r["text"] for r in texts.join(F.broadcast(starts), "key").select("key", "start", piece).distinct().collect())
 
 
-def train_tagger(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, steps: int = 400) -> Tagger | None:
+def train_tagger(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, steps: int = 600) -> Tagger | None:
     """Fit the tagger to at most ``max_documents`` texts.  None if no text of
     the table holds personal data that the patterns find."""
     ship_package(docs.sparkSession)
@@ -188,17 +203,19 @@ def _plausible(kind: str, value: str) -> bool:
     if kind == "card":
         return 13 <= digits <= 19 and passes_luhn("".join(groups))
     # lists of years, book numbers and rows of a table look much like phone numbers
-    phone_like = 3 <= len(groups) <= 4 and not all(len(g) == 4 for g in groups)
-    return phone_like and 10 <= digits <= 15 and re.fullmatch(r"[0-9 ()./-]+", value) is not None
+    whole = "".join(groups)
+    book = digits == 13 and whole[:3] in ("978", "979") and sum(int(d) * (1 + i % 2 * 2) for i, d in enumerate(whole)) % 10 == 0
+    listed = len(groups) > 1 and all(len(g) == 4 for g in groups)
+    return 10 <= digits <= 15 and not book and not listed and re.fullmatch(r"[0-9 ()./-]+", value) is not None
 
 
-def tag_more(texts: list[str], settled: list[list[Span]], tagger: Tagger) -> list[dict[str, list[Span]]]:
-    """Spans that the tagger finds outside the settled ones, for each text."""
+def tag_more(texts: list[str], patterns: list[tuple[dict[str, list[Span]], dict[str, list[Span]]]], tagger: Tagger) -> list[dict[str, list[Span]]]:
+    """Spans that the tagger finds outside the accepted ones, and outside those refused as the same kind, for each text."""
     half, quarter = WINDOW // 2, WINDOW // 4
     windows, places, classes = [], [], {}
-    for i, (text, spans) in enumerate(zip(texts, settled, strict=True)):
+    for i, (text, (accepted, _)) in enumerate(zip(texts, patterns, strict=True)):
         taken = np.zeros(len(text) + 1, bool)
-        for start, end in spans:
+        for start, end in (span for spans in accepted.values() for span in spans):
             taken[start:end] = True
         cores = {m.start() // half + d for m in _MARK.finditer(text) if not taken[m.start()] for d in (-1, 0, 1)}
         if cores:
@@ -222,7 +239,10 @@ def tag_more(texts: list[str], settled: list[list[Span]], tagger: Tagger) -> lis
                 value = text[start:end]
                 start, end = end - len(value.lstrip()), start + len(value.rstrip())
                 kind = KINDS[label[start] - 1] if start < end else None
-                if kind and not taken[start:end].any() and _plausible(kind, text[start:end]):
+                among = _AMONG_NUMBERS.fullmatch(text, start, end) if kind == "phone" else None
+                start, end = among.span(1) if among else (start, end)
+                refused = kind and any(s < end and start < e for s, e in patterns[i][1][kind])
+                if kind and not refused and not taken[start:end].any() and _plausible(kind, text[start:end]):
                     found[i][kind].append((start, end))
     return found
 
@@ -248,8 +268,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
                 texts = part.column("_text").to_pylist()
                 marked = [i for i, text in enumerate(texts) if _MARK.search(text)]
                 patterns = [find_patterns(texts[i]) for i in marked]
-                settled = [[*refused, *(s for spans in found.values() for s in spans)] for found, refused in patterns]
-                more = tag_more([texts[i] for i in marked], settled, tagger) if tagger else [{k: [] for k in KINDS}] * len(marked)
+                more = tag_more([texts[i] for i in marked], patterns, tagger) if tagger else [{k: [] for k in KINDS}] * len(marked)
                 columns = [[""] * len(texts), [""] * len(texts)]
                 for i, (found, _), extra in zip(marked, patterns, more, strict=True):
                     columns[0][i] = _listed(found)

@@ -247,6 +247,23 @@ def test_tagger_learns_from_rare_personal_data(spark):
     assert len(sample) == 400 and sum("+1 (415) 555-" in text for text in sample) == 3
 
 
+def test_phone_numbers_beside_other_numbers():
+    # made-up phone numbers; a stand-in for the tagger labels every number as a phone
+    class Labels:
+        def decode(self, windows):
+            return np.full(windows.shape, 4, np.int8)
+
+    for text, phone in {
+        "10001 212-555-0199": "212-555-0199",
+        "1-800-555-1234 24/7": "1-800-555-1234",
+        "1.800.555.1234": "1.800.555.1234",
+        "5551234567": "5551234567",
+        "01 23 45 67 89": "01 23 45 67 89",
+    }.items():
+        more = pii.tag_more([text], [pii.find_patterns(text)], Labels())
+        assert [text[s:e] for s, e in more[0]["phone"]] == [phone]
+
+
 def test_tagger_gradient():
     tagger, draw = Tagger(3, hidden=4), np.random.default_rng(0)
     x, y = draw.integers(0, 20, (6, 3)), draw.integers(0, 3, (6, 3))
