@@ -1,7 +1,7 @@
 """Preparing text corpora for language-model training.
 
 Each module holds one operator on Spark DataFrames of documents (``doc_id``,
-``text``, any further columns) and the job that applies it to a stored table:
+``text``, any further columns), embeddings or conversations, and the job that applies it to a stored table:
 
 * ``sharding`` – even shards by extendible hashing
 * ``line_dedup`` – drop lines that other documents hold already
@@ -13,6 +13,10 @@ Each module holds one operator on Spark DataFrames of documents (``doc_id``,
 * ``pii`` – personal data by patterns and a trained tagger
 * ``packing`` – fixed-length training sequences
 * ``warc`` – legacy web archives to WARC
+* ``whitening`` – main components of embeddings at equal variance
+* ``neighbours`` – nearest vectors by small-world graphs
+* ``conversations`` – repair turns that are missing, repeated or out of order
 
-``words``, ``components``, ``encoding`` and ``shared`` hold what they share.
+``words``, ``components``, ``encoding``, ``vectors`` and ``shared`` hold what they
+share; ``small_world``, ``edit_paths``, ``suffixes`` and ``tagger`` one operator's core each.
 """
