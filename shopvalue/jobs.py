@@ -17,6 +17,7 @@ from shopvalue.operators import cleaning, reports
 from shopvalue.operators import rfm as rfm_ops
 from shopvalue.operators import scoring
 from shopvalue.operators import model as model_ops
+from shopvalue.session import checkpoint
 
 
 # -- cleaning ---------------------------------------------------------------
@@ -112,9 +113,8 @@ def reference_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency (elapsed days), frequency and spend per customer, kept for the later stages."""
-    from pyspark import StorageLevel
-    return rfm_ops.rfm(clean_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    """Recency (elapsed days), frequency and spend per customer."""
+    return rfm_ops.rfm(clean_lines(spark, data_dir))
 
 
 def rfm_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +128,8 @@ def rfm_midnight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def modelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RFM rows with a recency, kept in memory for the several passes scoring needs."""
-    return rfm_ops.modelled_customers(rfm(spark, data_dir)).persist()
+    """RFM rows with a recency, stored for the several passes that scoring needs."""
+    return checkpoint(rfm_ops.modelled_customers(rfm(spark, data_dir)))
 
 
 # -- scoring and segments ---------------------------------------------------
@@ -281,7 +281,7 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of R, F and M."""
     from shopvalue.operators.statistics import rfm_summary as summary
-    return summary(rfm(spark, data_dir).persist())
+    return summary(checkpoint(rfm(spark, data_dir)))
 
 
 def approx_rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,7 +293,7 @@ def approx_rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def cap_at_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency and spend capped at their 99th percentiles."""
     from shopvalue.operators.statistics import cap_at_quantile as cap
-    return cap(rfm(spark, data_dir).persist())
+    return cap(checkpoint(rfm(spark, data_dir)))
 
 
 def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,13 +374,9 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- stored tables, exports and the batch run ---------------------------------
 
 def output_dir(spark: SparkSession) -> str:
-    """A new folder of the (shared) warehouse for the file outputs of one run.
-
-    Each run has its own, so runs at the same time don't overwrite each other.
-    """
-    import uuid
+    """The folder of the (shared) warehouse that holds the file outputs; each run replaces the last one's."""
     from shopvalue.session import warehouse_dir
-    return f"{warehouse_dir(spark)}/shopvalue/run-{uuid.uuid4().hex}"
+    return f"{warehouse_dir(spark)}/shopvalue"
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,12 +398,13 @@ def load_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean-line, RFM and scored-customer CSV exports."""
+    """Write the clean-line, RFM and scored-customer CSV exports, replacing earlier ones."""
+    from shopvalue.plans.batch import score_customers
     from shopvalue.plans.storage import export_csv as export
     from shopvalue.schemas import CLEAN_COLUMNS
     tx = clean_lines(spark, data_dir)
-    customers = rfm(spark, data_dir).persist()
-    scored = scored_customers(spark, data_dir)
+    customers = checkpoint(rfm_ops.rfm(tx))
+    _, scored = score_customers(rfm_ops.modelled_customers(customers))
     return export(
         {"cleaned_data": tx.select(*CLEAN_COLUMNS), "rfm_table": customers, "customer_segments": scored},
         f"{output_dir(spark)}/exports",
@@ -423,9 +420,12 @@ def clv_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five chart tables; returns one row per table with its row count."""
     from shopvalue.plans.batch import chart_data, score_customers, write_chart_data
+    from shopvalue.plans.storage import taking_turns
     training, scored = score_customers(modelled_customers(spark, data_dir))
-    written = write_chart_data(chart_data(scored, training), output_dir(spark))
-    return spark.createDataFrame([(name, df.count()) for name, df in written.items()], "chart string, n_rows bigint")
+    with taking_turns(output_dir(spark)):
+        written = write_chart_data(chart_data(scored, training), output_dir(spark))
+        counts = [(name, df.count()) for name, df in written.items()]
+    return spark.createDataFrame(counts, "chart string, n_rows bigint")
 
 
 def refresh_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -482,7 +482,7 @@ def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     from shopvalue.operators.basket import association_rules, baskets, frequent_itemsets
     tx = clean_lines(spark, data_dir)
     n = baskets(tx).count()
-    return association_rules(frequent_itemsets(tx).persist(), n)
+    return association_rules(checkpoint(frequent_itemsets(tx)), n)
 
 
 def rfm_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

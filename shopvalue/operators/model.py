@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shopvalue.operators.rfm import RFM_CTES_SQL
 from shopvalue.operators.ranking import kth_smallest_key
+from shopvalue.session import checkpoint
 
 
 def log_target(customers: DataFrame) -> DataFrame:
@@ -202,7 +203,7 @@ def train_clv_model(customers: DataFrame, test_size: float = 0.2, seed: int = 42
     n = scaler.n_rows
     if n < 2:
         raise ValueError(f"the value model needs at least two customers, got {n}")
-    flagged = add_test_flag(scaler.transform(base), test_size, seed, n=n).persist()
+    flagged = checkpoint(add_test_flag(scaler.transform(base), test_size, seed, n=n))
     model = fit_least_squares(
         flagged.where(~F.col("is_test")), ["Recency_scaled", "Frequency_scaled"], "CLV_actual"
     )

@@ -18,6 +18,7 @@ from shopvalue.sources.segments import to_stored_columns
 
 log = logging.getLogger("shopvalue")
 
+
 @contextmanager
 def _stage(name: str):
     start = time.monotonic()
@@ -65,13 +66,17 @@ def chart_data(scored: DataFrame, training: ClvTraining) -> dict[str, DataFrame]
 
 
 def write_chart_data(tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
-    """Write each chart table as Parquet under ``out_dir``/charts/<name>, replacing it."""
+    """Write each chart table as Parquet under ``out_dir``/charts/<name>, replacing it.
+
+    As with the exports, jobs of one application take turns.
+    """
     spark = next(iter(tables.values())).sparkSession
     written = {}
-    for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/charts/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written[name] = spark.read.schema(df.schema).parquet(path)
+    with storage.taking_turns(out_dir):
+        for name, df in tables.items():
+            path = f"{out_dir.rstrip('/')}/charts/{name}"
+            df.write.mode("overwrite").parquet(path)
+            written[name] = spark.read.schema(df.schema).parquet(path)
     return written
 
 
@@ -93,15 +98,14 @@ def clv_batch_run(
 
     Every output is replaced, so a rerun (also after a failed, partial run)
     ends in the same state as one clean run.  The clean lines are read back
-    from the stored table and the customer table is kept in memory, so the
-    raw input is scanned once for the funnel and once for the write.
+    from the stored table and the customer table is stored between stages, so
+    the raw input is scanned once.
     """
     with _stage("clean"):
         tx, funnel = storage.clean_store_report(raw, transactions_table, cancel_prefix)
     with _stage("rfm"):
-        customers = rfm_ops.rfm(tx).persist()
+        customers = storage.snapshot(rfm_ops.rfm(tx))
         modelled = rfm_ops.modelled_customers(customers)
-        modelled.count()
     with _stage("score"):
         training, scored = score_customers(modelled)
         metrics = training.metrics.first().asDict()

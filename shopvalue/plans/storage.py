@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import logging
 import threading
-import uuid
+import time
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopvalue.operators import cleaning
-from shopvalue.session import checkpoint, remove_on_exit
+from shopvalue.session import checkpoint, file_system, remove_on_exit
 from shopvalue.sources.segments import SegmentLoad, load_segments
 
 log = logging.getLogger("shopvalue")
@@ -40,30 +44,59 @@ def create_tables(spark: SparkSession, database: str | None = None) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}customer_segments ({CUSTOMER_SEGMENTS_DDL}) USING parquet")
 
 
-def _new_location(spark: SparkSession, table: str) -> str:
-    """A folder of its own for one version of ``table``, in its database's folder."""
+KEEP_SECONDS = 24 * 3600  # replaced versions stay at least so long while the application that wrote them runs
+
+
+def _current_location(spark: SparkSession, table: str) -> str:
+    """Where the rows of ``table`` lie now; empty if there is no such table."""
+    if not spark.catalog.tableExists(table):
+        return ""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    return described["data_type"].rstrip("/") if described else ""
+
+
+def _next_version(spark: SparkSession, table: str) -> str:
+    """Claim a folder for the next version of ``table``, below its database's folder.
+
+    Versions are numbered, and the first is taken that neither holds the current
+    rows nor is claimed by a running application.  So a table that is replaced
+    every night takes turns between two folders.  A claim is an empty file that
+    only one application can create.  It goes when the application ends, and no
+    longer counts when it is one to two times ``KEEP_SECONDS`` old, which frees
+    the folders of applications that were killed.
+    """
     database, _, name = table.rpartition(".")
     database = database or spark.catalog.currentDatabase()
     info = {r["info_name"]: r["info_value"] for r in spark.sql(f"DESCRIBE DATABASE EXTENDED `{database}`").collect()}
-    return f"{info['Location'].rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    current = _current_location(spark, table)
+    period = int(time.time() // KEEP_SECONDS)
+    for number in count():
+        folder = f"{info['Location'].rstrip('/')}/{name}-version-{number}"
+        if current.endswith(f"/{name}-version-{number}"):
+            continue
+        files, earlier = file_system(spark, f"{folder}.claim-{period - 1}")
+        _, claim = file_system(spark, f"{folder}.claim-{period}")
+        if not files.exists(earlier) and files.createNewFile(claim):
+            remove_on_exit(spark, claim.toString())
+            return folder
 
 
 _switching = threading.Lock()
-_current: dict[str, str] = {}  # tables this process wrote, and where
 
 
 def replace_table(df: DataFrame, table: str) -> DataFrame:
     """Replace the contents of table ``table`` with ``df`` and return what was written.
 
-    The rows go to a new folder, and the table is pointed at it only when they
-    are complete, so jobs that read or replace the table at the same time never
-    see half of it.  The returned frame reads this version even after another
-    job has replaced the table.  A version that this process replaces itself is
-    deleted when it ends; earlier processes' versions stay.
+    The rows go to a folder of their own, and the table is pointed at it only
+    when they are complete, so jobs that read or replace the table at the same
+    time never see half of it.  The returned frame reads this version even after
+    another job has replaced the table.  Folders of earlier versions are
+    written over in turn, so they do not pile up.
     """
     spark = df.sparkSession
-    path = _new_location(spark, table)
-    df.write.parquet(path)
+    with _switching:
+        path = _next_version(spark, table)
+    df.write.mode("overwrite").parquet(path)
     with _switching:
         if spark.catalog.tableExists(table) and spark.table(table).dtypes == df.dtypes:
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
@@ -72,9 +105,6 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
             columns = ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
             spark.sql(f"DROP TABLE IF EXISTS {table}")
             spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{path}'")
-        if table in _current:
-            remove_on_exit(spark, _current[table])
-        _current[table] = path
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -137,6 +167,16 @@ def store_segments(
     return SegmentLoad(stored, quarantine)
 
 
+_turns: dict[str, threading.RLock] = defaultdict(threading.RLock)
+
+
+@contextmanager
+def taking_turns(out_dir: str) -> Iterator[None]:
+    """Let jobs of this application that write files to one folder do so one after another."""
+    with _turns[out_dir.rstrip("/")]:
+        yield
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed, comma-separated UTF-8 export, replacing an earlier one.
 
@@ -178,15 +218,18 @@ def export_csv(datasets: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each dataset as a CSV export under ``out_dir``/<name> and read it back.
 
     Returns one row per export: dataset, header line and data rows read back.
+    Jobs of one application take turns; those of different applications that run
+    at the same time need folders of their own.
     """
     spark = next(iter(datasets.values())).sparkSession
     rows = []
-    for name, df in datasets.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_csv(df, path)
-        n = read_csv_export(spark, path, df.schema).count()
-        rows.append((name, ",".join(df.columns), n))
-        log.info("exported %s: %d rows", path, n)
+    with taking_turns(out_dir):
+        for name, df in datasets.items():
+            path = f"{out_dir.rstrip('/')}/{name}"
+            write_csv(df, path)
+            n = read_csv_export(spark, path, df.schema).count()
+            rows.append((name, ",".join(df.columns), n))
+            log.info("exported %s: %d rows", path, n)
     return spark.createDataFrame(rows, "dataset string, header string, n_rows bigint")
 
 

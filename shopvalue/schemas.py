@@ -28,14 +28,6 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
-#: Raw lines read from workbooks, whose date cells are already typed.
-RAW_TYPED_DATE_SCHEMA = T.StructType(
-    [
-        f if f.name != "InvoiceDate" else T.StructField("InvoiceDate", T.TimestampNTZType())
-        for f in RAW_SCHEMA.fields
-    ]
-)
-
 PRICE_TYPE = T.DecimalType(18, 4)
 LINE_TOTAL_TYPE = T.DecimalType(28, 4)
 MONETARY_TYPE = T.DecimalType(38, 4)

@@ -7,6 +7,7 @@ import uuid
 import zipfile
 from pathlib import Path
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -90,10 +91,16 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(context.applicationId)
 
 
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
 def remove_on_exit(spark: SparkSession, path: str) -> None:
-    """Have Spark's driver delete a folder that this run wrote when it ends."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    """Have Spark's driver delete a file or folder that this run wrote when it ends."""
+    files, at = file_system(spark, path)
+    files.deleteOnExit(at)
 
 
 def run_folder(spark: SparkSession, kind: str) -> str:

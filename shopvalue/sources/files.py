@@ -3,9 +3,9 @@
 A delivered file is indivisible (a CSV may quote line breaks, a workbook is a
 zip archive), so the unit of parallelism is the file: a table of
 ``(file_name, content)`` rows, or a folder read with Spark's ``binaryFile``
-source, is parsed by ``mapInArrow`` with one small per-file parser, and Spark
-spreads the files over tasks.  A task's batch is bounded by the input split
-size, so memory does not grow with the number of files.
+source, is spread over tasks.  There a small parser cuts each file into fields
+and hands them on as columns of text, a bounded number of rows at a time;
+missing values, numbers and dates are then made of them by Spark.
 """
 
 from __future__ import annotations
@@ -14,120 +14,110 @@ import csv
 import datetime as dt
 import io
 import re
+import sys
 import zipfile
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator
+from itertools import islice, zip_longest
 from xml.etree import ElementTree as ET
 
-import sys
-
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvalue.schemas import RAW_COLUMNS, RAW_SCHEMA, RAW_TYPED_DATE_SCHEMA
+from shopvalue.schemas import RAW_COLUMNS
 
 # The parsers below run on executors; ship them by value so executors need
 # only pyarrow, not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Field texts that mean "missing" in a delivered CSV, in every column.
-NULL_TOKENS = frozenset(["", "NA", "N/A", "nan", "NaN", "NULL", "null", "#N/A"])
+NULL_TOKENS = ("", "NA", "N/A", "nan", "NaN", "NULL", "null", "#N/A")
 
-ROWS_PER_BATCH = 20_000  # rows of one file held as Python objects at once
+ROWS_PER_BATCH = 20_000  # rows of one file held at once
+TEXT_PER_BATCH = 32 << 20  # and characters, unless one row has more
 
 WORKBOOK_SUFFIXES = (".xlsx", ".xls")
 
-
-def _to_int(text):
-    try:
-        return int(text)
-    except (TypeError, ValueError):
-        try:
-            value = float(text)
-        except (TypeError, ValueError):
-            return None
-        return int(value) if value.is_integer() else None
+Rows = Iterator[list[str | None]]
 
 
-def _to_float(text):
-    try:
-        return float(text)
-    except (TypeError, ValueError):
-        return None
+def _places(header: list[str | None]) -> list[int]:
+    """Where each raw column stands in a file."""
+    missing = [c for c in RAW_COLUMNS if c not in header]
+    if missing:
+        raise ValueError(f"the header lacks columns {missing}: {header}")
+    return [header.index(c) for c in RAW_COLUMNS]
 
 
-def parse_invoice_csv(content: bytes, encoding: str = "ISO-8859-1") -> Iterator[dict]:
-    """Read the raw rows of one headed CSV export, mapping fields by header name.
+def csv_rows(content: bytes, encoding: str = "ISO-8859-1") -> Rows:
+    """The header and the fields of every line of a CSV export, exactly as decoded.
 
-    Quoting follows RFC 4180; text is kept exactly as decoded.  Quantity
-    becomes an integer and UnitPrice a float; other columns stay text.
+    Quoting follows RFC 4180.  Fields may be as long as the file.
     """
-    reader = csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding, newline=""))
-    header = next(reader, None)
-    if header is None:
-        return
-    index = {name: i for i, name in enumerate(header)}
-    missing = [c for c in RAW_COLUMNS if c not in index]
-    if missing:
-        raise ValueError(f"CSV header lacks columns {missing}: {header}")
-    for fields in reader:
-        if not fields:
-            continue
-        row = {}
-        for c in RAW_COLUMNS:
-            i = index[c]
-            v = fields[i] if i < len(fields) else ""
-            row[c] = None if v in NULL_TOKENS else v
-        row["Quantity"] = _to_int(row["Quantity"])
-        row["UnitPrice"] = _to_float(row["UnitPrice"])
-        yield row
-
-
-def _raw_arrow_schema(with_file: bool, typed_date: bool) -> pa.Schema:
-    fields = [pa.field("file_name", pa.string())] if with_file else []
-    for c in RAW_COLUMNS:
-        if c == "Quantity":
-            t = pa.int32()
-        elif c == "UnitPrice":
-            t = pa.float64()
-        elif c == "InvoiceDate" and typed_date:
-            t = pa.timestamp("us")
-        else:
-            t = pa.string()
-        fields.append(pa.field(c, t))
-    return pa.schema(fields)
-
-
-def _spark_schema(with_file: bool, typed_date: bool) -> str:
-    base = RAW_TYPED_DATE_SCHEMA if typed_date else RAW_SCHEMA
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in base.fields)
-    return ("file_name string, " + ddl) if with_file else ddl
-
-
-def _batches(parse, with_file: bool, typed_date: bool):
-    schema = _raw_arrow_schema(with_file, typed_date)
-
-    def run(batches):
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
+    return filter(None, csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding, newline="")))
+
+
+def _portions(rows: Rows) -> Iterator[list[list[str | None]]]:
+    """Some rows at a time, so that neither their number nor their text grows with the file."""
+    portion, size = [], 0
+    while more := list(islice(rows, min(256, ROWS_PER_BATCH))):
+        portion += more
+        size += sum(len(field) for row in more for field in row if field)
+        if len(portion) >= ROWS_PER_BATCH or size >= TEXT_PER_BATCH:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
+def _as_columns(rows_of: Callable[[bytes], Rows]):
+    """An Arrow function that turns files into text columns, with ``file_name`` first."""
+    schema = pa.schema([pa.field(c, pa.string()) for c in ["file_name", *RAW_COLUMNS]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = batch.column("file_name").to_pylist()
-            contents = batch.column("content").to_pylist()
-            for name, content in zip(names, contents):
-                parsed = iter(parse(content) if content is not None else [])
-                while rows := list(islice(parsed, ROWS_PER_BATCH)):
-                    cols = {c: [r[c] for r in rows] for c in RAW_COLUMNS}
-                    if with_file:
-                        cols = {"file_name": [name] * len(rows), **cols}
-                    yield pa.RecordBatch.from_pydict(cols, schema=schema)
+            for name, content in zip(batch.column("file_name"), batch.column("content")):
+                rows = iter(rows_of(content.as_py()) if content.is_valid else ())
+                header = next(rows, None)
+                if header is None:
+                    continue
+                places = _places(header)
+                for portion in _portions(rows):
+                    columns = list(zip_longest(*portion))
+                    fields = [columns[i] if i < len(columns) else [None] * len(portion) for i in places]
+                    names = pa.array([name.as_py()] * len(portion), pa.string())
+                    yield pa.RecordBatch.from_arrays([names, *(pa.array(f, pa.string()) for f in fields)], schema=schema)
 
     return run
 
 
+def _parsed(files: DataFrame, rows_of: Callable[[bytes], Rows]) -> DataFrame:
+    text = ", ".join(f"{c} string" for c in ["file_name", *RAW_COLUMNS])
+    return files.select("file_name", "content").mapInArrow(_as_columns(rows_of), text)
+
+
+def _numbers(fields: DataFrame) -> DataFrame:
+    """Quantity as an integer and UnitPrice as a double; null where the text is neither."""
+    units = F.expr("try_cast(Quantity as double)")
+    whole = F.when(units == F.floor(units), F.expr("try_cast(try_cast(Quantity as double) as int)"))
+    return fields.withColumns({"Quantity": whole, "UnitPrice": F.expr("try_cast(UnitPrice as double)")})
+
+
+def _columns(with_file_name: bool) -> list[str]:
+    return ["file_name", *RAW_COLUMNS] if with_file_name else RAW_COLUMNS
+
+
 def read_invoice_csv(files: DataFrame, with_file_name: bool = False) -> DataFrame:
-    """Raw invoice lines of every CSV export in a ``(file_name, content)`` table."""
-    src = files.select("file_name", "content")
-    return src.mapInArrow(_batches(parse_invoice_csv, with_file_name, False), _spark_schema(with_file_name, False))
+    """Raw invoice lines of every CSV export in a ``(file_name, content)`` table.
+
+    Fields are matched to columns by the header's names.  Those that say that a
+    value is missing become null, as do fields that a short line lacks.
+    """
+    fields = _parsed(files, csv_rows)
+    given = {c: F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)) for c in RAW_COLUMNS}
+    return _numbers(fields.withColumns(given)).select(*_columns(with_file_name))
 
 
 def binary_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
@@ -180,6 +170,67 @@ def excel_serial_to_datetime(serial: float) -> dt.datetime:
     return _EXCEL_EPOCH + dt.timedelta(microseconds=micros)
 
 
+def _elements(file: io.BufferedIOBase, parent: str, name: str) -> Iterator[ET.Element]:
+    """The children ``name`` of ``parent`` one by one, each forgotten after its turn."""
+    holder = None
+    for event, element in ET.iterparse(file, ("start", "end")):
+        tag = element.tag.rpartition("}")[2]
+        if event == "start" and tag == parent:
+            holder = element
+        elif event == "end" and tag == name and holder is not None:
+            yield element
+            holder.clear()
+
+
+def _cell_text(cell: ET.Element, shared: list[str]) -> tuple[str, str | None]:
+    """A cell's kind (s for text, n for a number) and its raw value."""
+    kind = cell.get("t", "n")
+    if kind == "inlineStr":
+        inline = cell.find("m:is", _NS)
+        return "s", _text_of(inline) if inline is not None else ""
+    value = cell.find("m:v", _NS)
+    text = value.text if value is not None else None
+    if kind == "s" and text is not None:
+        return "s", shared[int(text)]
+    return ("s" if kind in ("str", "e") else "n"), text
+
+
+def workbook_rows(content: bytes) -> Rows:
+    """The header and the fields of every row of a workbook's first sheet, as text.
+
+    The sheet is read as a stream.  Absent cells are null and rows without any
+    cell are left out.  InvoiceDate is a date serial or a text in either shape
+    of the CSV exports, and comes out in ISO form; anything else there is an error.
+    """
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        raise ValueError("not an .xlsx workbook (legacy binary .xls files are not supported)")
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        shared = []
+        if "xl/sharedStrings.xml" in book.namelist():
+            with book.open("xl/sharedStrings.xml") as file:
+                shared = [_text_of(item) for item in _elements(file, "sst", "si")]
+        with book.open(_first_sheet_path(book)) as file:
+            date, width = None, 0
+            for row in _elements(file, "sheetData", "row"):
+                fields: dict[int, tuple[str, str | None]] = {}
+                place = 0
+                for cell in row.findall("m:c", _NS):
+                    at = _CELL_REF.match(cell.get("r") or "")
+                    place = _column_index(at.group(1)) if at else place
+                    fields[place] = _cell_text(cell, shared)
+                    place += 1
+                if all(text is None for _, text in fields.values()):
+                    continue
+                if not width:
+                    width = max(fields) + 1
+                    date = next((i for i, (_, text) in fields.items() if text == "InvoiceDate"), None)
+                elif date in fields and fields[date][1] is not None:
+                    kind, text = fields[date]
+                    when = excel_serial_to_datetime(float(text)) if kind == "n" else _text_date(text)
+                    fields[date] = ("s", when and when.isoformat(" "))
+                yield [fields.get(i, ("s", None))[1] for i in range(width)]
+
+
 def _text_date(text: str) -> dt.datetime | None:
     """A date cell typed as text, in either shape that the CSV exports use."""
     if text.strip() in NULL_TOKENS:
@@ -192,86 +243,13 @@ def _text_date(text: str) -> dt.datetime | None:
     raise ValueError(f"unreadable InvoiceDate cell {text!r}")
 
 
-def read_sheet_cells(content: bytes) -> list[dict[int, tuple[str, str]]]:
-    """Rows of the first sheet: for each row, column index -> (cell type, raw value)."""
-    if not zipfile.is_zipfile(io.BytesIO(content)):
-        raise ValueError("not an .xlsx workbook (legacy binary .xls files are not supported)")
-    zf = zipfile.ZipFile(io.BytesIO(content))
-    shared = []
-    if "xl/sharedStrings.xml" in zf.namelist():
-        sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-        shared = [_text_of(si) for si in sst.findall("m:si", _NS)]
-    sheet = ET.fromstring(zf.read(_first_sheet_path(zf)))
-    rows = []
-    for row in sheet.iterfind("m:sheetData/m:row", _NS):
-        cells = {}
-        next_col = 0
-        for c in row.findall("m:c", _NS):
-            ref = c.get("r")
-            col = _column_index(_CELL_REF.match(ref).group(1)) if ref else next_col
-            next_col = col + 1
-            kind = c.get("t", "n")
-            if kind == "inlineStr":
-                is_node = c.find("m:is", _NS)
-                cells[col] = ("s", _text_of(is_node) if is_node is not None else "")
-                continue
-            v = c.find("m:v", _NS)
-            if v is None or v.text is None:
-                continue
-            if kind == "s":
-                cells[col] = ("s", shared[int(v.text)])
-            elif kind in ("str", "e"):
-                cells[col] = ("s", v.text)
-            else:
-                cells[col] = ("n", v.text)
-        rows.append(cells)
-    return rows
-
-
-def parse_invoice_workbook(content: bytes) -> list[dict]:
-    """Raw invoice lines of a workbook's first sheet, mapped by header name.
-
-    Absent cells are null; InvoiceDate is read from a date serial (or text)
-    as a naive timestamp and fails if it is neither; other numeric cells become numbers or text as the
-    column requires.
-    """
-    sheet = read_sheet_cells(content)
-    if not sheet:
-        return []
-    header = {v[1]: i for i, v in sheet[0].items()}
-    missing = [c for c in RAW_COLUMNS if c not in header]
-    if missing:
-        raise ValueError(f"first sheet lacks columns {missing}")
-    out = []
-    for cells in sheet[1:]:
-        if not cells:
-            continue
-        row = {}
-        for c in RAW_COLUMNS:
-            cell = cells.get(header[c])
-            if cell is None:
-                row[c] = None
-                continue
-            kind, value = cell
-            if c == "Quantity":
-                row[c] = _to_int(value)
-            elif c == "UnitPrice":
-                row[c] = _to_float(value)
-            elif c == "InvoiceDate":
-                row[c] = excel_serial_to_datetime(float(value)) if kind == "n" else _text_date(value)
-            else:
-                row[c] = value
-        out.append(row)
-    return out
-
-
 def read_invoice_workbooks(files: DataFrame, with_file_name: bool = False) -> DataFrame:
     """Raw invoice lines of the first sheet of every workbook in a ``(file_name, content)`` table."""
-    src = files.select("file_name", "content")
-    return src.mapInArrow(_batches(parse_invoice_workbook, with_file_name, True), _spark_schema(with_file_name, True))
+    fields = _numbers(_parsed(files, workbook_rows))
+    return fields.withColumn("InvoiceDate", F.col("InvoiceDate").cast("timestamp_ntz")).select(*_columns(with_file_name))
 
 
-def is_workbook(file_name="file_name"):
+def is_workbook(file_name: str = "file_name") -> Column:
     name = F.lower(F.col(file_name))
     return name.endswith(WORKBOOK_SUFFIXES[0]) | name.endswith(WORKBOOK_SUFFIXES[1])
 
@@ -283,11 +261,11 @@ def load_transactions(files: DataFrame) -> DataFrame:
     Workbook dates are typed; they are rendered as ISO text so that both
     kinds share the raw schema and the cleaning rules.
     """
-    csv_rows = read_invoice_csv(files.where(~is_workbook()))
-    wb_rows = read_invoice_workbooks(files.where(is_workbook())).withColumn(
+    csv_lines = read_invoice_csv(files.where(~is_workbook()))
+    workbook_lines = read_invoice_workbooks(files.where(is_workbook())).withColumn(
         "InvoiceDate", F.date_format("InvoiceDate", "yyyy-MM-dd HH:mm:ss")
     )
-    return csv_rows.unionByName(wb_rows)
+    return csv_lines.unionByName(workbook_lines)
 
 
 def load_summary(raw: DataFrame) -> DataFrame:

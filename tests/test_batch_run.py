@@ -2,7 +2,7 @@
 
 import tempfile
 
-from shopvalue import tables
+from shopvalue import jobs, tables
 from shopvalue.plans import batch, storage
 from shopvalue.schemas import SCORED_COLUMNS
 
@@ -29,3 +29,16 @@ def test_metrics_are_reported(spark, small_dir):
     run = batch.clv_batch_run(tables.invoice_lines(spark, small_dir), out, transactions_table="transactions_metrics")
     assert set(run.metrics) == {"mae", "mse", "r2"}
     assert run.training.holdout.count() == -(-run.scored.count() * 2 // 10)
+
+
+def test_jobs_leave_one_set_of_files_at_a_known_place(spark, small_dir):
+    place = f"{jobs.output_dir(spark)}/exports"
+    for job in (jobs.export_csv, jobs.clv_batch_run, jobs.clv_batch_run, jobs.export_csv):
+        result = job(spark, small_dir)
+    rows = {r.dataset: r.n_rows for r in result.collect()}
+    assert set(rows) == {"cleaned_data", "rfm_table", "customer_segments"}
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(jobs.output_dir(spark)).select("path").collect()
+    folders = {r.path.rsplit("/", 1)[0].removeprefix("file:") for r in found if "/exports/" in r.path}
+    assert folders == {f"{place.removeprefix('file:')}/{name}" for name in rows}
+    assert storage.read_scored_csv(spark, f"{place}/customer_segments").count() == rows["customer_segments"]
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

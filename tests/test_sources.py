@@ -78,14 +78,26 @@ def test_legacy_xls_fails_clearly(spark):
 
 
 def test_long_file_arrives_in_batches(monkeypatch):
-    import pyarrow as pa
-
     monkeypatch.setattr(files, "ROWS_PER_BATCH", 100)
     header = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\r\n"
     content = (header + "1,A,,2,1/2/2023 9:05,1.5,7.0,France\r\n" * 250).encode("ISO-8859-1")
-    batch = pa.RecordBatch.from_pydict({"file_name": ["a.csv"], "content": [content]})
-    parts = list(files._batches(files.parse_invoice_csv, True, False)([batch]))
-    assert [p.num_rows for p in parts] == [100, 100, 50]
+    assert [len(p) for p in files._portions(iter(files.csv_rows(content)))] == [100, 100, 51]
+    monkeypatch.setattr(files, "TEXT_PER_BATCH", 1000)
+    assert sum(len(p) for p in files._portions(iter(files.csv_rows(content * 9)))) == 251 * 9
+
+
+def test_odd_lines(spark):
+    # made-up export: a field beyond the parser's usual limit, a short line, an empty one, odd numbers
+    long = "x" * 200_000 + ", y"
+    lines = [
+        "CustomerID,InvoiceNo,StockCode,Description,Quantity,InvoiceDate,Extra,UnitPrice,Country",
+        f'7,1,A,"{long}",6.0,1/2/2023 9:05,e,1e-3,France', "8,2,B", "", "N/A,3,null,#N/A,2.5,NaN,e,free,  NA",
+    ]
+    df = spark.createDataFrame([("a.csv", "\r\n".join(lines).encode()), ("b.csv", b""), ("c.csv", None)], "file_name string, content binary")
+    one, two, three = files.read_invoice_csv(df, with_file_name=True).orderBy("InvoiceNo").collect()
+    assert tuple(one) == ("a.csv", "1", "A", long, 6, "1/2/2023 9:05", 0.001, "7", "France")
+    assert tuple(two) == ("a.csv", "2", "B", None, None, None, None, "8", None)
+    assert tuple(three) == ("a.csv", "3", None, None, None, None, None, None, "  NA")
 
 
 def test_workbook_dates_typed_as_text():
@@ -93,7 +105,7 @@ def test_workbook_dates_typed_as_text():
 
     header = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
     row = lambda date: ["1", "A", "MUG", 6, date, 2.5, "7", "France"]
-    parsed = files.parse_invoice_workbook(_xlsx([header, row("2023-01-02 09:05:00"), row("1/2/2023 9:05")]))
-    assert [r["InvoiceDate"] for r in parsed] == [dt.datetime(2023, 1, 2, 9, 5)] * 2
+    _, *parsed = files.workbook_rows(_xlsx([header, row("2023-01-02 09:05:00"), row("1/2/2023 9:05")]))
+    assert [r[4] for r in parsed] == ["2023-01-02 09:05:00"] * 2
     with pytest.raises(ValueError, match="unreadable InvoiceDate"):
-        files.parse_invoice_workbook(_xlsx([header, row("soon")]))
+        list(files.workbook_rows(_xlsx([header, row("soon")])))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -89,3 +90,19 @@ def test_views_answer_sql(spark, small_dir):
     assert "clean_transactions" in names
     n = spark.sql("SELECT count(*) FROM clean_transactions").first()[0]
     assert n == cleaning.clean_transactions(tables.invoice_lines(spark, small_dir)).count()
+
+
+def test_versions_take_turns(spark, monkeypatch):
+    def folder_of(number):
+        frame = storage.replace_table(spark.range(number), "taking_turns")
+        assert spark.table("taking_turns").count() == number
+        return frame, frame.inputFiles()[0].rsplit("/", 2)[1]
+
+    first, one = folder_of(1)
+    second, two = folder_of(2)
+    _, three = folder_of(3)
+    assert len({one, two, three}) == 3
+    assert (first.count(), second.count()) == (1, 2)  # replaced versions stay readable meanwhile
+    later = time.time() + 3 * storage.KEEP_SECONDS
+    monkeypatch.setattr(storage.time, "time", lambda: later)
+    assert [folder_of(n)[1] for n in (4, 5, 6)] == [one, two, three]
