@@ -566,3 +566,51 @@ def build_report_database(spark: SparkSession, data_dir: str) -> DataFrame:
     result = run(tables.invoice_lines(spark, data_dir), output_dir(spark))
     segments = replace_table(to_stored_columns(result.scored), "customer_segments")
     return describe_columns({"transactions": result.transactions, "customer_segments": segments})
+
+
+def merged_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One readable name per product code."""
+    from shopvalue.operators.products import merged_product_names as merged
+    return merged(tables.invoice_lines(spark, data_dir))
+
+
+# -- forecasts and timelines ----------------------------------------------------
+
+def seasonal_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of the next twelve months per country."""
+    from shopvalue.operators.seasonal import seasonal_revenue_forecast as forecast
+    return forecast(clean_lines(spark, data_dir))
+
+
+def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments of each customer and the dates between which they held."""
+    from shopvalue.operators.customer_timeline import segment_history as history
+    return history(clean_lines(spark, data_dir))
+
+
+def time_to_next_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers back after so many days, per segment."""
+    from shopvalue.operators.customer_timeline import time_to_next_purchase as waits
+    return waits(clean_lines(spark, data_dir), scoring.segment_customers(modelled_customers(spark, data_dir)))
+
+
+def repeat_purchase_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected purchases and spend of each customer in the next 90 days; the fitted
+    parameters are logged and stored as table ``repeat_purchase_model``."""
+    from dataclasses import asdict
+    from shopvalue.operators.repeat_purchase import repeat_purchase_value as forecast
+    from shopvalue.plans.storage import replace_table
+    customers, model = forecast(clean_lines(spark, data_dir))
+    parameters = [(name, value) for name, value in asdict(model).items()]
+    replace_table(spark.createDataFrame(parameters, "parameter string, value double"), "repeat_purchase_model")
+    return customers
+
+
+def retention_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers to contact first, with the value at stake and a product to offer."""
+    from shopvalue.operators.forecasting import churn_prediction as predict
+    from shopvalue.operators.history import product_recommendations as recommend, retention_campaign as campaign
+    from shopvalue.plans.batch import score_customers
+    tx = clean_lines(spark, data_dir)
+    _, scored = score_customers(modelled_customers(spark, data_dir))
+    return campaign(predict(tx), scored, recommend(tx, basket_rules(spark, data_dir), scored))

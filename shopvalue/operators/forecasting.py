@@ -72,10 +72,12 @@ def future_clv_model(tx: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF, test_s
 
 
 def churn_prediction(tx: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF, test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    """Probability that a customer active before the cutoff buys nothing after it.
+    """Probability that a customer stops buying, for all customers with a dated line.
 
     Logistic regression (MLlib, distributed) on scaled R, F and M before the
-    cutoff, trained on the seeded split; holdout area under ROC is logged.
+    cutoff, trained on the seeded split to tell who buys nothing after it;
+    holdout area under ROC is logged.  Customers new since the cutoff are judged
+    by what they have bought so far, and their ``churned`` is null.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -98,7 +100,9 @@ def churn_prediction(tx: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF, test_s
     for name, coef in zip(["Recency_scaled", "Frequency_scaled", "_m_scaled"], fitted.coefficients.toArray()):
         margin = margin + F.lit(float(coef)) * F.col(name)
     probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-    scored = flagged.withColumn("churn_probability", probability)
+    recent = modelled_customers(rfm(split_at_cutoff(tx, cutoff)[1])).join(base, "CustomerID", "left_anti")
+    recent = scaler.transform(recent.withColumn("_m", F.col("Monetary").cast("double"))).withColumn("is_test", F.lit(False))
+    scored = flagged.unionByName(recent, allowMissingColumns=True).withColumn("churn_probability", probability)
     test = scored.where(F.col("is_test")).select(
         F.col("churned").cast("double").alias("label"), F.col("churn_probability").alias("rawPrediction")
     )

@@ -89,3 +89,35 @@ def product_recommendations(tx: DataFrame, rules: DataFrame, valued: DataFrame)
     return new.join(valued.select("CustomerID", "CLV_predicted"), "CustomerID").select(
         "CustomerID", "StockCode", "confidence", "CLV_predicted"
     ).orderBy(F.desc("CLV_predicted"), "CustomerID", F.desc("confidence"), "StockCode")
+
+
+def retention_campaign(churn: DataFrame, scored: DataFrame, offers: DataFrame) -> DataFrame:
+    """Whom to contact first: the value at stake and the product to offer, one row per customer.
+
+    ``churn`` has a ``churn_probability``, ``scored`` a ``Segment`` and
+    ``CLV_predicted``, and ``offers`` products with a confidence; the surest
+    offer is made, ties going to the code that sorts first.
+    """
+    best = offers.groupBy("CustomerID").agg(F.min(F.struct(-F.col("confidence"), "StockCode"))["StockCode"].alias("offer"))
+    customers = churn.select("CustomerID", "churn_probability").join(scored.select("CustomerID", "Segment", "CLV_predicted"), "CustomerID")
+    at_risk = (F.col("churn_probability") * F.col("CLV_predicted")).alias("value_at_risk")
+    return customers.join(best, "CustomerID", "left").select(
+        "CustomerID", "Segment", "churn_probability", "CLV_predicted", at_risk, "offer"
+    ).orderBy(F.desc("value_at_risk"), "CustomerID")
+
+
+def win_back_alerts(purchases: DataFrame, latest: DataFrame, vips: DataFrame, days: int = 60) -> DataFrame:
+    """Each pause of ``days`` or more in a VIP's purchases, also one that still lasts.
+
+    ``purchases`` holds ``CustomerID`` and ``InvoiceDate``, ``latest`` one row
+    with the latest ``InvoiceDate`` of any customer, up to which time has passed.
+    """
+    following = F.lead("InvoiceDate").over(Window.partitionBy("CustomerID").orderBy("InvoiceDate"))
+    due = (F.col("InvoiceDate") + F.make_dt_interval(F.lit(days))).alias("alert_at")
+    pauses = purchases.select("CustomerID", "InvoiceDate").distinct().select(
+        "CustomerID", F.col("InvoiceDate").alias("last_purchase"), due, following.alias("returned_at")
+    )
+    now = latest.agg(F.max("InvoiceDate").alias("_now"))
+    missed = pauses.where(F.col("returned_at").isNull() | (F.col("returned_at") > F.col("alert_at")))
+    reached = missed.crossJoin(F.broadcast(now)).where(F.col("alert_at") <= F.col("_now"))  # one row
+    return reached.join(vips.select("CustomerID", "CLV_predicted"), "CustomerID").select(*pauses.columns, "CLV_predicted")

@@ -6,11 +6,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvalue.operators import cleaning
+from shopvalue.operators import cleaning, history, kpis
 from shopvalue.operators.incremental import RfmState, build_state, merge_state, rfm_from_state
 from shopvalue.operators.reports import MONTH_FORMAT
+from shopvalue.operators.rfm import modelled_customers
+from shopvalue.plans.batch import score_customers
+from shopvalue.plans.storage import replace_table
 from shopvalue.schemas import RAW_SCHEMA
 from shopvalue.functions.numeric import round_money
+from shopvalue.session import checkpoint
 from shopvalue.sources.files import read_invoice_csv
 
 
@@ -189,3 +193,73 @@ def read_rfm(spark: SparkSession, state_dir: str) -> DataFrame:
     """The RFM table of the latest committed state version."""
     state = _state_before(spark, state_dir, 1 << 62)
     return rfm_from_state(state)
+
+
+def stream_win_back_alerts(
+    raw: DataFrame, segments: DataFrame, table: str, state_dir: str, checkpoint_dir: str, days: int = 60, available_now: bool = True
+):
+    """Keep ``table`` current with the pauses of ``days`` or more in stored VIPs' purchases.
+
+    A pause ends with time, not with a line of the customer's own, and a
+    back-dated line can refute an alert.  So the VIPs' purchase times are kept
+    (each batch adds its own), and the alerts are made of them anew.  Lines of
+    other customers only move the clock.
+    """
+    vips = segments.where(F.col("Segment") == "VIP").select("CustomerID", "CLV_predicted")
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        dated = checkpoint(cleaning.clean_transactions(batch).select("CustomerID", "InvoiceDate").where("InvoiceDate is not null"))
+        dated.join(vips, "CustomerID", "left_semi").distinct().write.mode("overwrite").parquet(f"{state_dir}/purchases/batch_id={batch_id}")
+        dated.agg(F.max("InvoiceDate").alias("InvoiceDate")).write.mode("overwrite").parquet(f"{state_dir}/latest/batch_id={batch_id}")
+        purchases, latest = (spark.read.parquet(f"{state_dir}/{name}") for name in ("purchases", "latest"))
+        replace_table(history.win_back_alerts(purchases, latest, vips, days), table)
+
+    return _run(raw.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(refresh), available_now)
+
+
+DASHBOARD_COLUMNS = ["CustomerID", "Recency", "Frequency", "Monetary", "CLV_predicted", "R_score", "F_score", "M_score", "RFM_Score", "Segment"]
+
+
+def _add_part(rows: DataFrame, table: str, folder: str, batch_id: int) -> None:
+    """Add a batch's rows to ``table`` as a partition; a replayed batch replaces its own."""
+    spark = rows.sparkSession
+    rows.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        spark.sql(f"CREATE TABLE {table} ({columns}, batch_id BIGINT) USING parquet PARTITIONED BY (batch_id) LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (batch_id = {batch_id})")
+    spark.catalog.refreshTable(table)
+
+
+def stream_dashboard(
+    files: DataFrame, sheet: DataFrame, state_dir: str, checkpoint_dir: str, database: str = "default", available_now: bool = True
+):
+    """Keep the dashboard's tables current as export files arrive.
+
+    The history starts with the lines of ``sheet``.  Each batch of files adds
+    its clean lines to table ``transactions``, is merged into the stored RFM
+    state, and then all customers are modelled and scored anew: tables
+    ``customer_segments`` and ``dashboard_kpis`` are replaced as a whole.  The
+    work of a refresh grows with the new lines and the customers, not with the
+    history.  Everything is stored by batch number, so a batch replayed after a
+    restart counts once.
+    """
+    merge = _merge_batch(state_dir)
+
+    def add(raw: DataFrame, batch_id: int) -> None:
+        lines = checkpoint(raw)
+        _add_part(cleaning.clean_transactions(lines), f"{database}.transactions", f"{state_dir}/transactions", batch_id)
+        merge(lines, batch_id)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        add(read_invoice_csv(batch), batch_id)
+        customers = rfm_from_state(_state_before(batch.sparkSession, state_dir, batch_id + 1))
+        _, scored = score_customers(checkpoint(modelled_customers(customers)))
+        segments = replace_table(scored.select(*DASHBOARD_COLUMNS), f"{database}.customer_segments")
+        replace_table(kpis.bi_kpi_report(segments), f"{database}.dashboard_kpis")
+
+    if _state_before(files.sparkSession, state_dir, 0) is None:
+        add(sheet, -1)
+    return _run(files.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(refresh), available_now)

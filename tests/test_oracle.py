@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from shopvalue import jobs
-from shopvalue.operators import cleaning, forecasting, kpis, model, reports, rfm, scoring, statistics
+from shopvalue.operators import cleaning, forecasting, kpis, model, products, reports, rfm, scoring, statistics
 from shopvalue.plans import batch, storage
 from shopvalue.sources import segments
 
@@ -54,6 +54,7 @@ CASES = {
     "store_transactions": storage.STORE_TRANSACTIONS_SQL,
     "rfm_incremental_merge": rfm.RFM_SQL,
     "future_clv_model": forecasting.FUTURE_CLV_MODEL_SQL,
+    "merged_product_names": products.PRODUCT_NAMES_SQL,
     "chart_data_export": batch.CHART_DATA_EXPORT_SQL,
 }
 
