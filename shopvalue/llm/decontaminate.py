@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shopvalue.llm.shared import IDENTITY, starts_of_runs, text_slices, with_identity
+from shopvalue.llm.shared import IDENTITY, keeps_columns, starts_of_runs, text_slices, with_identity
 from shopvalue.llm.words import NOT_ALPHANUMERIC, Bytes, Words, mix, split_words
 from shopvalue.session import ship_package
 from shopvalue.tables import read_table
@@ -195,6 +195,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     return found
 
 
+@keeps_columns
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """The documents that hold no copy of a benchmark item."""
     hit = benchmark_matches(docs, benchmark, search).select(*IDENTITY).distinct()

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from shopvalue.llm.shared import columns_ddl, starts_of_runs, with_identity
+from shopvalue.llm.shared import columns_ddl, keeps_columns, starts_of_runs, with_identity
 from shopvalue.session import checkpoint, ship_package
 from shopvalue.tables import read_table
 
@@ -166,6 +166,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     return out.withColumnsRenamed({"_n_lines": "n_lines", "_n_dropped": "n_dropped"})
 
 
+@keeps_columns
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
     """Documents without the lines that an earlier document holds.
 

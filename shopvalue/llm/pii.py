@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvalue.llm.shared import columns_ddl, text_slices
+from shopvalue.llm.shared import columns_ddl, keeps_columns, text_slices
 from shopvalue.llm.tagger import PAD, WINDOW, Tagger, char_classes
 from shopvalue.session import checkpoint, ship_package
 from shopvalue.tables import read_table
@@ -70,7 +70,7 @@ def find_patterns(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span
     refused: dict[str, list[Span]] = {kind: [] for kind in KINDS}
     for match in _IP.finditer(text):
         parts = match.group().split(".")
-        fits = all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+        fits = all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in parts)
         (found if fits else refused)["ip"].append(match.span())
     for match in _CARD.finditer(text):
         digits = match.group().replace(" ", "").replace("-", "")
@@ -205,7 +205,8 @@ def _plausible(kind: str, value: str) -> bool:
     # lists of years, book numbers and rows of a table look much like phone numbers
     whole = "".join(groups)
     book = digits == 13 and whole[:3] in ("978", "979") and sum(int(d) * (1 + i % 2 * 2) for i, d in enumerate(whole)) % 10 == 0
-    listed = len(groups) > 1 and all(len(g) == 4 for g in groups)
+    alike = len(groups) > 1 and len({len(g) for g in groups}) == 1
+    listed = alike and not (len(groups) == 5 and digits == 10 and whole[0] == "0")  # as in 01 23 45 67 89
     return 10 <= digits <= 15 and not book and not listed and re.fullmatch(r"[0-9 ()./-]+", value) is not None
 
 
@@ -251,6 +252,7 @@ def _listed(spans: dict[str, list[Span]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind in KINDS for start, end in sorted(spans[kind]))
 
 
+@keeps_columns
 def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     """Add ``base_spans`` (found by patterns) and ``spans`` (all) to each document.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvalue.llm.shared import columns_ddl, starts_of_runs, text_slices
+from shopvalue.llm.shared import columns_ddl, keeps_columns, starts_of_runs, text_slices
 from shopvalue.llm.words import Bytes, mix, split_words
 from shopvalue.session import ship_package
 from shopvalue.tables import read_table
@@ -39,8 +39,8 @@ class Rules:
     min_words: int = 50
     max_repeat_share: float = 0.5
     min_repeat: int = 8
-    max_covered: float = 0.45
-    max_longest: int = 100
+    max_covered: float = 0.3
+    max_longest: int = 50
 
 
 def suffix_array(letters: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -149,6 +149,7 @@ def measure(text: pa.Array, min_repeat: int) -> dict[str, np.ndarray]:
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_covered_words", "longest_repeat")
 
 
+@keeps_columns
 def score_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add the measured columns, ``base_failed`` and ``kept`` to each document.
 

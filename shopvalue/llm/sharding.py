@@ -17,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopvalue.llm.shared import keeps_columns
 from shopvalue.operators.ranking import global_rank
 from shopvalue.session import checkpoint
 from shopvalue.tables import read_table
@@ -41,20 +42,25 @@ def _directory(cells: DataFrame, bits: int, above: int, limit: int) -> DataFrame
     return found.select("_cell", name.alias("shard"))
 
 
+@keeps_columns
 def with_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Add ``n_bytes`` (of the text in UTF-8) and ``shard`` to every document.
 
     ``shard`` is the hash prefix as binary digits, empty if one shard holds
     everything; columns of these names are replaced.  Null texts have no bytes.
     Rows equal in id and text have one hash: where they exceed the limit
-    together they are dealt out evenly, with a number after the prefix, and a
-    document larger than the limit is a shard of its own.
+    together they are dealt out evenly, with a number after the prefix.  A
+    document larger than the limit is a shard of its own from the start, named
+    ``larger-`` and its hash, so it splits no bucket.
     """
     rows = docs.drop("n_bytes", "shard").withColumns(
         {"n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"), "_hash": F.xxhash64("doc_id", "text")}
     )
-    total = rows.agg(F.sum("n_bytes")).first()[0] or 0
-    above, bits, done = -1, min(64, max(0, math.ceil(math.log2(max(1, total / max_bytes)))) + _FINER), []
+    larger = F.col("n_bytes") > max_bytes
+    total, n_larger = rows.agg(F.sum(F.when(~larger, F.col("n_bytes"))), F.count_if(larger)).first()
+    above, bits = -1, min(64, max(0, math.ceil(math.log2(max(1, (total or 0) / max_bytes)))) + _FINER)
+    done = [_deal_copies(rows.where(larger), max_bytes, "larger-")] if n_larger else []
+    rows = rows.where(~larger)
     while True:
         rows = rows.withColumn("_cell", _prefix(bits))
         cells = checkpoint(rows.groupBy("_cell").agg(F.sum("n_bytes").alias("_total")))
@@ -73,13 +79,13 @@ def with_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     return out
 
 
-def _deal_copies(rows: DataFrame, max_bytes: int) -> DataFrame:
+def _deal_copies(rows: DataFrame, max_bytes: int, before: str = "") -> DataFrame:
     """Number the rows of each hash across the cluster and cut them by count."""
     ranked, _ = global_rank(rows, [F.col("_hash")], "_rank")
     first = ranked.groupBy("_hash").agg(F.min("_rank").alias("_first"))
     per_shard = F.greatest(F.lit(1), F.floor(F.lit(max_bytes) / F.col("n_bytes")))
     number = F.floor((F.col("_rank") - F.col("_first")) / per_shard).cast("string")
-    name = F.concat(F.lpad(F.bin("_hash"), 64, "0"), F.lit("-"), number)
+    name = F.concat(F.lit(before), F.lpad(F.bin("_hash"), 64, "0"), F.lit("-"), number)
     return ranked.join(first, "_hash").withColumn("shard", name).drop("_hash", "_cell", "_rank", "_first")
 
 

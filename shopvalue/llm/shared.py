@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,22 @@ SLICE_BYTES = 2 << 20  # text handled at once inside a task; a longer text is a
 IDENTITY = ["_doc", "_row"]
 
 
+def keeps_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator on documents use working columns that begin with an underscore.
+
+    The documents' own columns of such names are renamed meanwhile, so they
+    come out with their values.
+    """
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        stem = next(s for s in (f"kept{i}" for i in count()) if not any(c.lower().startswith(s) for c in docs.columns))
+        own = {name: f"{stem}_{i}" for i, name in enumerate(docs.columns) if name.startswith("_")}
+        return operator(docs.withColumnsRenamed(own), *args, **options).withColumnsRenamed({b: a for a, b in own.items()})
+
+    return run
+
+
 def with_identity(docs: DataFrame) -> DataFrame:
     """Add ``_doc`` (the id; the largest number if null) and ``_row`` (a hash of
     the text), which tell apart rows that share an id but not rows that are equal."""

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopvalue.llm.components import connected_components
-from shopvalue.llm.shared import IDENTITY, text_slices, with_identity
+from shopvalue.llm.shared import IDENTITY, keeps_columns, text_slices, with_identity
 from shopvalue.session import checkpoint, ship_package
 from shopvalue.tables import read_table
 
@@ -167,6 +167,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     return marked.join(grouped.drop("first").join(smallest, "group"), "fingerprint")
 
 
+@keeps_columns
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents with only the one of smallest id left from each group."""
     groups = near_duplicates(docs, shingle_words, max_bits)

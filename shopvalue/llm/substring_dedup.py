@@ -15,6 +15,10 @@ stretches with the same hash.
    equal windows, and each group's smallest document id is its first holder.
 4. Blocks get the first holders back and drop what an earlier document holds.
 
+Where text repeats itself every few bytes, as rules and borders do, one hash can
+hold for a very long run of windows.  Such a run is cut into equal lengths, so
+that most of its pieces are the same and count once.
+
 Equal stretches of a block are sent once, so the inside of a passage in a third
 of all documents costs one stretch per block.  At its edges stretches reach into
 what surrounds it, so they differ in every document yet have the same hash.
@@ -45,6 +49,7 @@ from shopvalue.tables import read_table
 LENGTH = 50
 BLOCK_BYTES = 2 << 20
 CROWD = 1 << 15  # different stretches with one hash (some two megabytes) that a task may get
+MOST_WINDOWS = 64  # in one stretch
 _INNER = 16  # bytes hashed to cut texts; a window holds length - 15 of these hashes
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _NO_ID = np.iinfo(np.int64).max
@@ -78,6 +83,11 @@ class Stretches:
     key: np.ndarray
 
 
+def _spread_steps(first: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """The beginnings of each run's pieces."""
+    return np.repeat(first, pieces) + MOST_WINDOWS * _spread(np.zeros(len(first), np.int64), pieces)
+
+
 def cut_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Stretches:
     """Cut all texts; texts shorter than a window have no stretch."""
     count = len(data) - length + 1
@@ -100,6 +110,9 @@ def cut_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Stretch
     ends = inside[:-1].copy()
     ends[:-1] &= ~inside[1:-1] | begins[1:]
     last = np.flatnonzero(ends)
+    pieces = (last - first) // MOST_WINDOWS + 1
+    whole, first = last, _spread_steps(first, pieces)
+    last = np.minimum(np.repeat(whole, pieces), first + MOST_WINDOWS - 1)
     doc = np.searchsorted(offsets, first, side="right") - 1
     key = mix(least[first] ^ np.uint64(2**63))  # smallest values crowd together; spread them again
     return Stretches(first, last + length, doc, key)

@@ -13,7 +13,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,20 +30,60 @@ _FIELDS = {
     "1": ["url", "ip", "date", "mime", "length"],
     "2": ["url", "ip", "date", "mime", "status", "checksum", "location", "offset", "file", "length"],
 }
+_HEADER = re.compile(rb"(?<=\n)[a-z][a-z0-9+.-]*:[^ \n]* [^ \n]* [0-9]{4,14} [^\n]* [0-9]+\r?\n")
+_NO_RECORD = gzip.compress(b"", mtime=0).decode("latin-1")
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_SOURCE = "url string, ip string, date string, mime string, head binary, payload binary, digest string, position long, file_name string"
+_SOURCE = "url string, ip string, date string, mime string, head binary, payload binary, digest string, position long, file_name string, damage string"
 _RECORD = (
     "record_type string, record_id string, date string, url string, head string, "
     "payload binary, payload_bytes long, payload_digest string, refers_to string"
 )
 
 
-def parse_arc(content: bytes) -> Iterator[dict]:
+def unpacked(content: bytes) -> bytes:
+    """An archive as it was before gzip, of one stream or one for each record; as much as can be read."""
+    parts = []
+    while content[:2] == b"\x1f\x8b":
+        stream = zlib.decompressobj(31)
+        try:
+            parts.append(stream.decompress(content))
+        except zlib.error:
+            return b"".join(parts)
+        content = stream.unused_data.lstrip(b"\0")
+    return b"".join(parts) if parts else content
+
+
+def parse_arc(content: bytes, skip_damaged: bool = False) -> Iterator[dict]:
     """The records of one ARC file, without its version block.
 
-    Raises ``ValueError`` where a header line or a declared length doesn't fit.
+    Raises ``ValueError`` where a header line or a declared length doesn't fit,
+    or, with ``skip_damaged``, gives the reason as ``damage`` in place of a
+    record and goes on at the next header line.
     """
     at, fields = 0, None
+    while at < len(content):
+        try:
+            for record, at, fields in _records_from(content, at, fields):
+                yield record
+            return
+        except _Damage as damage:
+            if not skip_damaged:
+                raise
+            yield {"position": damage.position, "damage": str(damage)}
+            following = _HEADER.search(content, damage.position + 1)
+            at, fields = following.start() if following else len(content), damage.fields
+
+
+class _Damage(ValueError):
+    """Where a record could not be read, and the header fields known by then."""
+
+    def __init__(self, reason: str, position: int, fields: list[str] | None):
+        super().__init__(reason)
+        self.position, self.fields = position, fields
+
+
+def _records_from(content: bytes, at: int, fields: list[str] | None) -> Iterator[tuple[dict, int, list[str]]]:
+    """Each record from ``at`` on, where it ends, and the names of its header's fields."""
     while at < len(content):
         if content[at : at + 1] == b"\n":  # records are set apart by line breaks
             at += 1
@@ -50,34 +92,35 @@ def parse_arc(content: bytes) -> Iterator[dict]:
         header = content[at : end if end >= 0 else len(content)].decode("utf-8", "replace").rstrip("\r").split(" ")
         start = end + 1
         if end < 0 or not header[-1].isdigit() or start + int(header[-1]) > len(content):
-            raise ValueError(f"no valid ARC record at byte {at}")
+            raise _Damage(f"no valid ARC record at byte {at}", at, fields)
         body = content[start : start + int(header[-1])]
         if header[0].startswith("filedesc:"):
             version = body[:1].decode()
             if version not in _FIELDS:
-                raise ValueError(f"unknown ARC version {version!r}")
+                raise _Damage(f"unknown ARC version {version!r}", at, fields)
             fields = _FIELDS[version]
         elif fields is None or len(header) != len(fields):
-            raise ValueError(f"ARC header at byte {at} has {len(header)} fields")
+            raise _Damage(f"ARC header at byte {at} has {len(header)} fields", at, fields)
         else:
             head, gap, payload = body.partition(b"\r\n\r\n")
             if not (gap and head.startswith(b"HTTP/")):
                 head, payload = b"", body
-            yield dict(zip(fields, header, strict=True)) | {"head": head, "payload": payload, "position": at}
+            record = dict(zip(fields, header, strict=True)) | {"head": head, "payload": payload, "position": at}
+            yield record, start + int(header[-1]), fields
         at = start + int(header[-1])
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(
         [(n, pa.string()) for n in ("url", "ip", "date", "mime")]
-        + [("head", pa.binary()), ("payload", pa.binary()), ("digest", pa.string()), ("position", pa.int64()), ("file_name", pa.string())]
+        + [("head", pa.binary()), ("payload", pa.binary()), ("digest", pa.string()), ("position", pa.int64()), ("file_name", pa.string()), ("damage", pa.string())]
     )
     for batch in batches:
         for name, content in zip(batch.column("file_name").to_pylist(), batch.column("content"), strict=True):
             rows = [
-                {k: r[k] for k in ("url", "ip", "date", "mime", "head", "payload", "position")}
-                | {"digest": hashlib.sha1(r["payload"]).hexdigest(), "file_name": name}
-                for r in parse_arc(content.as_py() or b"")
+                {k: r.get(k) for k in ("url", "ip", "date", "mime", "head", "payload", "position", "damage")}
+                | {"digest": None if "damage" in r else hashlib.sha1(r["payload"]).hexdigest(), "file_name": name}
+                for r in parse_arc(unpacked(content.as_py() or b""), skip_damaged=True)
             ]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
@@ -117,20 +160,26 @@ def format_record(row: dict) -> bytes:
 def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
-            records = [format_record(row) for row in batch.slice(start, 500).to_pylist()]
+            records = [gzip.compress(format_record(row) + b"\r\n\r\n", 6, mtime=0) for row in batch.slice(start, 500).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], names=["record"])
 
 
-def convert(arcs: DataFrame, path: str, min_revisit: int = MIN_REVISIT_BYTES) -> None:
+def convert(arcs: DataFrame, path: str, min_revisit: int = MIN_REVISIT_BYTES) -> DataFrame:
     """Write the records of ARC files (``file_name``, ``content``) as gzipped WARC files.
 
+    ARC files may be gzipped themselves.  Each WARC record is compressed by
+    itself, so a reader can start at any.  Records that can't be read are left
+    out; the frame returned lists them when it is read: ``file_name``,
+    ``position`` (in the unpacked file) and ``damage``, the reason.
+
     Payloads of at least ``min_revisit`` bytes that occur more than once are
     kept in the latest capture only (among equal dates, the last by file and
     position).  Empty and null contents hold no records.  File names must be
     unique, as record identifiers derive from them.
     """
     ship_package(arcs.sparkSession)
-    records = arcs.select("file_name", "content").mapInArrow(_parse, _SOURCE)
+    parsed = arcs.select("file_name", "content").mapInArrow(_parse, _SOURCE)
+    records = parsed.where("damage is null").drop("damage")
     place = F.struct("date", "file_name", "position")
     # only digests that repeat: payloads move to another task just where this table is large
     repeated = checkpoint(
@@ -142,7 +191,9 @@ def convert(arcs: DataFrame, path: str, min_revisit: int = MIN_REVISIT_BYTES) ->
     )
     lines = records.join(repeated, "digest", "left").mapInArrow(_format, "record binary")
     writer = lines.select(F.col("record").cast("string")).write.option("maxRecordsPerFile", RECORDS_PER_ARCHIVE)
-    writer.option("compression", "gzip").option("lineSep", "\r\n\r\n").text(path)
+    # what Spark writes after each record is a gzip stream of its own, without content
+    writer.option("encoding", "ISO-8859-1").option("lineSep", _NO_RECORD).text(path)
+    return parsed.where("damage is not null").select("file_name", "position", "damage")
 
 
 def parse_warc(content: bytes) -> Iterator[dict]:

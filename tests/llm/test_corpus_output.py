@@ -1,5 +1,8 @@
 """Shards, token files, packing, decontamination, archives and the pipeline."""
 
+import re
+import gzip
+import collections
 import hashlib
 import os
 import random
@@ -157,11 +160,54 @@ def test_archives(spark):
     assert rows["1"]["payload_digest"] == rows["3"]["payload_digest"] == hashlib.sha1(page).hexdigest()
     assert rows["1"]["payload_bytes"] == len(page) and bytes(rows["3"]["payload"]) == page
     assert bytes(rows["4"]["payload"]) == b"\xff\xfe no response" and rows["1"]["date"] == "1999-01-01T00:00:00Z"
+    packed = b"".join(bytes(r["content"]) for r in spark.read.format("binaryFile").load(path).collect())
+    starts = [m.start() for m in re.finditer(rb"\x1f\x8b\x08", packed)]
+    alone = [zlib.decompressobj(31).decompress(packed[at:]) for at in starts]  # a reader can start at any record
+    assert sum(one.startswith(b"WARC/1.1") and one.endswith(b"\r\n\r\n") for one in alone) == 4
     for broken in (b"http://x 1.2.3.4 2000 text/html 5\nabc", b"no header\n", arc(3, "x", [])):
         with pytest.raises(ValueError):
             list(warc.parse_arc(broken))
 
 
+def test_packed_and_damaged_archives(spark):
+    # made-up archives: packed as a whole, record by record and cut off; one with a wrong length in its middle
+    head, good = b"HTTP/1.0 200 OK\r\n\r\n", [(f"http://x/{i}", "20000101", b"HTTP/1.0 200 OK\r\n\r\npage %d" % i) for i in range(3)]
+    whole = arc(1, "a", good)
+    parts = whole.split(b"\nhttp")
+    each = b"".join(gzip.compress(p if i == 0 else b"\nhttp" + p) for i, p in enumerate(parts))
+    wrong = whole.replace(b"http://x/1 1.2.3.4 20000101 text/html 25", b"http://x/1 1.2.3.4 20000101 text/html 9925")
+    assert wrong != whole
+    files = {"whole": gzip.compress(whole), "each": each, "cut": each[:-5], "wrong": wrong}
+    path = tempfile.mkdtemp(prefix="run-") + "/warc"
+    damaged = warc.convert(spark.createDataFrame(list(files.items()), "file_name string, content binary"), path)
+    assert [(r["file_name"], r["position"]) for r in damaged.where("file_name = 'wrong'").collect()] == [("wrong", whole.index(b"http://x/1"))]
+    pages = collections.Counter(r["url"][-1] for r in warc.read_archives(spark, path).collect())
+    assert pages["0"] == 4 and pages["1"] == 3 and pages["2"] in (3, 4)
+
+
+def plain_shards(sizes, hashes, limit):
+    """Split buckets bit by bit until each fits."""
+    waiting, done = [("", [*sizes])], {}
+    while waiting:
+        name, members = waiting.pop()
+        if sum(sizes[m] for m in members) <= limit:
+            done |= {m: name for m in members}
+            continue
+        for bit in "01":
+            waiting.append((name + bit, [m for m in members if f"{hashes[m] % 2**64:064b}"[len(name)] == bit]))
+    return done
+
+
+def test_shards_equal_a_split_bit_by_bit(spark):
+    draw = random.Random(15)
+    rows = [(i, "x" * draw.randrange(1, 400)) for i in range(300)] + [(1000, "y" * 5000), (1001, "z" * 9000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["shard"] for r in sharding.with_shards(df, 2000).collect()}
+    hashes = {r[0]: r[1] for r in df.selectExpr("doc_id", "xxhash64(doc_id, text)").collect()}
+    assert found.pop(1000) != found.pop(1001)
+    assert found == plain_shards({i: len(t) for i, t in rows[:300]}, hashes, 2000)
+
+
 def test_pipeline(spark, docs, small_dir):
     stored = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
     for name, stage in corpus_pipeline.STAGES[:-1]:

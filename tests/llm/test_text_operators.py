@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from shopvalue.llm import line_dedup, pii, quality, simhash, substring_dedup, suffixes
+from shopvalue.llm import decontaminate, line_dedup, pii, quality, sharding, simhash, substring_dedup, suffixes
 from shopvalue.llm.components import connected_components
 from shopvalue.llm.tagger import Tagger
 
@@ -86,6 +86,21 @@ def test_surroundings_of_a_frequent_passage_are_spread(spark, monkeypatch):
     assert sorted((r[0], bytes(r[1]), *r[2:]) for r in got.collect()) == without_passages(rows)
 
 
+def test_rules_of_any_length_cost_little(spark, monkeypatch):
+    draw = random.Random(13)
+    some = lambda n: "".join(draw.choice("abcdefghijklmnop ") for _ in range(n))
+    rows = [(i, some(30) + draw.choice(["-", "=", "+--", "abcdefg"]) * draw.randrange(40, 900) + some(30)) for i in range(300)]
+    earliest = substring_dedup._earliest
+
+    def bounded(text, *rest):
+        assert len(text) < 120_000  # of some 500,000 bytes
+        return earliest(text, *rest)
+
+    monkeypatch.setattr(substring_dedup, "_earliest", bounded)
+    got = substring_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert sorted((r[0], bytes(r[1]), *r[2:]) for r in got.collect()) == without_passages(rows)
+
+
 def test_suffix_arrays():
     draw = np.random.default_rng(1)
     for _ in range(300):
@@ -99,6 +114,41 @@ def test_suffix_arrays():
         assert quality.longest_repeats(text.astype(np.uint64)).tolist() == [n if n > 1 else 0 for n in longest]
 
 
+def repeated_passages(words, least):
+    """How many words lie in passages of ``least`` words or more that occur twice, and the longest repeat, by comparing all pairs."""
+    covered, longest = set(), 0
+    for i in range(len(words)):
+        for j in range(i + 1, len(words)):
+            size = 0
+            while j + size < len(words) and words[i + size] == words[j + size]:
+                size += 1
+            longest = max(longest, size if size > 1 else 0)
+            if size >= least:
+                covered |= {*range(i, i + size), *range(j, j + size)}
+    return len(covered), longest
+
+
+def test_much_repetition_fails(spark):
+    draw = random.Random(12)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(9))
+    passage, rest = " ".join(word() for _ in range(40)), [" ".join(word() for _ in range(n)) for n in (100, 300)]
+    rows = spark.createDataFrame([(i, f"{passage} {r} {passage}") for i, r in enumerate(rest)], "doc_id long, text string")
+    got = {r["doc_id"]: (r["base_failed"], r["n_covered_words"], r["kept"]) for r in quality.score_quality(rows).collect()}
+    assert got == {0: (False, 80, False), 1: (False, 80, True)}
+
+
+def test_own_columns_with_an_underscore_stay(spark):
+    names = ["_text", "_doc", "_row", "_hash", "_cell", "_keep", "_n_lines", "kept0"]
+    rows = [(i, f"text {i} of the stone {'river ' * i}", *(f"{n}{i}" for n in names)) for i in range(5)]
+    df = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    no_items = spark.createDataFrame([], "item_id long, text string")
+    for result in (
+        quality.score_quality(df), pii.find_personal_data(df, None), line_dedup.drop_repeated_lines(df), simhash.keep_one_of_each(df, max_bits=0),
+        decontaminate.drop_contaminated(df, no_items), sharding.with_shards(df, 100),
+    ):
+        assert [tuple(r) for r in result.select("doc_id", "text", *names).orderBy("doc_id").collect()] == rows
+
+
 def test_quality(docs, no_docs, odd_rows):
     def measures(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -115,7 +165,9 @@ def test_quality(docs, no_docs, odd_rows):
         n, *rest = measures(row["text"] or "")
         assert [row[c] for c in quality.MEASURES[:5]] == [n, *rest]
         assert row["base_failed"] == (n < 50 or rest[-1] > 0.5 * n)
-        assert not (row["kept"] and row["base_failed"])
+        covered, longest = repeated_passages((row["text"] or "").split(), 8) if n < 1000 else (row["n_covered_words"], row["longest_repeat"])
+        assert (row["n_covered_words"], row["longest_repeat"]) == (covered, longest)
+        assert row["kept"] == (not row["base_failed"] and covered <= 0.3 * n and longest <= 50)
     assert quality.score_quality(no_docs).count() == 0
 
 
@@ -211,6 +263,25 @@ def test_patterns_equal_plain_expressions():
         assert pii.find_patterns(text)[0] == want
 
 
+def test_very_long_numbers():
+    text = "0" * 5000 + ".1.1.1 and " + "9" * 5000 + ".1.1.1"
+    found, refused = pii.find_patterns(text)
+    assert found["ip"] == [(0, 5006)] and len(refused["ip"]) == 1
+
+
+def test_rows_of_short_numbers_are_no_phones():
+    # made-up numbers; a stand-in for the tagger labels all of them as phones
+    class Labels:
+        def decode(self, windows):
+            return np.full(windows.shape, 4, np.int8)
+
+    draw = random.Random(14)
+    for size, count in ((2, 6), (3, 4), (2, 5), (3, 5), (4, 3)):
+        texts = [" ".join(str(draw.randrange(10 ** (size - 1), 10**size)) for _ in range(count)) for _ in range(200)]
+        more = pii.tag_more(texts, [pii.find_patterns(t) for t in texts], Labels())
+        assert not any(m["phone"] for m in more)
+
+
 def test_tagger_learns_and_adds(spark, no_docs):
     # made-up personal data
     draw = random.Random(7)
