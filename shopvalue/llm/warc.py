@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 import zlib
@@ -42,15 +43,15 @@ _RECORD = (
 
 def unpacked(content: bytes) -> bytes:
     """An archive as it was before gzip, of one stream or one for each record; as much as can be read."""
-    parts = []
-    while content[:2] == b"\x1f\x8b":
-        stream = zlib.decompressobj(31)
-        try:
-            parts.append(stream.decompress(content))
-        except zlib.error:
-            return b"".join(parts)
-        content = stream.unused_data.lstrip(b"\0")
-    return b"".join(parts) if parts else content
+    if content[:2] != b"\x1f\x8b":
+        return content
+    out, packed = io.BytesIO(), gzip.GzipFile(fileobj=io.BytesIO(content))
+    try:
+        while part := packed.read(1 << 20):
+            out.write(part)
+    except (EOFError, OSError, zlib.error):  # cut off or damaged: what came before counts
+        pass
+    return out.getvalue()
 
 
 def parse_arc(content: bytes, skip_damaged: bool = False) -> Iterator[dict]:
@@ -233,6 +234,6 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
-                yield pa.RecordBatch.from_pylist(list(parse_warc(gzip.decompress(content.as_py()))), schema)
+                yield pa.RecordBatch.from_pylist(list(parse_warc(gzip.GzipFile(fileobj=io.BytesIO(content.as_py())).read())), schema)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(read, _RECORD)
