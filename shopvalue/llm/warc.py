@@ -47,7 +47,7 @@ def unpacked(content: bytes) -> bytes:
         return content
     out, packed = io.BytesIO(), gzip.GzipFile(fileobj=io.BytesIO(content))
     try:
-        while part := packed.read(1 << 20):
+        while part := packed.read1(1 << 20):
             out.write(part)
     except (EOFError, OSError, zlib.error):  # cut off or damaged: what came before counts
         pass
