@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20  # text handled at once inside a task; a longer text is a slice of its own
+SLICE_BYTES = 1 << 20  # text handled at once inside a task; a longer text is a slice of its own
 
 IDENTITY = ["_doc", "_row"]
 
