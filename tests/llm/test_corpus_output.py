@@ -134,6 +134,46 @@ def test_short_items_with_a_fifth_changed_are_found(spark):
     assert found == {(i, i) for i in range(60)} | {(60 + i, 2 * i) for i in range(30)}
 
 
+def best_alignment(item, text, penalty=0.5):
+    """The best local alignment of an item within a whole text, cell by cell."""
+    best, above = 0, [0] * (len(text) + 1)
+    for word in item:
+        row = [0]
+        for j, other in enumerate(text):
+            row.append(max(0, above[j] + (1 if word == other else -penalty), above[j + 1] - penalty, row[j] - penalty))
+        best, above = max(best, *row), row
+    return best / len(item)
+
+
+def test_scores_equal_a_plain_alignment(spark):
+    # made-up texts of few words, so that chance hits and repeats abound; everyday phrases stand in every text
+    draw = random.Random(11)
+    word = lambda: draw.choice("abcdefghijklmnopqrstuvwxyz") + draw.choice("aeiou")
+    phrase = ["which", "of", "the", "following"]
+    items = [[*phrase, *(word() for _ in range(draw.randrange(11, 40)))] for _ in range(20)]
+    texts = []
+    for i in range(120):
+        copy = []
+        for w in items[i % 20] if i % 3 else []:
+            edit = draw.random()
+            copy += [word()] if edit < 0.06 else [] if edit < 0.1 else [w, word()] if edit < 0.14 else [w]
+        texts.append([*phrase, *(word() for _ in range(60)), *copy, *(word() for _ in range(60)), *phrase * 3])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["score"] for r in decontaminate.benchmark_matches(docs, benchmark).collect()}
+    plain = {(d, i): best_alignment(item, text) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert found == pytest.approx({pair: score for pair, score in plain.items() if score >= 0.5}) and len(found) > 70
+
+
+def test_common_phrases_are_no_seeds(spark):
+    items = spark.createDataFrame([(1, "which of the following rivers is the longest one in europe today")], "item_id long, text string")
+    texts = spark.createDataFrame([("Which of the following is it?",)] * 20 + [("following rivers is",)], "text string")
+    search = decontaminate.Search()
+    every = decontaminate._item_words(items, search)
+    kept = decontaminate.rare_seeds(texts, every, search)
+    assert every.select(F.explode("seeds")).count() == 10 and kept.count() == 8
+
+
 def arc(version, name, records):
     """A made-up legacy archive."""
     extra = " 200 - - 0 f" if version == 2 else ""
