@@ -485,6 +485,12 @@ def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return association_rules(checkpoint(frequent_itemsets(tx)), n)
 
 
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that at least 2% of customers buy one after another, within 30 days each."""
+    from shopvalue.operators.sequences import purchase_sequences as sequences
+    return sequences(clean_lines(spark, data_dir))
+
+
 def rfm_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build stored RFM state from lines before the cutoff, then merge the rest in.
 
