@@ -2,18 +2,25 @@
 
 Baskets are the distinct stock codes of each invoice, collected per invoice
 (a group bounded by the product catalogue, not by the data).  Frequent sets
-come from MLlib's distributed FP-growth; rules are derived from the frequent
-sets with DataFrame joins, so confidence, support and lift are computed from
-exact counts.
+grow by one code a round: each task marks in bits which of its baskets hold a
+code, and counts a candidate set by the bits that its codes share.  Rules are
+derived from the frequent sets with DataFrame joins, so confidence, support and
+lift are computed from exact counts.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopvalue.session import checkpoint
+from shopvalue.session import checkpoint, ship_package
+
+SETS_AT_ONCE = 4096  # candidate sets counted in one go
 
 
 def baskets(tx: DataFrame) -> DataFrame:
@@ -25,27 +32,69 @@ def baskets(tx: DataFrame) -> DataFrame:
     )
 
 
-def frequent_itemsets(tx: DataFrame, min_support: float = 0.02, num_partitions: int | None = None) -> DataFrame:
-    """Every set of codes found in at least ``min_support`` x N baskets.
+def holders(items: pa.ListArray, names: list[str]) -> np.ndarray:
+    """For each code in ``names`` a row of bits: which of the lists hold it."""
+    code = pc.fill_null(pc.index_in(items.flatten(), value_set=pa.array(names, items.type.value_type)), -1).to_numpy()
+    place = np.repeat(np.arange(len(items)), items.value_lengths().to_numpy(zero_copy_only=False))
+    held = np.zeros((len(names), len(items)), bool)
+    held[code[code >= 0], place[code >= 0]] = True
+    return np.packbits(held, axis=1)
+
+
+def _count(bought: DataFrame, sets: list[tuple[int, ...]], names: list[str]) -> dict[tuple[int, ...], int]:
+    """How many baskets hold each of the equally long sets of codes, given by their places in ``names``."""
+    candidates = bought.sparkSession.sparkContext.broadcast(np.array(sets))
+
+    def count_baskets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = candidates.value
+        found = np.zeros(len(members), np.int64)
+        for batch in batches:
+            held = holders(batch.column("items"), names)
+            for start in range(0, len(members), SETS_AT_ONCE):
+                first, *others = members[start : start + SETS_AT_ONCE].T
+                common = held[first]
+                for other in others:
+                    common &= held[other]
+                found[start : start + SETS_AT_ONCE] += np.bitwise_count(common).sum(axis=1, dtype=np.int64)
+        some = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], names=["set", "freq"])
+
+    counted = bought.mapInArrow(count_baskets, "set long, freq long").groupBy("set").agg(F.sum("freq").alias("freq"))
+    return {sets[r["set"]]: r["freq"] for r in counted.collect()}
+
 
-    FP-growth runs with a marginally lower threshold and the exact test
-    ``freq >= min_support * N`` is applied afterwards, so no set on the
-    boundary is lost to floating-point rounding of the count threshold.
+def frequent_sets(baskets: DataFrame, min_support: float = 0.02) -> DataFrame:
+    """Every set of codes found in at least ``min_support`` x N of the (stored) baskets.
+
+    Only codes and sets that reach the support are held by Spark's driver; how
+    many there are depends on that share, not on the number of baskets.
     """
-    b = checkpoint(baskets(tx))
-    n = b.count()
-    fp = FPGrowth(itemsCol="items", minSupport=max(min_support * (1 - 1e-9), 0.0), minConfidence=1.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
-    sets = fp.fit(b).freqItemsets
-    return (
-        sets.where(F.col("freq") >= F.lit(min_support) * F.lit(n))
-        .select(
-            F.array_sort("items").alias("items"),
-            F.col("freq").cast("long").alias("freq"),
-            (F.col("freq") / F.lit(float(n))).alias("support"),
-        )
-    )
+    spark = baskets.sparkSession
+    ship_package(spark)
+    n = baskets.count()
+    codes = baskets.select(F.explode("items").alias("code")).groupBy("code").agg(F.count("*").alias("freq"))
+    single = codes.where(F.col("freq") >= F.lit(min_support) * F.lit(n)).orderBy("code").collect()
+    names = [r["code"] for r in single]
+    common = F.array_intersect("items", F.array(*map(F.lit, names)).cast("array<string>"))
+    bought = checkpoint(baskets.select(common.alias("items")).where(F.size("items") > 1))
+
+    newest = frequent = {(i,): r["freq"] for i, r in enumerate(single)}
+    while newest:
+        following: dict[tuple[int, ...], list[int]] = {}
+        for s in sorted(newest):
+            following.setdefault(s[:-1], []).append(s[-1])
+        longer = [(*s, code) for s in newest for code in following[s[:-1]] if code > s[-1]]
+        candidates = [s for s in longer if all(s[:i] + s[i + 1 :] in newest for i in range(len(s)))]
+        counted = _count(bought, candidates, names) if candidates else {}
+        newest = {s: freq for s, freq in counted.items() if freq >= min_support * n}
+        frequent = frequent | newest
+    rows = [([names[i] for i in s], freq, freq / n) for s, freq in frequent.items()]
+    return spark.createDataFrame(rows, "items array<string>, freq long, support double")
+
+
+def frequent_itemsets(tx: DataFrame, min_support: float = 0.02) -> DataFrame:
+    """The frequent sets among the invoices of clean lines."""
+    return frequent_sets(checkpoint(baskets(tx)), min_support)
 
 
 def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float = 0.3) -> DataFrame:
@@ -72,3 +121,7 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float
     ).where(F.col("confidence") >= F.lit(min_confidence))
 
 
+def basket_rules(tx: DataFrame, min_support: float = 0.02, min_confidence: float = 0.3) -> DataFrame:
+    """Association rules among the invoices of clean lines, which are collected once."""
+    stored = checkpoint(baskets(tx))
+    return association_rules(frequent_sets(stored, min_support), stored.count(), min_confidence)
