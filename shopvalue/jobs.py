@@ -479,10 +479,8 @@ def basket_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Association rules between frequent product sets."""
-    from shopvalue.operators.basket import association_rules, baskets, frequent_itemsets
-    tx = clean_lines(spark, data_dir)
-    n = baskets(tx).count()
-    return association_rules(checkpoint(frequent_itemsets(tx)), n)
+    from shopvalue.operators.basket import basket_rules as rules
+    return rules(clean_lines(spark, data_dir))
 
 
 def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,3 +62,16 @@ def test_rules_match_brute_force(spark):
         assert rules[k].confidence == pytest.approx(conf)
         assert rules[k].support == pytest.approx(sup)
         assert rules[k].lift == pytest.approx(lift)
+
+
+def test_rules_read_the_lines_once(spark):
+    tx, invoices = lines(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    basket.basket_rules(tx.select("InvoiceNo", "StockCode").mapInArrow(count, "InvoiceNo string, StockCode string"), 0.2).collect()
+    assert read.value == sum(map(len, invoices.values())) + 1
