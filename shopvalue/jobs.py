@@ -27,6 +27,11 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(tables.invoice_lines(spark, data_dir))
 
 
+def stored_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who bought what, when and for how much: clean lines stored once for jobs that read them several times."""
+    return checkpoint(clean_lines(spark, data_dir).select("InvoiceNo", "StockCode", "InvoiceDate", "CustomerID", "TotalPrice"))
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines at load and after each cleaning test, as five rows."""
     return cleaning.cleaning_funnel(tables.invoice_lines(spark, data_dir))
@@ -546,8 +551,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products to offer each customer, most valuable customers first."""
+    from shopvalue.operators.basket import basket_rules as rules
     from shopvalue.operators.history import product_recommendations as recommend
-    return recommend(clean_lines(spark, data_dir), basket_rules(spark, data_dir), train_clv_model(spark, data_dir))
+    tx = stored_sales(spark, data_dir)
+    valued = model_ops.train_clv_model(checkpoint(rfm_ops.modelled_customers(rfm_ops.rfm(tx)))).customers
+    return recommend(tx, rules(tx), valued)
 
 
 def batch_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopvalue.functions.cleaning import normalize_customer_id, parse_invoice_date
+from shopvalue.operators.basket import holders
 from shopvalue.operators.reports import MONTH_FORMAT
+from shopvalue.session import ship_package
 
 SALE_KEY = ["CustomerID", "StockCode"]
 
@@ -70,22 +76,30 @@ def cohort_retention(tx: DataFrame) -> DataFrame:
 def product_recommendations(tx: DataFrame, rules: DataFrame, valued: DataFrame) -> DataFrame:
     """Products that go with what a customer owns and that they lack.
 
-    A rule applies when all codes of its antecedent are among the customer's:
-    matches are counted per customer and rule instead of comparing sets.
+    A rule applies when all codes of its antecedent are among the customer's.
+    The rules, whose number depends on their support, go to every task, which
+    tries them on many customers at once; of those that offer the same product
+    the surest counts.
     """
-    owned = tx.where(F.col("StockCode").isNotNull()).select("CustomerID", "StockCode").distinct()
-    numbered = rules.select(
-        F.xxhash64("antecedent", "consequent").alias("_rule"), "antecedent", "consequent", "confidence"
-    )
-    needs = numbered.select("*", F.explode("antecedent").alias("StockCode"))
-    applies = (
-        owned.join(needs, "StockCode")
-        .groupBy("CustomerID", "_rule", "consequent", "confidence", F.size("antecedent").alias("_size"))
-        .count()
-        .where("count = _size")
-    )
-    offers = applies.groupBy("CustomerID", F.col("consequent").alias("StockCode")).agg(F.max("confidence").alias("confidence"))
-    new = offers.join(owned, SALE_KEY, "left_anti")
+    ship_package(tx.sparkSession)
+    surest = sorted(rules.select("confidence", "consequent", "antecedent").collect(), reverse=True)
+    names = sorted({code for r in surest for code in (r["consequent"], *r["antecedent"])})
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = {name: i for i, name in enumerate(names)}
+        for batch in batches:
+            held = holders(batch.column("items"), names)
+            settled = held.copy()  # owned, or offered by a surer rule
+            for confidence, consequent, antecedent in surest:
+                applies = np.bitwise_and.reduce(held[[place[code] for code in antecedent]]) & ~settled[place[consequent]]
+                if applies.any():
+                    settled[place[consequent]] |= applies
+                    customers = batch.column("CustomerID").take(pa.array(np.flatnonzero(np.unpackbits(applies, count=batch.num_rows))))
+                    codes, sure = pa.array([consequent] * len(customers), pa.string()), pa.array([confidence] * len(customers), pa.float64())
+                    yield pa.RecordBatch.from_arrays([customers, codes, sure], names=[*SALE_KEY, "confidence"])
+
+    owned = tx.where(F.col("StockCode").isin(names)).groupBy("CustomerID").agg(F.collect_set("StockCode").alias("items"))
+    new = owned.mapInArrow(offer, "CustomerID string, StockCode string, confidence double")
     return new.join(valued.select("CustomerID", "CLV_predicted"), "CustomerID").select(
         "CustomerID", "StockCode", "confidence", "CLV_predicted"
     ).orderBy(F.desc("CLV_predicted"), "CustomerID", F.desc("confidence"), "StockCode")
