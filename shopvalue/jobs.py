@@ -620,9 +620,10 @@ def repeat_purchase_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers to contact first, with the value at stake and a product to offer."""
+    from shopvalue.operators.basket import basket_rules as rules
     from shopvalue.operators.forecasting import churn_prediction as predict
     from shopvalue.operators.history import product_recommendations as recommend, retention_campaign as campaign
     from shopvalue.plans.batch import score_customers
-    tx = clean_lines(spark, data_dir)
-    _, scored = score_customers(modelled_customers(spark, data_dir))
-    return campaign(predict(tx), scored, recommend(tx, basket_rules(spark, data_dir), scored))
+    tx = stored_sales(spark, data_dir)
+    _, scored = score_customers(checkpoint(rfm_ops.modelled_customers(rfm_ops.rfm(tx))))
+    return campaign(predict(tx), scored, recommend(tx, rules(tx), scored))
