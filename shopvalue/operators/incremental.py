@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shopvalue.operators.rfm import recency_days
 from shopvalue.schemas import MONETARY_TYPE
+from shopvalue.session import checkpoint
 
 
 @dataclass
@@ -35,7 +36,7 @@ def _per_invoice(tx: DataFrame) -> DataFrame:
 
 def build_state(tx: DataFrame) -> RfmState:
     """The stored state for a first batch of clean lines."""
-    inv = _per_invoice(tx)
+    inv = checkpoint(_per_invoice(tx))  # both tables are made of it
     customers = inv.groupBy("CustomerID").agg(
         F.max("_last").alias("LastPurchase"),
         F.count("InvoiceNo").alias("Frequency"),
@@ -45,10 +46,13 @@ def build_state(tx: DataFrame) -> RfmState:
     return RfmState(customers, invoices)
 
 
-def merge_state(state: RfmState, new_tx: DataFrame) -> RfmState:
-    """Fold a batch of new clean lines into the stored state."""
-    inv = _per_invoice(new_tx)
-    seen = inv.join(state.invoices.withColumn("_seen", F.lit(True)), ["CustomerID", "InvoiceNo"], "left")
+def merge_lines(state: RfmState, new_tx: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The customer rows after a batch of new clean lines, and the invoices first seen in it.
+
+    The new lines are read once, and the invoice index too.
+    """
+    known = state.invoices.withColumn("_seen", F.lit(True))
+    seen = checkpoint(_per_invoice(new_tx).join(known, ["CustomerID", "InvoiceNo"], "left"))
     delta = seen.groupBy("CustomerID").agg(
         F.max("_last").alias("_d_last"),
         F.count(F.when(F.col("_seen").isNull(), F.col("InvoiceNo"))).alias("_d_freq"),
@@ -60,10 +64,13 @@ def merge_state(state: RfmState, new_tx: DataFrame) -> RfmState:
         (F.coalesce("Frequency", F.lit(0)) + F.coalesce("_d_freq", F.lit(0))).alias("Frequency"),
         (F.coalesce("Monetary", F.lit(0)) + F.coalesce("_d_spend", F.lit(0))).cast(MONETARY_TYPE).alias("Monetary"),
     )
-    new_invoices = inv.where(F.col("InvoiceNo").isNotNull()).select("CustomerID", "InvoiceNo")
-    unseen = new_invoices.join(state.invoices, ["CustomerID", "InvoiceNo"], "left_anti")
-    invoices = state.invoices.unionByName(unseen)
-    return RfmState(merged, invoices)
+    return merged, seen.where("_seen is null and InvoiceNo is not null").select("CustomerID", "InvoiceNo")
+
+
+def merge_state(state: RfmState, new_tx: DataFrame) -> RfmState:
+    """Fold a batch of new clean lines into the stored state."""
+    customers, unseen = merge_lines(state, new_tx)
+    return RfmState(customers, state.invoices.unionByName(unseen))
 
 
 def rfm_from_state(state: RfmState, mode: str = "elapsed") -> DataFrame:

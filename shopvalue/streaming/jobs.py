@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopvalue.operators import cleaning, history, kpis
-from shopvalue.operators.incremental import RfmState, build_state, merge_state, rfm_from_state
+from shopvalue.operators.incremental import RfmState, build_state, merge_lines, rfm_from_state
 from shopvalue.operators.reports import MONTH_FORMAT
 from shopvalue.operators.rfm import modelled_customers
 from shopvalue.plans.batch import score_customers
@@ -18,11 +18,18 @@ from shopvalue.session import checkpoint
 from shopvalue.sources.files import read_invoice_csv
 
 
-def read_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw invoice lines arriving as Parquet files in ``source_dir``."""
+BYTES_PER_BATCH = 1 << 30  # of arriving files; enough to keep a cluster busy
+
+
+def read_line_stream(spark: SparkSession, source_dir: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """Raw invoice lines arriving as Parquet files in ``source_dir``.
+
+    A backlog is read in batches of a certain size, however many files it came
+    in, so all tasks have work and the cost of a batch is paid seldom.
+    """
     return (
         spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(source_dir)
     )
 
@@ -148,7 +155,7 @@ def _state_before(spark: SparkSession, state_dir: str, batch_id: int) -> RfmStat
 
 
 def _merge_batch(state_dir: str):
-    """Fold one micro-batch of raw lines into the versioned RFM state.
+    """Fold one micro-batch of clean lines into the versioned RFM state.
 
     Version N of the customer rows is written to ``customers/batch_id=N`` and
     the invoices first seen in batch N to ``invoices/batch_id=N``; version N
@@ -156,22 +163,15 @@ def _merge_batch(state_dir: str):
     a restart rebuilds exactly the same version.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tx = cleaning.clean_transactions(batch).persist()  # read once for each output
-        previous = _state_before(spark, state_dir, batch_id)
+    def merge(tx: DataFrame, batch_id: int) -> None:
+        previous = _state_before(tx.sparkSession, state_dir, batch_id)
         if previous is None:
             state = build_state(tx)
-            new_invoices = state.invoices
+            customers, new_invoices = state.customers, state.invoices
         else:
-            state = merge_state(previous, tx)
-            new_invoices = (
-                tx.where(F.col("InvoiceNo").isNotNull()).select("CustomerID", "InvoiceNo").distinct()
-                .join(previous.invoices, ["CustomerID", "InvoiceNo"], "left_anti")
-            )
+            customers, new_invoices = merge_lines(previous, tx)
         new_invoices.write.mode("overwrite").parquet(f"{state_dir}/invoices/batch_id={batch_id}")
-        state.customers.write.mode("overwrite").parquet(f"{state_dir}/customers/batch_id={batch_id}")
-        tx.unpersist()
+        customers.write.mode("overwrite").parquet(f"{state_dir}/customers/batch_id={batch_id}")
 
     return merge
 
@@ -185,7 +185,8 @@ def stream_rfm(raw: DataFrame, state_dir: str, checkpoint_dir: str, available_no
     lines simply update their customer; nothing is dropped for lateness.
     Read the current table with :func:`read_rfm`.
     """
-    writer = raw.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(_merge_batch(state_dir))
+    tx = cleaning.clean_transactions(raw)
+    writer = tx.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(_merge_batch(state_dir))
     return _run(writer, available_now)
 
 
@@ -221,16 +222,17 @@ def stream_win_back_alerts(
 DASHBOARD_COLUMNS = ["CustomerID", "Recency", "Frequency", "Monetary", "CLV_predicted", "R_score", "F_score", "M_score", "RFM_Score", "Segment"]
 
 
-def _add_part(rows: DataFrame, table: str, folder: str, batch_id: int) -> None:
-    """Add a batch's rows to ``table`` as a partition; a replayed batch replaces its own."""
-    spark = rows.sparkSession
-    rows.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+def _add_part(rows: DataFrame, table: str, folder: str, batch_id: int) -> DataFrame:
+    """Add a batch's rows to ``table`` as a partition and return them as stored; a replayed batch replaces its own."""
+    spark, part = rows.sparkSession, f"{folder}/batch_id={batch_id}"
+    rows.write.mode("overwrite").parquet(part)
     if not spark.catalog.tableExists(table):
         columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
         spark.sql(f"CREATE TABLE {table} ({columns}, batch_id BIGINT) USING parquet PARTITIONED BY (batch_id) LOCATION '{folder}'")
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (batch_id = {batch_id})")
     spark.catalog.refreshTable(table)
+    return spark.read.schema(rows.schema).parquet(part)
 
 
 def stream_dashboard(
@@ -249,9 +251,7 @@ def stream_dashboard(
     merge = _merge_batch(state_dir)
 
     def add(raw: DataFrame, batch_id: int) -> None:
-        lines = checkpoint(raw)
-        _add_part(cleaning.clean_transactions(lines), f"{database}.transactions", f"{state_dir}/transactions", batch_id)
-        merge(lines, batch_id)
+        merge(_add_part(cleaning.clean_transactions(raw), f"{database}.transactions", f"{state_dir}/transactions", batch_id), batch_id)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         add(read_invoice_csv(batch), batch_id)
