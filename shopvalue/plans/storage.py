@@ -21,6 +21,7 @@ from shopvalue.sources.segments import SegmentLoad, load_segments
 log = logging.getLogger("shopvalue")
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+ROWS_PER_CSV = 500_000  # a file with quoted line breaks is read by one task
 NO_TEXT = "\x00"  # no field is written like this, so quoted empty text isn't read as null
 
 
@@ -195,6 +196,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("encoding", "UTF-8")
+        .option("maxRecordsPerFile", ROWS_PER_CSV)
         .csv(path)
     )
 

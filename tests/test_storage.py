@@ -106,3 +106,10 @@ def test_versions_take_turns(spark, monkeypatch):
     later = time.time() + 3 * storage.KEEP_SECONDS
     monkeypatch.setattr(storage.time, "time", lambda: later)
     assert [folder_of(n)[1] for n in (4, 5, 6)] == [one, two, three]
+
+
+def test_large_exports_are_cut_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_CSV", 10)
+    storage.write_csv(spark.range(25).coalesce(1), f"{tmp_path}/out")
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 3
+    assert storage.read_csv_export(spark, f"{tmp_path}/out", spark.range(1).schema).count() == 25
