@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopvalue.functions.cleaning import normalize_customer_id, parse_invoice_date
 from shopvalue.operators.basket import holders
 from shopvalue.operators.reports import MONTH_FORMAT
-from shopvalue.session import ship_package
+from shopvalue.session import checkpoint, ship_package
 
 SALE_KEY = ["CustomerID", "StockCode"]
 
@@ -52,11 +52,13 @@ def cohort_retention(tx: DataFrame) -> DataFrame:
     """Customers still buying, by month of first purchase and months since.
 
     Lines are first summed per customer and month, so a customer with very many
-    lines weighs no more than any other.
+    lines weighs no more than any other.  These sums are stored, as first months,
+    cohort sizes and activity are all made of them.
     """
     active = tx.where(F.col("InvoiceDate").isNotNull()).groupBy(
         "CustomerID", F.trunc("InvoiceDate", "month").alias("_month")
     ).agg(F.sum("TotalPrice").alias("_spend"))
+    active = checkpoint(active)
     first = active.groupBy("CustomerID").agg(F.min("_month").alias("_first"))
     sizes = first.groupBy("_first").agg(F.count("*").alias("cohort_size"))
     months = (F.year("_month") - F.year("_first")) * 12 + F.month("_month") - F.month("_first")
