@@ -526,7 +526,7 @@ def future_clv_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that a customer buys nothing after a cutoff."""
     from shopvalue.operators.forecasting import churn_prediction as churn
-    return churn(clean_lines(spark, data_dir))
+    return churn(stored_sales(spark, data_dir))
 
 
 def model_retrain_search(spark: SparkSession, data_dir: str) -> DataFrame:
