@@ -101,7 +101,8 @@ def product_recommendations(tx: DataFrame, rules: DataFrame, valued: DataFrame)
                     yield pa.RecordBatch.from_arrays([customers, codes, sure], names=[*SALE_KEY, "confidence"])
 
     owned = tx.where(F.col("StockCode").isin(names)).groupBy("CustomerID").agg(F.collect_set("StockCode").alias("items"))
-    new = owned.mapInArrow(offer, "CustomerID string, StockCode string, confidence double")
+    # Stored, as sorting samples its input and would try all rules twice.
+    new = checkpoint(owned.mapInArrow(offer, "CustomerID string, StockCode string, confidence double"))
     return new.join(valued.select("CustomerID", "CLV_predicted"), "CustomerID").select(
         "CustomerID", "StockCode", "confidence", "CLV_predicted"
     ).orderBy(F.desc("CLV_predicted"), "CustomerID", F.desc("confidence"), "StockCode")
