@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from shopvalue.schemas import LINE_TOTAL_TYPE, PRICE_TYPE
 
 # ISO text, e.g. 2023-11-14 09:05:00
-ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
-# Month-first text, e.g. 11/14/2023 9:05; month, day and hour may have one digit
-US_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+# Month-first text, e.g. 11/14/2023 9:05; month, day and hour may have one digit.
+# Any other text matches too, with empty groups.
+US_DATE_PATTERN = r"(?s)^(?:(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})|.*)\z"
 
-# Trailing float suffix, then leading/trailing Unicode white space (Java regex)
-FLOAT_SUFFIX_PATTERN = r"\.0\z"
+# Leading/trailing Unicode white space (Java regex)
 EDGE_WHITESPACE_PATTERN = r"(?U)^\s+|\s+\z"
 
 
@@ -71,31 +71,20 @@ def ntz_literal(value: dt.datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value:%Y-%m-%d %H:%M:%S.%f}'")
 
 
-# The zone-less epoch; timestamps parsed as UTC instants are shifted onto it.
-_EPOCH = dt.datetime(1970, 1, 1)
-
-
-def _parse_as_utc(text: Column, pattern: str) -> Column:
-    """Parse with a datetime pattern as a UTC instant, then express it as a
-    zone-less timestamp by exact microsecond arithmetic (no session zone, so
-    no daylight-saving gaps)."""
-    instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), ntz_literal(_EPOCH))
-
-
 def parse_invoice_date(text="InvoiceDate") -> Column:
     """Read invoice-date text as a zone-less timestamp, or null.
 
     Accepts ``yyyy-MM-dd HH:mm:ss`` and month-first ``M/d/yyyy H:mm`` (month,
     day and hour with one or two digits, minutes with two).  Text matching
-    neither shape, or naming an impossible date or time, gives null.  The
-    anchored shape test runs first, so the strict datetime parser only sees
-    text of the right form.
+    neither shape, or naming an impossible date or time, gives null.  Month-first
+    text is put in ISO order, so both are read by the cast, which is much faster
+    than a parser with a date pattern.  The cast alone would accept other shapes.
     """
     t = _col(text)
-    iso = F.when(t.rlike(ISO_DATE_PATTERN), _parse_as_utc(t, "yyyy-MM-dd HH:mm:ss"))
-    us = F.when(t.rlike(US_DATE_PATTERN), _parse_as_utc(t, "M/d/yyyy H:mm"))
-    return F.coalesce(iso, us)
+    reordered = F.regexp_replace(t, US_DATE_PATTERN, "$3-$1-$2 $4:$5")
+    return F.when(t.contains("/"), reordered.try_cast("timestamp_ntz")).when(
+        t.rlike(ISO_DATE_PATTERN), t.try_cast("timestamp_ntz")
+    )
 
 
 def checked_invoice_date(text="InvoiceDate", parsed="_parsed_date", kept: Column | None = None) -> Column:
@@ -117,10 +106,13 @@ def normalize_customer_id(customer_id="CustomerID") -> Column:
     """Remove one trailing ``.0``, then strip leading/trailing Unicode white space.
 
     The order matters: ``'7.0 '`` keeps its suffix and becomes ``'7.0'``,
-    while ``' 7.0'`` becomes ``'7'``.  A spaces-only id becomes ``''``.
+    while ``' 7.0'`` becomes ``'7'``.  A spaces-only id becomes ``''``.  Ids that
+    begin and end with a visible ASCII character have nothing to strip.
     """
     c = _col(customer_id)
-    return F.regexp_replace(F.regexp_replace(c, FLOAT_SUFFIX_PATTERN, ""), EDGE_WHITESPACE_PATTERN, "")
+    whole = F.when(c.endswith(".0"), F.left(c, F.length(c) - 2)).otherwise(c)
+    visible = [edge.between("!", "~") for edge in (F.left(whole, F.lit(1)), F.right(whole, F.lit(1)))]
+    return F.when(visible[0] & visible[1], whole).otherwise(F.regexp_replace(whole, EDGE_WHITESPACE_PATTERN, ""))
 
 
 def to_price(price="UnitPrice") -> Column:

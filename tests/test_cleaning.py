@@ -114,3 +114,12 @@ def test_repeated_lines_nan_equal(spark):
     rows = [("1", "S", "D", 1, "t", float("nan"), None, "UK")] * 3 + [("2", "S", "D", 1, "t", 1.0, "4", "UK")]
     got = cleaning.repeated_lines(spark.createDataFrame(rows, RAW_SCHEMA)).collect()
     assert len(got) == 1 and got[0].copies == 3
+
+
+def test_dates_are_read_by_a_cast_but_only_in_the_two_shapes(spark):
+    # made-up date texts: a cast alone would read all but the last
+    texts = ["2023-11-14T09:05:00", "2023-1-4 9:05:00", "2023-11-14 09:05:00 +01:00", "2023-11-14", "1/2/2023 07:29 Z"]
+    df = spark.createDataFrame([(t,) for t in texts], "InvoiceDate string")
+    dates = cleaning.invoice_date_texts(df)
+    assert [r.parsed for r in dates.collect()] == [None] * 5
+    assert "gettimestamp" not in dates._jdf.queryExecution().optimizedPlan().toString()  # a pattern parser is slow
