@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from shopvalue.llm.shared import columns_ddl, keeps_columns, starts_of_runs, with_identity
+from shopvalue.llm.shared import columns_ddl, keeps_columns, starts_of_runs, text_slices, with_identity
 from shopvalue.session import checkpoint, ship_package
 from shopvalue.tables import read_table
 
@@ -35,10 +36,10 @@ MIN_KEY_CHARS = 10
 
 def _line_keys(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
     """Hash of every line long enough to be compared."""
-    for batch in batches:
+    for part in chain.from_iterable(map(text_slices, batches)):
         out: list[tuple] = []
-        for doc, row, text in zip(*(batch.column(c).to_pylist() for c in ("_doc", "_row", "text")), strict=True):
-            for position, line in enumerate((text or "").encode().split(b"\n")):
+        for doc, row, text in zip(*(part.column(c).to_pylist() for c in ("_doc", "_row", "text")), strict=True):
+            for position, line in enumerate(text.encode().split(b"\n")):
                 key = line.strip(b" \t\n\r\x0b\x0c").lower()
                 if len(key) >= min_chars and (key.isascii() or len(key.decode()) >= min_chars):
                     digest = xxhash.xxh3_128_intdigest(key)
@@ -147,12 +148,13 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     dropped lines, then ``n_lines`` (before) and ``n_dropped``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, keeps = batch.column("text").to_pylist(), batch.column("_keep").to_pylist()
+        whole = (batch.append_column("_text", batch.column("text")) for batch in batches)  # slices have no null texts
+        for part in chain.from_iterable(text_slices(batch, "_text") for batch in whole):
+            texts, keeps = part.column("text").to_pylist(), part.column("_keep").to_pylist()
             done = [_kept_text(t, k) for t, k in zip(texts, keeps, strict=True)]
-            columns = {n: batch.column(n) for n in batch.schema.names if n != "_keep"}
+            columns = {n: part.column(n) for n in part.schema.names if n not in ("_keep", "_text")}
             columns["text"] = pa.array(
-                [None if t is None else d[0] for t, d in zip(texts, done, strict=True)], batch.schema.field("text").type
+                [None if t is None else d[0] for t, d in zip(texts, done, strict=True)], part.schema.field("text").type
             )
             columns["_n_lines"] = pa.array([d[1] for d in done], pa.int64())
             columns["_n_dropped"] = pa.array([d[2] for d in done], pa.int64())

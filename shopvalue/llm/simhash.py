@@ -30,6 +30,7 @@ from shopvalue.tables import read_table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
+SLICE_BYTES = 1 << 17  # text hashed at once; its shingles take about 100 times as much memory
 BUCKET = 2048  # fingerprints compared with each other in one go
 _SEED = 42
 
@@ -71,7 +72,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=SLICE_BYTES):
                 found = fingerprints(part.column("text"), shingle_words).view(np.int64)
                 columns = [part.column(c) for c in (*IDENTITY, "doc_id")]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(found)], names=[*IDENTITY, "doc_id", "fingerprint"])

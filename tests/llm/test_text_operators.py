@@ -351,3 +351,12 @@ def test_tagger_gradient():
 
 def test_measure_of_no_text():
     assert quality.measure(pa.array([""], pa.large_string()), 8)["n_words"].tolist() == [0]
+
+
+def test_large_batches_are_handled_in_slices():
+    # made-up documents of 400 kB each
+    text = "\n".join(f"made-up line number {i}" for i in range(17_000))
+    batch = pa.RecordBatch.from_pydict({"_doc": [1, 2, 3, 4, 5, 6], "_row": [0] * 6, "text": [text] * 6})
+    keys = list(line_dedup._line_keys(iter([batch]), 10))
+    assert sum(k.num_rows for k in keys) == 6 * 17_000
+    assert max(k.num_rows for k in keys) <= 3 * 17_000
