@@ -24,6 +24,9 @@ from shopvalue.functions.cleaning import (
 from shopvalue.schemas import RAW_COLUMNS, RAW_SCHEMA
 
 
+PARTS_PER_SCAN_TASK = 32  # a task can read over ten million lines, as they compress well
+
+
 def conform_raw(raw: DataFrame) -> DataFrame:
     """Select the eight raw columns by name, cast to the raw types.
 
@@ -112,11 +115,14 @@ def rejected_lines(raw: DataFrame, cancel_prefix: str = "C") -> DataFrame:
 def repeated_lines(raw: DataFrame) -> DataFrame:
     """Distinct raw lines that occur more than once, with their number of copies.
 
-    Grouping treats null = null and NaN = NaN.  Partial aggregation collapses
-    copies on each task before the shuffle.
+    Grouping treats null = null and NaN = NaN.  As few lines repeat, they are
+    shuffled before they are grouped, into parts whose number follows the input:
+    a task then holds its part's lines, not those of a whole stretch of files.
     """
+    parts = PARTS_PER_SCAN_TASK * max(1, raw.rdd.getNumPartitions())
     return (
-        raw.groupBy(*RAW_COLUMNS)
+        raw.repartition(parts, *RAW_COLUMNS)
+        .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

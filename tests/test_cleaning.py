@@ -123,3 +123,12 @@ def test_dates_are_read_by_a_cast_but_only_in_the_two_shapes(spark):
     dates = cleaning.invoice_date_texts(df)
     assert [r.parsed for r in dates.collect()] == [None] * 5
     assert "gettimestamp" not in dates._jdf.queryExecution().optimizedPlan().toString()  # a pattern parser is slow
+
+
+def test_repeated_lines_are_grouped_in_parts_that_follow_the_input(spark):
+    # made-up lines, each of them twice
+    rows = [(str(i % 500), "S", "D", 1, "t", 1.0, "4", "UK") for i in range(1000)]
+    for tasks in (1, 3):
+        found = cleaning.repeated_lines(spark.createDataFrame(rows, RAW_SCHEMA).repartition(tasks))
+        assert found.count() == 500 and {r.copies for r in found.collect()} == {2}
+        assert found.rdd.getNumPartitions() == tasks * cleaning.PARTS_PER_SCAN_TASK
