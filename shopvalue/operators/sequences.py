@@ -23,6 +23,7 @@ from shopvalue.session import checkpoint, ship_package
 
 MAX_GAP = timedelta(days=30)
 LONG_AGO = -(2**62)
+MANY_ORDERS = 256  # after so many, and each time they have doubled, a customer's search is narrowed
 
 
 class SequenceCounter:
@@ -34,8 +35,10 @@ class SequenceCounter:
 
     def __init__(self, parent: np.ndarray, code: np.ndarray, n_codes: int, gap: int) -> None:
         order = np.argsort(code, kind="stable")
-        self.ending_in = np.split(order, np.searchsorted(code[order], np.arange(1, n_codes)))
+        self.all_ending_in = self.ending_in = np.split(order, np.searchsorted(code[order], np.arange(1, n_codes)))
         self.parent, self.gap = parent, gap
+        self.single = np.full(n_codes, -1)
+        self.single[code[parent < 0]] = np.flatnonzero(parent < 0)
         self.last = np.full(len(parent), LONG_AGO)
         self.holder = np.full(len(parent), -1)
         self.customers = np.zeros(len(parent), np.int64)
@@ -44,13 +47,31 @@ class SequenceCounter:
     def add(self, customer: str, time: int, codes: np.ndarray) -> None:
         """Take the next order time of a customer; customers come one after another."""
         if customer != self.customer:
-            self.customer, self.number = customer, self.number + 1
-        nodes = np.concatenate([self.ending_in[c] for c in codes])
-        before = self.parent[nodes]
-        follows = (self.holder[before] == self.number) & (self.last[before] >= time - self.gap)
-        nodes = nodes[(before < 0) | follows]
+            self.customer, self.number, self.orders, self.latest = customer, self.number + 1, 0, LONG_AGO
+            self.ending_in = self.all_ending_in
+        if self.latest < time - self.gap:  # nothing can be continued
+            nodes = self.single[codes]
+            nodes = nodes[nodes >= 0]
+        else:
+            nodes = np.concatenate([self.ending_in[c] for c in codes])
+            before = self.parent[nodes]
+            follows = (self.holder[before] == self.number) & (self.last[before] >= time - self.gap)
+            nodes = nodes[(before < 0) | follows]
         self.customers[nodes[self.holder[nodes] != self.number]] += 1
         self.holder[nodes], self.last[nodes] = self.number, time
+        self.latest, self.orders = time, self.orders + 1
+        if self.orders >= MANY_ORDERS and self.orders.bit_count() == 1:
+            self._narrow()
+
+    def _narrow(self) -> None:
+        """Look only for what this customer lacks, and for what that begins with."""
+        wanted = self.holder != self.number
+        nodes = np.flatnonzero(wanted)
+        while len(nodes):
+            nodes = np.unique(self.parent[nodes])
+            nodes = nodes[nodes >= 0]
+            wanted[nodes] = True
+        self.ending_in = [nodes[wanted[nodes]] for nodes in self.all_ending_in]
 
 
 def _count(orders: DataFrame, sequences: list[tuple[int, ...]], n_codes: int, gap: timedelta) -> dict[tuple[int, ...], int]:

@@ -3,9 +3,10 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 
-from shopvalue.operators.sequences import purchase_sequences
+from shopvalue.operators.sequences import MANY_ORDERS, SequenceCounter, purchase_sequences
 
 TX = "CustomerID string, InvoiceDate timestamp_ntz, StockCode string"
 
@@ -48,3 +49,16 @@ def test_sequences_match_enumeration(spark, min_support):
 
 def test_no_lines_have_no_sequences(spark):
     assert purchase_sequences(spark.createDataFrame([], TX)).count() == 0
+
+
+def test_a_customer_with_many_orders_is_only_searched_for_what_they_lack():
+    # codes 0 and 1, and the sequence of both
+    counter = SequenceCounter(np.array([-1, 0, -1]), np.array([0, 1, 1]), 2, gap=5)
+    for time in range(MANY_ORDERS):
+        counter.add("many", time, np.array([time % 2]))
+    assert sum(map(len, counter.ending_in)) == 0
+    counter.add("other", 0, np.array([0]))
+    counter.add("other", 5, np.array([1]))
+    counter.add("late", 0, np.array([0]))
+    counter.add("late", 6, np.array([1]))
+    assert counter.customers.tolist() == [3, 2, 3]
