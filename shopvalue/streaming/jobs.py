@@ -21,15 +21,21 @@ from shopvalue.sources.files import read_invoice_csv
 BYTES_PER_BATCH = 1 << 30  # of arriving files; enough to keep a cluster busy
 
 
-def read_line_stream(spark: SparkSession, source_dir: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+def read_line_stream(
+    spark: SparkSession, source_dir: str, bytes_per_batch: int = BYTES_PER_BATCH, name_filter: str = "*"
+) -> DataFrame:
     """Raw invoice lines arriving as Parquet files in ``source_dir``.
 
     A backlog is read in batches of a certain size, however many files it came
-    in, so all tasks have work and the cost of a batch is paid seldom.
+    in, so all tasks have work and the cost of a batch is paid seldom.  Files
+    count whatever their age, also if much newer ones were read before.
+    ``name_filter`` is a glob pattern for the names of the files to read.
     """
     return (
         spark.readStream.schema(RAW_SCHEMA)
         .option("maxBytesPerTrigger", bytes_per_batch)
+        .option("maxFileAge", "36500d")
+        .option("pathGlobFilter", name_filter)
         .parquet(source_dir)
     )
 

@@ -1,4 +1,7 @@
-"""How arriving files are grouped into batches."""
+"""How arriving files are grouped into batches, and what a batch costs."""
+
+import os
+import time
 
 from shopvalue.schemas import RAW_SCHEMA
 from shopvalue.streaming import jobs as stream
@@ -12,3 +15,22 @@ def test_small_files_share_a_batch(spark, tmp_path):
     assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [6]
     found = stream.read_rfm(spark, f"{tmp_path}/out").collect()
     assert [(r.CustomerID, r.Frequency, float(r.Monetary)) for r in found] == [("7", 5, 18.0)]
+
+
+def _arrive(spark, folder, rows):
+    spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_files_count_that_are_much_older_than_those_read_before(spark, tmp_path):
+    # made-up lines of two months; the second file is 30 days older than the first
+    folder, line = f"{tmp_path}/landing", ("A", "d", 2, "2024-01-01 10:00:00", 1.5, "7.0", "UK")
+    _arrive(spark, folder, [("1", *line)])
+    first = set(os.listdir(folder))
+    stream.stream_monthly_revenue(stream.read_line_stream(spark, folder), f"{tmp_path}/out", f"{tmp_path}/progress")
+    _arrive(spark, folder, [("2", *line)])
+    old = time.time() - 30 * 86400
+    for name in set(os.listdir(folder)) - first:
+        os.utime(f"{folder}/{name}", (old, old))
+    stream.stream_monthly_revenue(stream.read_line_stream(spark, folder), f"{tmp_path}/out", f"{tmp_path}/progress")
+    found = stream.read_latest(spark, f"{tmp_path}/out").collect()
+    assert [(r.month, float(r.monthly_revenue)) for r in found] == [("2024-01", 6.0)]
