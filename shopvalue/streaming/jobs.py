@@ -70,15 +70,23 @@ def stream_file_ingest(files: DataFrame, table: str, checkpoint_dir: str, availa
     return _append(read_invoice_csv(files, with_file_name=True), table, checkpoint_dir, available_now)
 
 
+def _vips(segments: DataFrame) -> DataFrame:
+    """The stored VIPs and their value.
+
+    They are written down once, not found anew for every batch.  The planner then
+    knows how few they are, and sends them to the lines rather than shuffling all lines.
+    """
+    return checkpoint(segments.where(F.col("Segment") == "VIP").select("CustomerID", "CLV_predicted"))
+
+
 def stream_vip_orders(raw: DataFrame, segments: DataFrame, table: str, checkpoint_dir: str, available_now: bool = True):
     """Append one alert to ``table`` for every order of a stored VIP customer.
 
     The orders seen are kept as state (one entry per VIP order), so lines of an
     order that arrive much later or repeat raise no second alert.
     """
-    vips = segments.where(F.col("Segment") == "VIP").select("CustomerID", "CLV_predicted")
     orders = cleaning.clean_transactions(raw).where(F.col("InvoiceNo").isNotNull()).select("InvoiceNo", "CustomerID")
-    alerts = orders.join(vips, "CustomerID").select("InvoiceNo", "CustomerID", "CLV_predicted")
+    alerts = orders.join(_vips(segments), "CustomerID").select("InvoiceNo", "CustomerID", "CLV_predicted")
     return _append(alerts.dropDuplicates(["InvoiceNo", "CustomerID"]), table, checkpoint_dir, available_now)
 
 

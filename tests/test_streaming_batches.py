@@ -3,6 +3,8 @@
 import os
 import time
 
+from pyspark.sql import functions as F
+
 from shopvalue.schemas import RAW_SCHEMA
 from shopvalue.streaming import jobs as stream
 
@@ -34,3 +36,23 @@ def test_files_count_that_are_much_older_than_those_read_before(spark, tmp_path)
     stream.stream_monthly_revenue(stream.read_line_stream(spark, folder), f"{tmp_path}/out", f"{tmp_path}/progress")
     found = stream.read_latest(spark, f"{tmp_path}/out").collect()
     assert [(r.month, float(r.monthly_revenue)) for r in found] == [("2024-01", 6.0)]
+
+
+def test_few_vips_are_sent_to_the_lines_however_large_the_stored_table(spark, tmp_path, capfd):
+    # made-up lines and customers
+    _arrive(spark, f"{tmp_path}/landing", [(str(i), "A", "d", 2, "2024-01-01 10:00:00", 1.5, str(i % 9), "UK") for i in range(30)])
+    spark.range(20_000).select(
+        F.col("id").cast("string").alias("CustomerID"),
+        F.lit(1.5).cast("decimal(18,2)").alias("CLV_predicted"),
+        F.when(F.col("id") == 7, "VIP").otherwise("Lost").alias("Segment"),
+    ).write.parquet(f"{tmp_path}/segments")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        lines, segments = stream.read_line_stream(spark, f"{tmp_path}/landing"), spark.read.parquet(f"{tmp_path}/segments")
+        query = stream.stream_vip_orders(lines, segments, "few_vip_orders", f"{tmp_path}/progress")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = query._jsq.explainInternal(False)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {r.InvoiceNo for r in spark.table("few_vip_orders").collect()} == {"7", "16", "25"}
