@@ -210,6 +210,18 @@ def read_rfm(spark: SparkSession, state_dir: str) -> DataFrame:
     return rfm_from_state(state)
 
 
+def purchase_times(raw: DataFrame, vips: DataFrame) -> DataFrame:
+    """One row per VIP and time of purchase, and one without a customer: the latest time of all others.
+
+    Lines without a date are dropped by their text, as a test of the parsed date
+    would parse it twice.
+    """
+    dated = cleaning.clean_transactions(raw.where("InvoiceDate is not null")).select("CustomerID", "InvoiceDate")
+    bought = dated.join(vips.select(F.col("CustomerID").alias("_vip")), F.col("CustomerID") == F.col("_vip"), "left")
+    time = F.when(F.col("_vip").isNotNull(), F.col("InvoiceDate"))
+    return bought.groupBy(F.col("_vip").alias("CustomerID"), time.alias("_at")).agg(F.max("InvoiceDate").alias("InvoiceDate")).drop("_at")
+
+
 def stream_win_back_alerts(
     raw: DataFrame, segments: DataFrame, table: str, state_dir: str, checkpoint_dir: str, days: int = 60, available_now: bool = True
 ):
@@ -220,13 +232,12 @@ def stream_win_back_alerts(
     (each batch adds its own), and the alerts are made of them anew.  Lines of
     other customers only move the clock.
     """
-    vips = segments.where(F.col("Segment") == "VIP").select("CustomerID", "CLV_predicted")
+    vips = _vips(segments)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        dated = checkpoint(cleaning.clean_transactions(batch).select("CustomerID", "InvoiceDate").where("InvoiceDate is not null"))
-        dated.join(vips, "CustomerID", "left_semi").distinct().write.mode("overwrite").parquet(f"{state_dir}/purchases/batch_id={batch_id}")
-        dated.agg(F.max("InvoiceDate").alias("InvoiceDate")).write.mode("overwrite").parquet(f"{state_dir}/latest/batch_id={batch_id}")
+        spark, times = batch.sparkSession, checkpoint(purchase_times(batch, vips))
+        times.where("CustomerID is not null").write.mode("overwrite").parquet(f"{state_dir}/purchases/batch_id={batch_id}")
+        times.agg(F.max("InvoiceDate").alias("InvoiceDate")).write.mode("overwrite").parquet(f"{state_dir}/latest/batch_id={batch_id}")
         purchases, latest = (spark.read.parquet(f"{state_dir}/{name}") for name in ("purchases", "latest"))
         replace_table(history.win_back_alerts(purchases, latest, vips, days), table)
 

@@ -56,3 +56,13 @@ def test_few_vips_are_sent_to_the_lines_however_large_the_stored_table(spark, tm
     plan = query._jsq.explainInternal(False)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert {r.InvoiceNo for r in spark.table("few_vip_orders").collect()} == {"7", "16", "25"}
+
+
+def test_purchase_times_are_read_from_their_text_once(spark):
+    # made-up lines: two purchases of a VIP, one of them twice, one without a date, and another customer's
+    dates = ["1/2/2024 9:00", "1/2/2024 9:00", "1/5/2024 9:00", None]
+    lines = [("1", "A", "d", 1, d, 1.0, "7", "UK") for d in dates] + [("2", "A", "d", 1, "3/1/2024 9:00", 1.0, "8", "UK")]
+    times = stream.purchase_times(spark.createDataFrame(lines, RAW_SCHEMA), spark.createDataFrame([("7",)], "CustomerID string"))
+    assert times._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(InvoiceDate") == 1
+    found = sorted((r.CustomerID or "", f"{r.InvoiceDate:%m-%d}") for r in times.collect())
+    assert found == [("", "03-01"), ("7", "01-02"), ("7", "01-05")]
