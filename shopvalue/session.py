@@ -70,6 +70,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_singly(files: DataFrame) -> DataFrame:
+    """The same table of files, stored anew with each in a Parquet file of its own.
+
+    A Parquet file that holds many delivered files can be read by one task only,
+    which then parses all of them and holds many at once.  Stored singly they
+    spread over all tasks, a few dozen for each at most.
+    """
+    folder = run_folder(files.sparkSession, "files")
+    files.write.option("maxRecordsPerFile", 1).parquet(folder)
+    remove_on_exit(files.sparkSession, folder)
+    return files.sparkSession.read.schema(files.schema).parquet(folder)
+
+
 _shipped: set[str] = set()  # applications whose workers have this package
 
 

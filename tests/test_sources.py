@@ -4,6 +4,7 @@ import datetime as dt
 import io
 import zipfile
 
+from shopvalue.session import stored_singly
 from shopvalue.sources import files
 
 
@@ -109,3 +110,12 @@ def test_workbook_dates_typed_as_text():
     assert [r[4] for r in parsed] == ["2023-01-02 09:05:00"] * 2
     with pytest.raises(ValueError, match="unreadable InvoiceDate"):
         list(files.workbook_rows(_xlsx([header, row("soon")])))
+
+
+def test_files_stored_together_are_spread_over_tasks(spark, tmp_path):
+    # made-up exports
+    rows = [(f"{i}.csv", b"InvoiceNo\n%d" % i) for i in range(12)]
+    spark.createDataFrame(rows, "file_name string, content binary").coalesce(1).write.parquet(f"{tmp_path}/files")
+    singly = stored_singly(spark.read.parquet(f"{tmp_path}/files"))
+    assert len(singly.inputFiles()) == 12
+    assert sorted((r.file_name, bytes(r.content)) for r in singly.collect()) == sorted(rows)
